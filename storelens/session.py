@@ -65,10 +65,11 @@ def local_path(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a readable Parquet table."""
+def path_exists(spark: SparkSession, path: str, marker: bool = True) -> bool:
+    """True when ``path`` holds a committed Parquet table (or, without ``marker``, any folder)."""
     if "://" not in path or path.startswith("file:"):
-        return os.path.exists(os.path.join(local_path(path), "_SUCCESS"))
+        target = os.path.join(local_path(path), "_SUCCESS") if marker else local_path(path)
+        return os.path.exists(target)
     try:
         spark.read.parquet(path).schema
         return True
