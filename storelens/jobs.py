@@ -37,6 +37,10 @@ def warehouse(spark: SparkSession, staging_dir: str, as_of: dt.date = AS_OF,
     return dwh.Warehouse.from_staging(staging(spark, staging_dir), as_of)
 
 
+def _wh(spark: SparkSession, staging_dir: str, warehouse_dir: str | None, as_of: dt.date = AS_OF) -> dwh.Warehouse:
+    return warehouse(spark, staging_dir, as_of, warehouse_dir)
+
+
 def _root(spark: SparkSession, output_dir: str | None, label: str) -> str:
     return output_dir.rstrip("/") if output_dir else fresh_dir(spark, label)
 
@@ -190,204 +194,214 @@ def build_warehouse(spark: SparkSession, staging_dir: str, warehouse_dir: str |
 
 # --- reports ----------------------------------------------------------------------------------------------
 
-def playlist_extremes(spark: SparkSession, staging_dir: str) -> DataFrame:
+def playlist_extremes(spark: SparkSession, staging_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Playlists with the most and fewest distinct tracks beside the mean over non-empty ones."""
-    return reports.playlist_extremes(warehouse(spark, staging_dir))
+    return reports.playlist_extremes(_wh(spark, staging_dir, warehouse_dir))
 
 
-def playlist_extremes_with_empty(spark: SparkSession, staging_dir: str) -> DataFrame:
+def playlist_extremes_with_empty(spark: SparkSession, staging_dir: str,
+                                 warehouse_dir: str | None = None) -> DataFrame:
     """Playlist extremes where empty playlists count with 0 tracks."""
-    return reports.playlist_extremes_with_empty(warehouse(spark, staging_dir), staging(spark, staging_dir).playlist)
+    return reports.playlist_extremes_with_empty(_wh(spark, staging_dir, warehouse_dir),
+                                                staging(spark, staging_dir).playlist)
 
 
-def track_sales(spark: SparkSession, staging_dir: str) -> DataFrame:
+def track_sales(spark: SparkSession, staging_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Invoice lines sold per track, counting lines whose invoice exists."""
-    return reports.track_sales(warehouse(spark, staging_dir))
+    return reports.track_sales(_wh(spark, staging_dir, warehouse_dir))
 
 
-def track_units_sold(spark: SparkSession, staging_dir: str) -> DataFrame:
+def track_units_sold(spark: SparkSession, staging_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Lines, units and revenue sold per track."""
-    return reports.track_units_sold(warehouse(spark, staging_dir))
+    return reports.track_units_sold(_wh(spark, staging_dir, warehouse_dir))
 
 
-def track_sales_buckets(spark: SparkSession, staging_dir: str) -> DataFrame:
+def track_sales_buckets(spark: SparkSession, staging_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Sold tracks labelled by line-count bucket, most sales first."""
-    return reports.track_sales_buckets(warehouse(spark, staging_dir))
+    return reports.track_sales_buckets(_wh(spark, staging_dir, warehouse_dir))
 
 
-def track_sales_buckets_with_unsold(spark: SparkSession, staging_dir: str) -> DataFrame:
+def track_sales_buckets_with_unsold(spark: SparkSession, staging_dir: str,
+                                    warehouse_dir: str | None = None) -> DataFrame:
     """Every catalog track labelled by line-count bucket, unsold ones '0'."""
-    return reports.track_sales_buckets(warehouse(spark, staging_dir), include_unsold=True)
+    return reports.track_sales_buckets(_wh(spark, staging_dir, warehouse_dir), include_unsold=True)
 
 
-def country_sales_extremes(spark: SparkSession, staging_dir: str) -> DataFrame:
+def country_sales_extremes(spark: SparkSession, staging_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The five countries with the highest and the five with the lowest invoice totals."""
-    return reports.country_sales_extremes(warehouse(spark, staging_dir))
+    return reports.country_sales_extremes(_wh(spark, staging_dir, warehouse_dir))
 
 
-def country_genre_share(spark: SparkSession, staging_dir: str) -> DataFrame:
+def country_genre_share(spark: SparkSession, staging_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Genre revenue per country and its share of the country's invoice totals, as text."""
-    return reports.country_genre_share(warehouse(spark, staging_dir), formatted=True)
+    return reports.country_genre_share(_wh(spark, staging_dir, warehouse_dir), formatted=True)
 
 
-def country_genre_share_numeric(spark: SparkSession, staging_dir: str) -> DataFrame:
+def country_genre_share_numeric(spark: SparkSession, staging_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Genre revenue per country and its share, as numbers."""
-    return reports.country_genre_share(warehouse(spark, staging_dir), formatted=False)
+    return reports.country_genre_share(_wh(spark, staging_dir, warehouse_dir), formatted=False)
 
 
-def country_customer_summary(spark: SparkSession, staging_dir: str) -> DataFrame:
+def country_customer_summary(spark: SparkSession, staging_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Customers, mean orders and mean invoice value per country; one-customer countries 'other'."""
-    return reports.country_customer_summary(warehouse(spark, staging_dir))
+    return reports.country_customer_summary(_wh(spark, staging_dir, warehouse_dir))
 
 
-def country_customer_summary_pooled(spark: SparkSession, staging_dir: str) -> DataFrame:
+def country_customer_summary_pooled(spark: SparkSession, staging_dir: str,
+                                    warehouse_dir: str | None = None) -> DataFrame:
     """The country summary with one-customer countries pooled under 'other'."""
-    return reports.country_customer_summary(warehouse(spark, staging_dir), pool_other=True)
+    return reports.country_customer_summary(_wh(spark, staging_dir, warehouse_dir), pool_other=True)
 
 
-def country_yearly_growth(spark: SparkSession, staging_dir: str) -> DataFrame:
+def country_yearly_growth(spark: SparkSession, staging_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Invoice totals per country and year with growth over the previous present year."""
-    return reports.country_yearly_growth(warehouse(spark, staging_dir))
+    return reports.country_yearly_growth(_wh(spark, staging_dir, warehouse_dir))
 
 
-def employee_yoy_growth(spark: SparkSession, staging_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+def employee_yoy_growth(spark: SparkSession, staging_dir: str,
+                        as_of: dt.date = AS_OF, warehouse_dir: str | None = None) -> DataFrame:
     """Yearly revenue of each support employee's customers with year-over-year growth."""
-    return reports.employee_yoy_growth(warehouse(spark, staging_dir, as_of))
+    return reports.employee_yoy_growth(_wh(spark, staging_dir, warehouse_dir, as_of))
 
 
-def employee_yoy_growth_distinct(spark: SparkSession, staging_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+def employee_yoy_growth_distinct(spark: SparkSession, staging_dir: str,
+                                 as_of: dt.date = AS_OF, warehouse_dir: str | None = None) -> DataFrame:
     """Employee yearly growth counting distinct customers served."""
-    return reports.employee_yoy_growth(warehouse(spark, staging_dir, as_of), distinct_customers=True)
+    return reports.employee_yoy_growth(_wh(spark, staging_dir, warehouse_dir, as_of), distinct_customers=True)
 
 
-def department_staff_summary(spark: SparkSession, staging_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+def department_staff_summary(spark: SparkSession, staging_dir: str,
+                             as_of: dt.date = AS_OF, warehouse_dir: str | None = None) -> DataFrame:
     """Staff, managers and budget per budgeted department."""
-    return reports.department_staff_summary(warehouse(spark, staging_dir, as_of))
+    return reports.department_staff_summary(_wh(spark, staging_dir, warehouse_dir, as_of))
 
 
-def seasonal_top_genres(spark: SparkSession, staging_dir: str) -> DataFrame:
+def seasonal_top_genres(spark: SparkSession, staging_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Top three genres by revenue in each season, all years pooled."""
-    return reports.seasonal_top_genres(warehouse(spark, staging_dir))
+    return reports.seasonal_top_genres(_wh(spark, staging_dir, warehouse_dir))
 
 
-def seasonal_top_genres_by_year(spark: SparkSession, staging_dir: str) -> DataFrame:
+def seasonal_top_genres_by_year(spark: SparkSession, staging_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Top three genres by revenue in each year and season."""
-    return reports.seasonal_top_genres_by_year(warehouse(spark, staging_dir))
+    return reports.seasonal_top_genres_by_year(_wh(spark, staging_dir, warehouse_dir))
 
 
-def seasonal_genre_reach_approx(spark: SparkSession, staging_dir: str) -> DataFrame:
+def seasonal_genre_reach_approx(spark: SparkSession, staging_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Revenue and approximate distinct buyers per season and genre."""
-    return reports.seasonal_genre_reach_approx(warehouse(spark, staging_dir))
+    return reports.seasonal_genre_reach_approx(_wh(spark, staging_dir, warehouse_dir))
 
 
-def genre_yearly_growth(spark: SparkSession, staging_dir: str) -> DataFrame:
+def genre_yearly_growth(spark: SparkSession, staging_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Revenue per genre and year with growth over the previous present year."""
-    return reports.genre_yearly_growth(warehouse(spark, staging_dir))
+    return reports.genre_yearly_growth(_wh(spark, staging_dir, warehouse_dir))
 
 
-def top_artists_by_albums(spark: SparkSession, staging_dir: str) -> DataFrame:
+def top_artists_by_albums(spark: SparkSession, staging_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The five artists with the most distinct albums among catalog tracks."""
-    return reports.top_artists_by_albums(warehouse(spark, staging_dir))
+    return reports.top_artists_by_albums(_wh(spark, staging_dir, warehouse_dir))
 
 
-def top_artists_by_tracks(spark: SparkSession, staging_dir: str) -> DataFrame:
+def top_artists_by_tracks(spark: SparkSession, staging_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The five artists with the most catalog tracks."""
-    return reports.top_artists_by_tracks(warehouse(spark, staging_dir))
+    return reports.top_artists_by_tracks(_wh(spark, staging_dir, warehouse_dir))
 
 
-def top_genres_by_tracks(spark: SparkSession, staging_dir: str) -> DataFrame:
+def top_genres_by_tracks(spark: SparkSession, staging_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The five genres with the most catalog tracks."""
-    return reports.top_genres_by_tracks(warehouse(spark, staging_dir))
+    return reports.top_genres_by_tracks(_wh(spark, staging_dir, warehouse_dir))
 
 
-def top_customers(spark: SparkSession, staging_dir: str) -> DataFrame:
+def top_customers(spark: SparkSession, staging_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Top five spenders in dollars and shekels, rates matched on the exact timestamp."""
-    return reports.top_customers(warehouse(spark, staging_dir), match="exact")
+    return reports.top_customers(_wh(spark, staging_dir, warehouse_dir), match="exact")
 
 
-def top_customers_by_date(spark: SparkSession, staging_dir: str) -> DataFrame:
+def top_customers_by_date(spark: SparkSession, staging_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Top five spenders with rates matched on the invoice's calendar date."""
-    return reports.top_customers(warehouse(spark, staging_dir), match="date")
+    return reports.top_customers(_wh(spark, staging_dir, warehouse_dir), match="date")
 
 
-def monthly_sales(spark: SparkSession, staging_dir: str) -> DataFrame:
+def monthly_sales(spark: SparkSession, staging_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Invoice totals per calendar month."""
-    return reports.monthly_sales(warehouse(spark, staging_dir))
+    return reports.monthly_sales(_wh(spark, staging_dir, warehouse_dir))
 
 
-def monthly_sales_by_year(spark: SparkSession, staging_dir: str) -> DataFrame:
+def monthly_sales_by_year(spark: SparkSession, staging_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Monthly invoice totals with one column per year, 2021 to 2024."""
-    return reports.monthly_sales_by_year(warehouse(spark, staging_dir))
+    return reports.monthly_sales_by_year(_wh(spark, staging_dir, warehouse_dir))
 
 
-def monthly_sales_ils(spark: SparkSession, staging_dir: str) -> DataFrame:
+def monthly_sales_ils(spark: SparkSession, staging_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Monthly totals in dollars and in shekels at each invoice date's rate."""
-    return reports.monthly_sales_ils(warehouse(spark, staging_dir))
+    return reports.monthly_sales_ils(_wh(spark, staging_dir, warehouse_dir))
 
 
-def monthly_active_customers(spark: SparkSession, staging_dir: str) -> DataFrame:
+def monthly_active_customers(spark: SparkSession, staging_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Invoices, active and new customers per calendar month."""
-    return reports.monthly_active_customers(warehouse(spark, staging_dir))
+    return reports.monthly_active_customers(_wh(spark, staging_dir, warehouse_dir))
 
 
-def monthly_active_customers_approx(spark: SparkSession, staging_dir: str) -> DataFrame:
+def monthly_active_customers_approx(spark: SparkSession, staging_dir: str,
+                                    warehouse_dir: str | None = None) -> DataFrame:
     """Invoices and approximate distinct customers per calendar month."""
-    return reports.monthly_active_customers_approx(warehouse(spark, staging_dir))
+    return reports.monthly_active_customers_approx(_wh(spark, staging_dir, warehouse_dir))
 
 
-def customer_rfm(spark: SparkSession, staging_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+def customer_rfm(spark: SparkSession, staging_dir: str,
+                 as_of: dt.date = AS_OF, warehouse_dir: str | None = None) -> DataFrame:
     """Recency, frequency and spend per customer as of ``as_of``."""
-    return reports.customer_rfm(warehouse(spark, staging_dir), as_of)
+    return reports.customer_rfm(_wh(spark, staging_dir, warehouse_dir), as_of)
 
 
-def duration_sales_correlation(spark: SparkSession, staging_dir: str) -> DataFrame:
+def duration_sales_correlation(spark: SparkSession, staging_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Pearson correlation of track duration and line revenue."""
-    return reports.duration_sales_correlation(warehouse(spark, staging_dir))
+    return reports.duration_sales_correlation(_wh(spark, staging_dir, warehouse_dir))
 
 
-def duration_sales_fit(spark: SparkSession, staging_dir: str) -> DataFrame:
+def duration_sales_fit(spark: SparkSession, staging_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Least-squares line of line revenue against track duration."""
-    return reports.duration_sales_fit(warehouse(spark, staging_dir))
+    return reports.duration_sales_fit(_wh(spark, staging_dir, warehouse_dir))
 
 
-def favorite_genres(spark: SparkSession, staging_dir: str) -> DataFrame:
+def favorite_genres(spark: SparkSession, staging_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Each customer's two most purchased genres."""
-    return recommend.favorite_genres(warehouse(spark, staging_dir))
+    return recommend.favorite_genres(_wh(spark, staging_dir, warehouse_dir))
 
 
-def recommend_tracks(spark: SparkSession, staging_dir: str) -> DataFrame:
+def recommend_tracks(spark: SparkSession, staging_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Up to three unbought tracks per favourite genre, in catalog order."""
-    return recommend.recommend_tracks(warehouse(spark, staging_dir), order="catalog")
+    return recommend.recommend_tracks(_wh(spark, staging_dir, warehouse_dir), order="catalog")
 
 
-def recommend_popular_tracks(spark: SparkSession, staging_dir: str) -> DataFrame:
+def recommend_popular_tracks(spark: SparkSession, staging_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Up to three unbought tracks per favourite genre, most sold first."""
-    return recommend.recommend_tracks(warehouse(spark, staging_dir), order="popularity")
+    return recommend.recommend_tracks(_wh(spark, staging_dir, warehouse_dir), order="popularity")
 
 
-def artist_monthly_trend(spark: SparkSession, staging_dir: str) -> DataFrame:
+def artist_monthly_trend(spark: SparkSession, staging_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Monthly artist revenue (unit prices) with running means and flags."""
-    return trends.artist_monthly_trend(warehouse(spark, staging_dir))
+    return trends.artist_monthly_trend(_wh(spark, staging_dir, warehouse_dir))
 
 
-def artist_monthly_trend_units(spark: SparkSession, staging_dir: str) -> DataFrame:
+def artist_monthly_trend_units(spark: SparkSession, staging_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Monthly artist revenue (unit price x quantity) with running means and flags."""
-    return trends.artist_monthly_trend(warehouse(spark, staging_dir), use_quantity=True)
+    return trends.artist_monthly_trend(_wh(spark, staging_dir, warehouse_dir), use_quantity=True)
 
 
-def artist_growth_potential(spark: SparkSession, staging_dir: str) -> DataFrame:
+def artist_growth_potential(spark: SparkSession, staging_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Ten artists with the highest weighted revenue of above-trend months."""
-    return trends.artist_growth_potential(warehouse(spark, staging_dir))
+    return trends.artist_growth_potential(_wh(spark, staging_dir, warehouse_dir))
 
 
-def artist_growth_potential_units(spark: SparkSession, staging_dir: str) -> DataFrame:
+def artist_growth_potential_units(spark: SparkSession, staging_dir: str,
+                                  warehouse_dir: str | None = None) -> DataFrame:
     """Artist growth potential with revenue as unit price x quantity."""
-    return trends.artist_growth_potential(warehouse(spark, staging_dir), use_quantity=True)
+    return trends.artist_growth_potential(_wh(spark, staging_dir, warehouse_dir), use_quantity=True)
 
 
-def artist_reach_approx(spark: SparkSession, staging_dir: str) -> DataFrame:
+def artist_reach_approx(spark: SparkSession, staging_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Lines and approximate distinct buyers per artist name."""
-    return trends.artist_reach_approx(warehouse(spark, staging_dir))
+    return trends.artist_reach_approx(_wh(spark, staging_dir, warehouse_dir))
 
 
 # --- quality and hierarchy ---------------------------------------------------------------------------
