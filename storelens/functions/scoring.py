@@ -7,7 +7,7 @@ from decimal import Decimal
 
 from pyspark.sql import Column, functions as F
 
-from storelens.functions.text import ColumnOrName, _col
+from storelens.functions.text import _col
 
 
 def weighted_score(weights: Mapping[str, float | str | Decimal] | None = None,

@@ -14,8 +14,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window, functions as F
 
 from storelens.functions import format_measure, full_name, season
-from storelens.operators import (bucketize, convert_currency, correlation, extreme_rows, linear_fit,
-                                 period_growth, pivot_series, top_k, top_k_per_group)
+from storelens.operators import (bucketize, convert_currency, extreme_rows, period_growth, pivot_series, top_k,
+                                 top_k_per_group)
 from storelens.plans.warehouse import Warehouse
 
 SUM28 = "decimal(28,2)"
@@ -297,13 +297,22 @@ def seasonal_genre_reach_approx(wh: Warehouse, rsd: float = 0.01) -> DataFrame:
 
 
 def genre_yearly_growth(wh: Warehouse) -> DataFrame:
-    """Revenue per genre and year with growth over the genre's previous present year."""
-    lines = _track_lines(wh, False, ["genre_name"]).where(
-        F.col("invoicedate").isNotNull() & F.col("genre_name").isNotNull())
-    yearly = lines.groupBy("genre_name", F.year("invoicedate").alias("year")).agg(
-        F.coalesce(F.sum(F.coalesce(line_revenue(), F.lit(0))), F.lit(0)).cast(SUM38).alias("revenue"))
+    """Revenue per genre and year with growth over the genre's previous present year.
+
+    Revenue is summed per track and year before the catalog join, so the join
+    carries one row per track and year instead of one per line.
+    """
+    inv = wh.fact_invoice.where(F.col("invoicedate").isNotNull()).select(
+        "invoiceid", F.year("invoicedate").cast("int").alias("year"))
+    per_track = wh.fact_invoiceline.select("invoiceid", "trackid", line_revenue().alias("rev")) \
+        .join(inv, "invoiceid", "inner").groupBy("trackid", "year").agg(
+            F.sum(F.coalesce(F.col("rev"), F.lit(0))).alias("rev"))
+    tracks = wh.dim_track.where(F.col("genre_name").isNotNull()).select(
+        F.col("track_id").alias("trackid"), "genre_name")
+    yearly = per_track.join(tracks, "trackid", "inner").groupBy("genre_name", "year").agg(
+        F.coalesce(F.sum("rev"), F.lit(0)).cast(SUM38).alias("revenue"))
     grown = period_growth(yearly, "genre_name", ["year"], "revenue", "previous_revenue", "growth_percentage")
-    return grown.select("genre_name", F.col("year").cast("int"), "revenue", F.col("previous_revenue").cast(SUM38),
+    return grown.select("genre_name", "year", "revenue", F.col("previous_revenue").cast(SUM38),
                         "growth_percentage")
 
 
@@ -430,17 +439,59 @@ def customer_rfm(wh: Warehouse, as_of) -> DataFrame:
 
 # --- duration and revenue --------------------------------------------------------------------------------
 
-def _duration_points(wh: Warehouse) -> DataFrame:
-    tracks = wh.dim_track.select(F.col("track_id").alias("trackid"), "track_duration_seconds")
-    return wh.fact_invoiceline.select("trackid", line_revenue().alias("revenue")).join(tracks, "trackid", "inner") \
-        .where(F.col("track_duration_seconds").isNotNull() & F.col("revenue").isNotNull())
+def duration_moments(wh: Warehouse) -> DataFrame:
+    """Exact sums over the (track seconds, line revenue) points, as one row.
+
+    A track's duration is the same on all its lines, so lines are first
+    reduced per track to ``n``, ``sum(y)`` and ``sum(y*y)`` (map-side partial
+    aggregation: the hit track costs one row per task), and only those per-track
+    rows meet the catalog. Sums are exact decimals, so the moments below lose
+    nothing to cancellation.
+    """
+    y = line_revenue()
+    per_track = wh.fact_invoiceline.where(y.isNotNull()).groupBy("trackid").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(y).alias("sy"), F.sum(y * y).alias("syy"))
+    tracks = wh.dim_track.where(F.col("track_duration_seconds").isNotNull()).select(
+        F.col("track_id").alias("trackid"), F.col("track_duration_seconds").alias("x"))
+    points = per_track.join(tracks, "trackid", "inner")
+    return points.agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("x")).alias("sx"),
+                      F.sum(F.col("n") * F.col("x") * F.col("x")).alias("sxx"), F.sum("sy").alias("sy"),
+                      F.sum("syy").alias("syy"), F.sum(F.col("x") * F.col("sy")).alias("sxy"))
+
+
+def _centered(moments: DataFrame) -> DataFrame:
+    """``n * S`` forms of the centred sums: n*Sxx - Sx^2, n*Syy - Sy^2, n*Sxy - Sx*Sy.
+
+    Computed exactly in decimals; should a product outgrow 38 digits, the same
+    exact sums are combined in doubles instead.
+    """
+    def centred(a: str, b: str, ab: str) -> F.Column:
+        exact = F.try_subtract(F.try_multiply(F.col("n"), F.col(ab)), F.try_multiply(F.col(a), F.col(b)))
+        approx = F.col("n").cast("double") * F.col(ab).cast("double") - \
+            F.col(a).cast("double") * F.col(b).cast("double")
+        return F.coalesce(exact.cast("double"), approx)
+
+    return moments.select(
+        "n", F.col("sx").cast("double").alias("sx"), F.col("sy").cast("double").alias("sy"),
+        centred("sx", "sx", "sxx").alias("vx"), centred("sy", "sy", "syy").alias("vy"),
+        centred("sx", "sy", "sxy").alias("cxy"))
 
 
 def duration_sales_correlation(wh: Warehouse) -> DataFrame:
-    """Pearson r of track seconds against line revenue, one point per invoice line."""
-    return correlation(_duration_points(wh), "track_duration_seconds", "revenue")
+    """Pearson r of track seconds against line revenue, one point per invoice line.
+
+    NULL for fewer than two points or a constant variable.
+    """
+    c = _centered(duration_moments(wh))
+    ok = (F.col("n") >= 2) & (F.col("vx") > 0) & (F.col("vy") > 0)
+    return c.select(F.when(ok, F.col("cxy") / F.sqrt(F.col("vx") * F.col("vy"))).alias("correlation"))
 
 
 def duration_sales_fit(wh: Warehouse) -> DataFrame:
     """Least-squares line of line revenue against track seconds, with the point count."""
-    return linear_fit(_duration_points(wh), "track_duration_seconds", "revenue")
+    c = _centered(duration_moments(wh))
+    ok = (F.col("n") >= 2) & (F.col("vx") > 0)
+    slope = F.col("cxy") / F.col("vx")
+    intercept = (F.col("sy") - slope * F.col("sx")) / F.col("n")
+    return c.select(F.when(ok, slope).alias("slope"), F.when(ok, intercept).alias("intercept"),
+                    F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("point_count"))

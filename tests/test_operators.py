@@ -51,3 +51,26 @@ def test_union_labelled(spark):
     a = spark.createDataFrame([(1,)], "x int")
     got = union_labelled({"Top": a, "Bottom": a}).collect()
     assert sorted((r.category, r.x) for r in got) == [("Bottom", 1), ("Top", 1)]
+
+
+def test_correlation_and_fit_operators_agree_with_moment_forms(spark, data_root):
+    from storelens import jobs
+    from storelens.operators import correlation, linear_fit
+    from storelens.plans import reports
+    w = jobs.warehouse(spark, f"{data_root}/odd")
+    tracks = w.dim_track.selectExpr("track_id AS trackid", "track_duration_seconds AS x")
+    points = w.fact_invoiceline.selectExpr("trackid", "unitprice * quantity AS y").join(tracks, "trackid") \
+        .where("x IS NOT NULL AND y IS NOT NULL")
+    r = correlation(points, "x", "y").first()[0]
+    fit = linear_fit(points, "x", "y").first()
+    assert abs(r - reports.duration_sales_correlation(w).first()[0]) < 1e-9
+    moment_fit = reports.duration_sales_fit(w).first()
+    assert abs(fit.slope - moment_fit.slope) < 1e-9 and abs(fit.intercept - moment_fit.intercept) < 1e-9
+    assert fit.point_count == moment_fit.point_count
+
+
+def test_correlation_of_a_constant_is_null(spark):
+    from storelens.operators import correlation, linear_fit
+    df = spark.createDataFrame([(1.0, 2.0), (1.0, 3.0)], "x double, y double")
+    assert correlation(df, "x", "y").first()[0] is None
+    assert linear_fit(df, "x", "y").first().slope is None
