@@ -18,6 +18,7 @@ from storelens.plans import hierarchy, quality, recommend, reports, trends
 from storelens.plans import staging as stagejobs
 from storelens.plans import warehouse as dwh
 from storelens.session import fresh_dir
+from storelens.sources.files import read_landing_files
 from storelens.sources.sinks import append_table, create_table_if_absent, read_table, write_table
 from storelens.sources.staging import STAGING_TABLES, Staging
 
@@ -47,15 +48,19 @@ def _root(spark: SparkSession, output_dir: str | None, label: str) -> str:
 
 # --- staging loads --------------------------------------------------------------------------------------
 
-def load_department_budget(spark: SparkSession, staging_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_department_budget(spark: SparkSession, staging_dir: str, output_dir: str | None = None,
+                           landing_dir: str | None = None) -> DataFrame:
     """Parse the department file and both budget files, sum budgets per department and
     append the totals to the staging ``department_budget`` table.
 
+    The files are the landing table's lines, or the files ``departments.txt``,
+    ``budget_part1.jsonl`` and ``budget_part2.json`` in ``landing_dir``.
     Rejected lines and records are appended to ``department_budget_rejects``
     with their source and line number. Returns the stored budget table.
     """
     root = _root(spark, output_dir, "stg")
-    parsed = stagejobs.load_department_budget(staging(spark, staging_dir).raw_landing)
+    lines = read_landing_files(spark, landing_dir) if landing_dir else staging(spark, staging_dir).raw_landing
+    parsed = stagejobs.load_department_budget(lines)
     append_table(parsed.rejects, f"{root}/department_budget_rejects")
     return append_table(parsed.rows, f"{root}/department_budget")
 

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from storelens.operators.relational import _cols
+from storelens.session import shared_dir
 
 
 def _window(keys, order: Sequence[Column | str]):
@@ -77,6 +78,7 @@ def ordered_position(df: DataFrame, keys, sort_key: Column, out: str = "position
     checkpointed, so every branch of the plan sees the same ranges.
     """
     key_cols = _cols(keys)
+    shared_dir(df.sparkSession)
     fractions = [i / buckets for i in range(1, buckets)]
     keyed = df.withColumn("_sort_key", sort_key)
     bounds = keyed.groupBy(*key_cols).agg(

@@ -11,6 +11,8 @@ import math
 
 from pyspark.sql import DataFrame, functions as F
 
+from storelens.session import shared_dir
+
 
 
 def _parents(employee: DataFrame) -> DataFrame:
@@ -30,6 +32,7 @@ def reporting_levels(employee: DataFrame) -> DataFrame:
     node whose pointer still has a parent afterwards lies on or leads into a
     cycle, and gets NULL.
     """
+    shared_dir(employee.sparkSession)
     parents = _parents(employee)
     n = parents.count()
     state = parents.select("id", F.coalesce("parent", "id").alias("ptr"),
@@ -56,6 +59,7 @@ def manager_team_sizes(employee: DataFrame, max_rounds: int | None = None) -> Da
     new pair appears. Cycles make their members below one another and stop
     once every pair is known.
     """
+    shared_dir(employee.sparkSession)
     parents = _parents(employee)
     links = parents.where(F.col("parent").isNotNull()).select("id", F.col("parent").alias("above"))
     pairs = links.where(F.col("id") != F.col("above"))
