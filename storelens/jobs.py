@@ -14,7 +14,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from storelens.plans import hierarchy, quality, recommend, reports, trends
+from storelens.plans import hierarchy, quality, recommend, reports, segments, trends
 from storelens.plans import staging as stagejobs
 from storelens.plans import warehouse as dwh
 from storelens.session import fresh_dir
@@ -358,6 +358,12 @@ def customer_rfm(spark: SparkSession, staging_dir: str,
     return reports.customer_rfm(_wh(spark, staging_dir, warehouse_dir), as_of)
 
 
+def customer_segments(spark: SparkSession, staging_dir: str, as_of: dt.date = AS_OF,
+                      warehouse_dir: str | None = None) -> DataFrame:
+    """Recency, frequency and spend scores and a segment per customer."""
+    return segments.customer_segments(_wh(spark, staging_dir, warehouse_dir, as_of), as_of)
+
+
 def duration_sales_correlation(spark: SparkSession, staging_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Pearson correlation of track duration and line revenue."""
     return reports.duration_sales_correlation(_wh(spark, staging_dir, warehouse_dir))

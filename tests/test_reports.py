@@ -110,3 +110,21 @@ def test_artist_trend_and_growth(spark):
     growth = trends.artist_growth_potential(w).first()
     assert (growth.short_term_growth_revenue, growth.long_term_growth_revenue, growth.blow_up_potential) == (
         D("130.00"), D("165.00"), D("140.500"))
+
+
+def test_customer_segments(spark):
+    from storelens.plans.segments import customer_segments
+    d = dt.datetime(2024, 12, 1)
+    # Eight buyers with growing spend and frequency, one customer without invoices.
+    inv, n = [], 0
+    for cid in range(1, 9):
+        for k in range(cid):
+            n += 1
+            inv.append((n, cid, d - dt.timedelta(days=100 * (8 - cid) + k), D(10 * cid)))
+    w = wh(spark, customers=[customer(c, "A") for c in range(1, 10)], invoices=inv)
+    got = {r.customerid: r for r in customer_segments(w, dt.date(2025, 1, 1)).collect()}
+    assert len(got) == 9 and got[9].segment == "inactive" and got[9].recency_score is None
+    assert got[8].segment == "champion" and got[1].segment == "dormant"
+    spend = [got[c] for c in range(1, 9)]
+    assert [r.monetary_score for r in spend] == sorted(r.monetary_score for r in spend)
+    assert [r.recency_score for r in spend] == sorted(r.recency_score for r in spend)
