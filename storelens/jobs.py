@@ -247,6 +247,11 @@ def country_genre_share_numeric(spark: SparkSession, staging_dir: str, warehouse
     return reports.country_genre_share(_wh(spark, staging_dir, warehouse_dir), formatted=False)
 
 
+def genre_affinity_by_country(spark: SparkSession, staging_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Each genre's share of a country's line revenue against its store-wide share."""
+    return reports.genre_affinity_by_country(_wh(spark, staging_dir, warehouse_dir))
+
+
 def country_customer_summary(spark: SparkSession, staging_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Customers, mean orders and mean invoice value per country; one-customer countries 'other'."""
     return reports.country_customer_summary(_wh(spark, staging_dir, warehouse_dir))

@@ -163,6 +163,40 @@ def country_genre_share(wh: Warehouse, formatted: bool = True) -> DataFrame:
         .orderBy("country_sales_rank", F.asc_nulls_last("country"), F.asc_nulls_last("genre_name"))
 
 
+def genre_affinity_by_country(wh: Warehouse) -> DataFrame:
+    """How strongly each country leans to each genre, against the whole store.
+
+    ``country_share`` is the genre's part of the country's line revenue,
+    ``store_share`` the genre's part of all line revenue, and ``affinity`` their
+    ratio: above 1 the country spends relatively more on the genre than the
+    store does. Lines are summed per (country, genre) first, so both totals are
+    taken over that small grouped table: per-country and per-genre sums are
+    windows partitioned by their key, the store total a scalar subquery. NULL
+    countries and genres stay as their own groups; a zero or NULL denominator
+    gives a NULL share. ``affinity_rank`` orders genres within a country.
+    """
+    lines = _track_lines(wh, True, ["genre_name"])
+    sales = lines.groupBy("country", "genre_name").agg(F.sum(line_revenue()).alias("genre_sales"))
+    amount = F.col("genre_sales")
+    with_totals = sales.withColumns({
+        "country_sales": F.sum(amount).over(Window.partitionBy("country")),
+        "store_genre_sales": F.sum(amount).over(Window.partitionBy("genre_name")),
+        "store_sales": sales.agg(F.sum(amount)).scalar(),
+    })
+
+    def ratio(num: str, den: str) -> F.Column:
+        return F.try_divide(F.col(num).cast("double"), F.nullif(F.col(den).cast("double"), F.lit(0.0)))
+
+    country_share = ratio("genre_sales", "country_sales")
+    store_share = ratio("store_genre_sales", "store_sales")
+    shares = with_totals.select("country", "genre_name", F.col("genre_sales").cast(SUM28).alias("genre_sales"),
+                                country_share.alias("country_share"), store_share.alias("store_share"))
+    affinity = F.try_divide(F.col("country_share"), F.nullif(F.col("store_share"), F.lit(0.0)))
+    ranked = shares.withColumn("affinity", affinity).withColumn("affinity_rank", F.rank().over(
+        Window.partitionBy("country").orderBy(F.desc_nulls_last("affinity"))).cast("int"))
+    return ranked.orderBy(F.asc_nulls_last("country"), "affinity_rank", F.asc_nulls_last("genre_name"))
+
+
 def _customer_invoice_stats(wh: Warehouse) -> DataFrame:
     """Per customer with invoices: invoice count and mean of non-null totals."""
     return wh.fact_invoice.groupBy("customerid").agg(

@@ -128,3 +128,23 @@ def test_customer_segments(spark):
     spend = [got[c] for c in range(1, 9)]
     assert [r.monetary_score for r in spend] == sorted(r.monetary_score for r in spend)
     assert [r.recency_score for r in spend] == sorted(r.recency_score for r in spend)
+
+
+def test_genre_affinity_keeps_null_groups(spark):
+    d = dt.datetime(2024, 1, 1)
+    tracks = [(1, "a", 1, 1, "X", 1, "Rock", D(1)), (2, "b", 1, 1, "X", 2, "Jazz", D(1)),
+              (3, "c", 1, 1, "X", None, None, D(1))]
+    w = wh(spark, customers=[customer(1, "A"), customer(2, "B"), customer(3, None)],
+           invoices=[(1, 1, d, D(4)), (2, 2, d, D(4)), (3, 3, d, D(2))],
+           lines=[(1, 1, 1, D(3), 1), (2, 1, 2, D(1), 1), (3, 2, 2, D(2), 2), (4, 3, 3, D(2), 1),
+                  (5, 2, 1, D(1), None)],
+           tracks=tracks)
+
+    def r(x):
+        return None if x is None else round(x, 9)
+
+    got = [(row.country, row.genre_name, row.genre_sales, r(row.country_share), r(row.store_share), r(row.affinity),
+            row.affinity_rank) for row in reports.genre_affinity_by_country(w).collect()]
+    assert got == [("A", "Rock", D("3.00"), 0.75, 0.3, 2.5, 1), ("A", "Jazz", D("1.00"), 0.25, 0.5, 0.5, 2),
+                   ("B", "Jazz", D("4.00"), 1.0, 0.5, 2.0, 1), ("B", "Rock", None, None, 0.3, None, 2),
+                   (None, None, D("2.00"), 1.0, 0.2, 5.0, 1)]
