@@ -404,6 +404,11 @@ def artist_monthly_trend_units(spark: SparkSession, staging_dir: str, warehouse_
     return trends.artist_monthly_trend(_wh(spark, staging_dir, warehouse_dir), use_quantity=True)
 
 
+def artist_monthly_trend_gaps(spark: SparkSession, staging_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Monthly artist revenue with months between first and last sale counted as 0."""
+    return trends.artist_monthly_trend(_wh(spark, staging_dir, warehouse_dir), fill_gaps=True)
+
+
 def artist_growth_potential(spark: SparkSession, staging_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Ten artists with the highest weighted revenue of above-trend months."""
     return trends.artist_growth_potential(_wh(spark, staging_dir, warehouse_dir))

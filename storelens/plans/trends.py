@@ -34,18 +34,41 @@ def _sum_type(use_quantity: bool) -> str:
     return "decimal(38,2)" if use_quantity else "decimal(28,2)"
 
 
-def artist_monthly_trend(wh: Warehouse, use_quantity: bool = False, short_rows: int = 3) -> DataFrame:
+def _with_missing_months(monthly: DataFrame) -> DataFrame:
+    """Every month from each artist's first to last present month, absent ones at 0.
+
+    The calendar is made per artist from its own first and last month, so it
+    grows with the result, not with artists times all months; it is joined to
+    the monthly rows on the artist and month.
+    """
+    first_day = F.make_date("year", "month", F.lit(1))
+    span = monthly.groupBy("artist_name").agg(F.min(first_day).alias("_first"), F.max(first_day).alias("_last"))
+    calendar = span.select("artist_name", F.explode(
+        F.sequence("_first", "_last", F.expr("INTERVAL 1 MONTH"))).alias("_day")).select(
+        "artist_name", F.year("_day").cast("int").alias("year"), F.month("_day").cast("int").alias("month"))
+    zero = F.lit(0).cast(monthly.schema["monthly_revenue"].dataType)
+    return calendar.join(monthly, ["artist_name", "year", "month"], "left").select(
+        "artist_name", "year", "month", F.coalesce("monthly_revenue", zero).alias("monthly_revenue"))
+
+
+def artist_monthly_trend(wh: Warehouse, use_quantity: bool = False, short_rows: int = 3,
+                         fill_gaps: bool = False) -> DataFrame:
     """Monthly revenue per artist name with a rolling mean of this and the two previous
-    present months, the mean of all earlier months and a flag for each.
+    months, the mean of all earlier months and a flag for each.
 
     Revenue is the sum of unit prices (``use_quantity`` multiplies by quantity).
-    A month is flagged when its revenue is strictly above the mean, compared
-    exactly as ``revenue * rows > sum``; the first month is never flagged.
+    By default only months with sales count; ``fill_gaps`` adds every month
+    between an artist's first and last sale with revenue 0, so the means are
+    over calendar months. A month is flagged when its revenue is strictly
+    above the mean, compared exactly as ``revenue * rows > sum``; the first
+    month is never flagged.
     """
     lines = artist_lines(wh).where(F.col("invoicedate").isNotNull())
     monthly = lines.groupBy("artist_name", F.year("invoicedate").cast("int").alias("year"),
                             F.month("invoicedate").cast("int").alias("month")).agg(
         F.coalesce(F.sum(_revenue(use_quantity)), F.lit(0)).cast(_sum_type(use_quantity)).alias("monthly_revenue"))
+    if fill_gaps:
+        monthly = _with_missing_months(monthly)
     w = Window.partitionBy("artist_name").orderBy("year", "month")
     short = w.rowsBetween(1 - short_rows, 0)
     prior = w.rowsBetween(Window.unboundedPreceding, -1)

@@ -148,3 +148,22 @@ def test_genre_affinity_keeps_null_groups(spark):
     assert got == [("A", "Rock", D("3.00"), 0.75, 0.3, 2.5, 1), ("A", "Jazz", D("1.00"), 0.25, 0.5, 0.5, 2),
                    ("B", "Jazz", D("4.00"), 1.0, 0.5, 2.0, 1), ("B", "Rock", None, None, 0.3, None, 2),
                    (None, None, D("2.00"), 1.0, 0.2, 5.0, 1)]
+
+
+def test_artist_trend_fills_missing_months_across_years(spark):
+    tracks = [(1, "a", 1, 1, "X", 1, "Rock", D(1)), (2, "b", 2, 2, "Y", 1, "Rock", D(1))]
+    sales = [(dt.datetime(2023, 11, 5), 1, 10), (dt.datetime(2024, 2, 1), 1, 40), (dt.datetime(2024, 1, 9), 2, 7)]
+    inv = [(i, 1, d, D(r)) for i, (d, _, r) in enumerate(sales)]
+    lines = [(i, i, t, D(r), 1) for i, (_, t, r) in enumerate(sales)]
+    w = wh(spark, customers=[customer(1, "A")], invoices=inv, lines=lines, tracks=tracks)
+    got = [(r.artist_name, r.year, r.month, r.monthly_revenue, round(r.rolling_3m_mean, 4),
+            None if r.expanding_mean is None else round(r.expanding_mean, 4),
+            r.increase_potential_short, r.increase_potential_long)
+           for r in trends.artist_monthly_trend(w, fill_gaps=True).orderBy("artist_name", "year", "month").collect()]
+    assert got == [("X", 2023, 11, D("10.00"), 10.0, None, False, False),
+                   ("X", 2023, 12, D("0.00"), 5.0, 10.0, False, False),
+                   ("X", 2024, 1, D("0.00"), 3.3333, 5.0, False, False),
+                   ("X", 2024, 2, D("40.00"), 13.3333, 3.3333, True, True),
+                   ("Y", 2024, 1, D("7.00"), 7.0, None, False, False)]
+    skipped = trends.artist_monthly_trend(w).where("artist_name = 'X'").count()
+    assert skipped == 2
