@@ -46,6 +46,29 @@ def get_session(master: str | None = None, app_name: str = "storelens",
     return builder.getOrCreate()
 
 
+def sizing(shuffle_bytes: int, cores: int, partition_bytes: int = 256 * 1024 ** 2,
+           max_partitions: int = 100_000) -> dict[str, str]:
+    """Scan and shuffle settings for a cluster of ``cores`` task slots whose largest
+    shuffle carries about ``shuffle_bytes``.
+
+    The initial shuffle partition count gives partitions of about
+    ``partition_bytes`` (at least three waves of tasks, at most
+    ``max_partitions``). Adaptive execution merges partitions that come out
+    smaller, so starting high costs little, while a count that is too low
+    cannot be raised at runtime except for skewed joins. Scan splits use the
+    same size, and a join partition counts as skewed at four times it.
+    Pass the result as ``get_session(**sizing(...))``.
+    """
+    wanted = -(-shuffle_bytes // partition_bytes)
+    partitions = min(max(wanted, 3 * cores), max_partitions)
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * partition_bytes),
+    }
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

@@ -69,3 +69,17 @@ def test_profile_counts_rows_and_columns(spark, data_root):
     assert [r.column_name for r in sorted(inv, key=lambda r: r.position)] == stg.invoice.columns
     assert {r.row_count for r in inv} == {stg.invoice.count()}
     assert {r.data_type for r in inv if r.column_name == "total"} == {"decimal(18,2)"}
+
+
+def test_sizing_scales_partitions_with_the_shuffle():
+    from storelens.session import sizing
+    mib = 1024 ** 2
+    small = sizing(10 * mib, cores=8)
+    assert small["spark.sql.shuffle.partitions"] == "24"
+    large = sizing(2 * 1024 ** 4, cores=1000)
+    assert large["spark.sql.shuffle.partitions"] == str(2 * 1024 ** 4 // (256 * mib))
+    assert large["spark.sql.adaptive.advisoryPartitionSizeInBytes"] == str(256 * mib)
+    assert large["spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes"] == str(1024 * mib)
+    capped = sizing(10 ** 16, cores=4000)
+    assert capped["spark.sql.shuffle.partitions"] == "100000"
+    assert sizing(2 * 1024 ** 4, cores=4000)["spark.sql.shuffle.partitions"] == "12000"
