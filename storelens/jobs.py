@@ -19,7 +19,8 @@ from storelens.plans import staging as stagejobs
 from storelens.plans import warehouse as dwh
 from storelens.session import fresh_dir
 from storelens.sources.files import read_landing_files
-from storelens.sources.sinks import append_table, create_table_if_absent, read_table, write_table
+from storelens.sources.sinks import (append_table, create_catalog_table_if_absent, create_table_if_absent, read_table,
+                                     write_table)
 from storelens.sources.staging import STAGING_TABLES, Staging
 
 # Reporting date of the staged snapshot: tenure and recency are counted up to it.
@@ -183,17 +184,27 @@ def table_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_warehouse(spark: SparkSession, staging_dir: str, warehouse_dir: str | None = None,
-                    refresh: bool = False, as_of: dt.date = AS_OF) -> DataFrame:
+                    refresh: bool = False, as_of: dt.date = AS_OF, database: str | None = None,
+                    buckets: int | None = None) -> DataFrame:
     """Build the seven warehouse tables below ``warehouse_dir``.
 
     The folder is the warehouse namespace and is created when absent. An
     existing table is left alone unless ``refresh``. Staging is only read.
+    With ``database`` the tables are also catalog tables ``<database>.<table>``
+    and the two facts are bucketed on ``invoiceid`` into ``buckets`` buckets
+    (default: the session's shuffle partitions), so reports over
+    ``Warehouse.from_catalog`` join them without a shuffle.
     Returns each table's row count after the run.
     """
     root = _root(spark, warehouse_dir, "dwh")
     wh = dwh.Warehouse.from_staging(staging(spark, staging_dir), as_of)
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     for name in dwh.WAREHOUSE_TABLES:
-        create_table_if_absent(wh.table(name), f"{root}/{name}", refresh)
+        if database:
+            create_catalog_table_if_absent(wh.table(name), f"{root}/{name}", f"{database}.{name}", refresh,
+                                           dwh.BUCKET_KEYS.get(name, ()), n)
+        else:
+            create_table_if_absent(wh.table(name), f"{root}/{name}", refresh)
     return table_counts(spark, root)
 
 

@@ -19,6 +19,9 @@ from storelens.plans import staging as stagejobs
 
 WAREHOUSE_TABLES = ("dim_currency", "dim_playlist", "dim_customer", "dim_employee", "dim_track",
                     "fact_invoice", "fact_invoiceline")
+# The two facts meet on invoiceid in most reports; stored in a catalog, both
+# are bucketed and sorted on it so that join reads matching buckets.
+BUCKET_KEYS = {"fact_invoice": ("invoiceid",), "fact_invoiceline": ("invoiceid",)}
 
 EMPLOYEE_COLUMNS = ["employeeid", "lastname", "firstname", "title", "reportsto", "departmentid", "hiredate",
                     "email", "last_update"]
@@ -140,6 +143,13 @@ class Warehouse:
         return _LazyWarehouse(spark, {name: (lambda n=name: spark.read.parquet(f"{root}/{n}"))
                                       for name in WAREHOUSE_TABLES})
 
+    @classmethod
+    def from_catalog(cls, spark: SparkSession, database: str) -> "Warehouse":
+        """A warehouse registered as catalog tables ``<database>.<table>``; bucketed
+        tables keep their layout, so joins on the bucket key need no shuffle."""
+        return _LazyWarehouse(spark, {name: (lambda n=name: spark.table(f"{database}.{n}"))
+                                      for name in WAREHOUSE_TABLES})
+
     def table(self, name: str) -> DataFrame:
         return self.tables[name]
 

@@ -44,6 +44,30 @@ def create_table_if_absent(df: DataFrame, path: str, refresh: bool = False, name
     return spark.read.parquet(path)
 
 
+def create_catalog_table_if_absent(df: DataFrame, path: str, name: str, refresh: bool = False,
+                                   bucket_keys: tuple[str, ...] = (), buckets: int | None = None) -> DataFrame:
+    """Store ``df`` at ``path`` as catalog table ``name`` unless it exists; ``refresh`` overwrites.
+
+    With ``bucket_keys`` the rows are hashed into ``buckets`` files per write
+    and sorted by the keys inside each. Two tables bucketed the same way on
+    their join key are joined bucket by bucket, with no shuffle of either
+    side. The bucket layout lives in the catalog, so it needs a catalog that
+    outlives the session (a metastore) to help later sessions.
+    """
+    spark = df.sparkSession
+    if "." in name:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name.split('.', 1)[0]}`")
+    if refresh or not spark.catalog.tableExists(name):
+        writer = df.write.mode("overwrite").option("path", path).format("parquet")
+        if bucket_keys:
+            # Hash partitioning on the keys matches the bucket hash, so each
+            # task writes exactly one bucket file.
+            writer = df.repartition(buckets, *bucket_keys).write.mode("overwrite").option("path", path) \
+                .format("parquet").bucketBy(buckets, *bucket_keys).sortBy(*bucket_keys)
+        writer.saveAsTable(name)
+    return spark.table(name)
+
+
 def read_table(spark: SparkSession, path: str) -> DataFrame | None:
     """The table at ``path``, or None when there is none."""
     return spark.read.parquet(path) if path_exists(spark, path) else None

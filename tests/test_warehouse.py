@@ -39,3 +39,34 @@ def test_results_do_not_depend_on_partitioning(spark, data_root):
     from storelens.plans import reports
     for fn in (reports.seasonal_top_genres, reports.monthly_sales, reports.country_customer_summary):
         assert rows(fn(shuffled).collect()) == rows(fn(w).collect())
+
+
+def test_bucketed_catalog_warehouse_joins_facts_without_shuffle(spark, data_root):
+    from storelens.plans import reports
+    from storelens.plans.warehouse import Warehouse
+    folder = f"{data_root}/odd"
+    root = fresh_dir(spark, "test-dwh-bucketed")
+    counts = {r.table_name: r.row_count for r in
+              jobs.build_warehouse(spark, folder, root, database="dwh_bucketed", buckets=6).collect()}
+    assert set(counts) == set(WAREHOUSE_TABLES)
+    detail = {r.col_name: r.data_type for r in spark.sql("DESCRIBE EXTENDED dwh_bucketed.fact_invoiceline").collect()}
+    assert detail["Num Buckets"] == "6"
+    wh = Warehouse.from_catalog(spark, "dwh_bucketed")
+    saved = {k: spark.conf.get(k, None) for k in ("spark.sql.autoBroadcastJoinThreshold",
+                                            "spark.sql.adaptive.autoBroadcastJoinThreshold")}
+    try:
+        for k in saved:
+            spark.conf.set(k, "-1")
+        joined = wh.fact_invoiceline.join(wh.fact_invoice, "invoiceid")
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Exchange" not in plan
+        assert joined.count() == wh.fact_invoiceline.join(wh.fact_invoice.select("invoiceid"), "invoiceid").count()
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    lazy = jobs.warehouse(spark, folder)
+    for fn in (reports.country_genre_share, reports.track_sales, reports.monthly_sales):
+        assert rows(fn(wh).collect()) == rows(fn(lazy).collect())
