@@ -1,5 +1,6 @@
 import math
 import os
+import tempfile
 import datetime as dt
 from decimal import Decimal
 
@@ -10,7 +11,9 @@ from storelens.session import get_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = get_session("local[4]", shuffle_partitions=4)
+    # Catalog databases made by tests go to a fresh folder, not the working directory.
+    catalog_dir = tempfile.mkdtemp(prefix="storelens-catalog-")
+    session = get_session("local[4]", shuffle_partitions=4, **{"spark.sql.warehouse.dir": catalog_dir})
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
