@@ -26,13 +26,14 @@ import regex
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
+from xxhash import xxh3_64_intdigest
 
-from storelens.llm.storage import pack, shuffle_width, stored, unpack
+from storelens.llm.storage import pack, shuffle_width, unpack
 
 #: How texts are split for the vocabularies in TOKENIZER_DIR.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Text that a task numbers together, in characters.
-CHUNK_CHARS = 32_000_000
+CHUNK_CHARS = 12_000_000
 
 
 def default_vocabulary() -> str:
@@ -65,24 +66,30 @@ def _unpack_numbers(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(unpack(data, np.uint8).reshape(4, -1).T).view("<u4").ravel().astype(np.int64)
 
 
-def _number_words(pattern: str, buckets: int):
+def _number_words(pattern: str, buckets: int, texts: bool):
+    """Number the words of each chunk of texts; give the numbered ``texts``, or else the distinct words by bucket."""
     split = regex.compile(pattern).findall
 
     def chunk(number, ids, counts, codes, words):
+        # The name of a chunk depends on its words, so that only what was numbered alike meets again.
+        number = xxh3_64_intdigest("\0".join([str(number), *words])) - (1 << 63)
         bucket = np.fromiter((zlib.crc32(w.encode()) % buckets for w in words), np.int64, len(words))
         order = np.argsort(bucket, kind="stable")
         names = list(words)
+        if texts:
+            return pa.RecordBatch.from_arrays([
+                pa.array([number], pa.int64()),
+                pa.array([ids], pa.list_(pa.int64())),
+                pa.array([_pack_numbers(np.array(counts, np.int64))], pa.binary()),
+                pa.array([_pack_numbers(np.concatenate([np.zeros(0, np.int64), *codes]))], pa.binary()),
+                pa.array([_pack_numbers(order)], pa.binary()),
+            ], names=["chunk", "ids", "counts", "codes", "word_order"])
         edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
-        parts = [{"bucket": k, "words": [names[i] for i in order[edges[k]:edges[k + 1]]]}
-                 for k in np.flatnonzero(np.diff(edges)).tolist()]
+        full = np.flatnonzero(np.diff(edges))
         return pa.RecordBatch.from_arrays([
-            pa.array([number], pa.int64()),
-            pa.array([ids], pa.list_(pa.int64())),
-            pa.array([_pack_numbers(np.array(counts, np.int64))], pa.binary()),
-            pa.array([_pack_numbers(np.concatenate([np.zeros(0, np.int64), *codes]))], pa.binary()),
-            pa.array([_pack_numbers(order)], pa.binary()),
-            pa.array([parts], pa.list_(pa.struct([("bucket", pa.int32()), ("words", pa.list_(pa.string()))]))),
-        ], names=["chunk", "ids", "counts", "codes", "word_order", "parts"])
+            pa.array(np.full(len(full), number)), pa.array(full, pa.int32()),
+            pa.array([[names[i] for i in order[edges[k]:edges[k + 1]]] for k in full], pa.list_(pa.string())),
+        ], names=["chunk", "bucket", "words"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def fresh():
@@ -135,6 +142,8 @@ def _gather(flat: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarr
 
 
 def _put_in_place(texts: pa.Table, encoded: pa.Table) -> pa.Table:
+    if not len(texts):
+        raise ValueError("The documents changed between two readings; store them before encoding.")
     rows = sorted(encoded.to_pylist(), key=lambda r: r["bucket"])
     none = np.zeros(0, np.int64)
     sizes = np.concatenate([none, *(_unpack_numbers(r["sizes"]) for r in rows)])
@@ -143,6 +152,8 @@ def _put_in_place(texts: pa.Table, encoded: pa.Table) -> pa.Table:
     order, codes = _unpack_numbers(text["word_order"]), _unpack_numbers(text["codes"])
     place = np.empty(len(order), np.int64)
     place[order] = np.arange(len(order))
+    if len(order) != len(sizes):
+        raise ValueError("The documents changed between two readings; store them before encoding.")
     codes = place[codes]
     starts = np.cumsum(sizes) - sizes
     ids = _gather(flat, starts[codes], sizes[codes])
@@ -159,17 +170,17 @@ def encode(docs: DataFrame, vocabulary: str | None = None, pattern: str = SPLIT_
 
     ``vocabulary`` is the path of a rank file, read once where the job starts.
     A null or empty text has no tokens. Every row of ``docs`` gives one row,
-    repeated or null ids included.
+    repeated or null ids included. ``docs`` is read twice, which costs less than
+    keeping the numbered texts; it must give the same rows in the same order, as
+    a table does. The job fails if it does not.
     """
     ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(vocabulary or default_vocabulary()))
-    numbered = stored(
-        docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("string"))
-        .mapInArrow(_number_words(pattern, shuffle_width(docs)),
-                    "chunk long, ids array<long>, counts binary, codes binary, word_order binary, "
-                    "parts array<struct<bucket: int, words: array<string>>>"), "numbered-texts")
-    words = numbered.select("chunk", F.inline("parts"))
+    source, buckets = docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("string")), shuffle_width(docs)
+    words = source.mapInArrow(_number_words(pattern, buckets, False), "chunk long, bucket int, words array<string>")
     encoded = words.groupBy("bucket").applyInArrow(_encode_words(ranks), "chunk long, bucket int, sizes binary, ids binary")
-    return numbered.drop("parts").groupBy("chunk").cogroup(encoded.groupBy("chunk")).applyInArrow(
+    numbered = source.mapInArrow(_number_words(pattern, buckets, True),
+                                 "chunk long, ids array<long>, counts binary, codes binary, word_order binary")
+    return numbered.groupBy("chunk").cogroup(encoded.groupBy("chunk")).applyInArrow(
         _put_in_place, "doc_id long, n_tokens long, ids array<int>")
 
 
