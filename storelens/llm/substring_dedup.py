@@ -4,10 +4,12 @@ A window is a run of consecutive words. Every word covered by a window that
 also starts in a document with a smaller id is removed.
 
 1. Each task adds its windows to a count-min sketch, cut into slices. Slices
-   are merged across tasks. A cell is kept as one of "never", "once" and "more
-   than once", which is all that the filter asks.
+   are merged across tasks. A window is counted under its anchor, a shorter run
+   inside it, so that neighbours share a count. A cell is kept as one of
+   "never", "once" and "more than once", which is all that the filter asks.
 2. A window whose cells all say "more than once" may be repeated. No repeated
-   window can miss this test, because cells only ever overestimate.
+   window can miss this test, because an anchor occurs at least as often as its
+   windows and cells only ever overestimate.
 3. Only those windows are grouped exactly, by a 96-bit hash, to find the
    smallest document that holds each. The words to drop go back to their
    documents.
@@ -24,43 +26,35 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, functions as F, types as T
-from xxhash import xxh3_128_digest
+from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from storelens.llm.storage import pack, pack_steps, shuffle_width, stored, unpack, unpack_steps
+from storelens.llm.storage import pack, pack_steps, unpack, unpack_steps
 from storelens.llm.words import word_runs
 
 ROWS = 2
-SLICE_CELLS = 1 << 23
+SLICE_CELLS = 1 << 20
+#: Text bytes for each bucket of windows and documents.
+BUCKET_BYTES = 4 << 20
 #: Windows that a task gathers before it passes on a partial result.
 FLUSH_WINDOWS = 4_000_000
 LAST_ID = np.iinfo(np.int64).max
 
 
-def _windows(batches: Iterator[pa.RecordBatch], n: int):
-    """Arrays of window hash (64 and 32 bits), document id and address, a bounded number at a time.
+def anchors(words: list[bytes], n: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each window of ``n`` words the place of its anchor, and the hash at every place.
 
-    An address is the checksum of the text (high half) and the window's first
-    word (low half), so that rows sharing an id but not a text stay apart.
+    The anchor is the run of about half as many words that has the smallest
+    hash in the window. Equal windows have equal anchors, and neighbouring
+    windows often share one, so there are far fewer anchors than windows.
     """
-    found: list[tuple] = []
-    count = 0
-    for batch in batches:
-        for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-            runs = word_runs((text.as_py() or b"").split(), n)
-            if not runs:
-                continue
-            digests = np.frombuffer(b"".join(map(xxh3_128_digest, runs)), np.uint64).reshape(-1, 2)
-            tag = zlib.crc32(text.as_py()) >> 1
-            found.append((digests[:, 0].copy(), digests[:, 1].astype(np.uint32),
-                          np.full(len(runs), LAST_ID if doc is None else doc, np.int64),
-                          np.arange(len(runs), dtype=np.int64) + (tag << 32)))
-            count += len(runs)
-            if count >= FLUSH_WINDOWS:
-                yield tuple(map(np.concatenate, zip(*found)))
-                found, count = [], 0
-    if found:
-        yield tuple(map(np.concatenate, zip(*found)))
+    half = (n + 1) // 2
+    if len(words) < n:
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    runs = word_runs(words, half)
+    hashes = np.fromiter(map(xxh3_64_intdigest, runs), np.uint64, len(runs))
+    return sliding_window_view(hashes, n - half + 1).argmin(axis=1) + np.arange(len(words) - n + 1), hashes
 
 
 def _cells(keys: np.ndarray, row: int, width: int) -> np.ndarray:
@@ -76,8 +70,21 @@ def _bitmap(cells: np.ndarray, size: int) -> np.ndarray:
 def _partial_sketches(n: int, width: int):
     size = min(width, SLICE_CELLS)
 
+    def gathered(batches):
+        found, count = [], 0
+        for batch in batches:
+            for text in batch.column(1):
+                places, hashes = anchors((text.as_py() or b"").split(), n)
+                found.append(hashes[np.unique(places)])
+                count += len(found[-1])
+                if count >= FLUSH_WINDOWS:
+                    yield np.concatenate(found)
+                    found, count = [], 0
+        if count:
+            yield np.concatenate(found)
+
     def run(batches):
-        for keys, *_ in _windows(batches, n):
+        for keys in gathered(batches):
             for row in range(ROWS):
                 cells = np.sort(_cells(keys, row, width).astype(np.int64))
                 new = np.concatenate([[True], cells[1:] != cells[:-1]])
@@ -116,29 +123,51 @@ def _merge_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def repeated_cells(docs: DataFrame, n: int, width: int) -> np.ndarray:
     """The merged sketch: for each row, one bit per cell that at least two windows share."""
     schema = "slice int, once binary, more binary"
-    partial = docs.mapInArrow(_partial_sketches(n, width), schema).withColumn("salt", F.spark_partition_id() % 32)
-    for keys in (["slice", "salt"], ["slice"]):
-        partial = (partial.repartition(*keys).sortWithinPartitions(*keys)
-                   .select("slice", "once", "more").mapInArrow(_merge_slices, schema)
-                   .withColumn("salt", F.lit(0)))
+    merged = docs.mapInArrow(_partial_sketches(n, width), schema).repartition("slice").sortWithinPartitions("slice").mapInArrow(
+        _merge_slices, schema)
     size = min(width, SLICE_CELLS) // 8
     bits = np.zeros(ROWS * width // 8, np.uint8)
-    for k, more in partial.select("slice", "more").toLocalIterator():
+    for k, more in merged.select("slice", "more").toLocalIterator():
         bits[k * size:(k + 1) * size] = unpack(bytes(more), np.uint8)
     return bits
 
 
 def _candidates(n: int, width: int, sketch, buckets: int):
+    """Hash the windows that may be repeated, with the document and the address of each.
+
+    An address is the checksum of the text (high half) and the window's first
+    word (low half), so that rows sharing an id but not a text stay apart.
+    """
+    def repeated(hashes: np.ndarray) -> np.ndarray:
+        maybe = np.ones(len(hashes), bool)
+        for row in range(ROWS):
+            cells = _cells(hashes, row, width).astype(np.int64)
+            maybe &= (sketch.value[row * (width // 8) + (cells >> 3)] >> (7 - (cells & 7)).astype(np.uint8)) & 1 == 1
+        return maybe
+
+    def packed(found):
+        keys, more, doc, at = map(np.concatenate, zip(*found))
+        return _by_bucket((keys % np.uint64(buckets)).astype(np.int64), _held_earlier(keys, more, doc), keys, more, doc, at)
+
     def run(batches):
-        bits = sketch.value
-        for keys, more, doc, at in _windows(batches, n):
-            maybe = np.ones(len(keys), bool)
-            for row in range(ROWS):
-                cells = _cells(keys, row, width).astype(np.int64)
-                maybe &= (bits[row * (width // 8) + (cells >> 3)] >> (7 - (cells & 7)).astype(np.uint8)) & 1 == 1
-            keys, more, doc, at = keys[maybe], more[maybe], doc[maybe], at[maybe]
-            late = _held_earlier(keys, more, doc)
-            yield from _by_bucket((keys % np.uint64(buckets)).astype(np.int64), late, keys, more, doc, at)
+        found, count = [], 0
+        for batch in batches:
+            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                text = text.as_py() or b""
+                words = text.split()
+                places, hashes = anchors(words, n)
+                at = np.flatnonzero(repeated(hashes)[places]) if len(places) else places
+                if not len(at):
+                    continue
+                digests = np.frombuffer(b"".join(map(xxh3_128_digest, word_runs(words, n, at))), np.uint64).reshape(-1, 2)
+                found.append((digests[:, 0].copy(), digests[:, 1].astype(np.uint32),
+                              np.full(len(at), LAST_ID if doc is None else doc, np.int64), at + (zlib.crc32(text) >> 1 << 32)))
+                count += len(at)
+                if count >= FLUSH_WINDOWS:
+                    yield from packed(found)
+                    found, count = [], 0
+        if found:
+            yield from packed(found)
     return run
 
 
@@ -235,9 +264,9 @@ def remove_repeated_passages(docs: DataFrame, n: int = 13, id_col: str = "doc_id
     fields = docs.schema.fields
     source = docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("binary"))
     size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
-    width = min(max_width, max(1 << 16, 1 << (size // 4).bit_length()))
+    width = min(max_width, max(1 << 16, 1 << (size // 8).bit_length()))
     sketch = docs.sparkSession.sparkContext.broadcast(repeated_cells(source, n, width))
-    buckets = 4 * shuffle_width(docs) + 1
+    buckets = size // BUCKET_BYTES + 1
 
     packed = source.mapInArrow(_candidates(n, width, sketch, buckets),
                                "bucket int, keys binary, more binary, doc binary, at binary")

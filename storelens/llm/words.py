@@ -12,12 +12,14 @@ import numpy as np
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 
-def word_runs(words: list[bytes], n: int) -> list[bytes]:
-    """Every run of ``n`` consecutive words, joined by one space, in order."""
+def word_runs(words: list[bytes], n: int, at: np.ndarray | None = None) -> list[bytes]:
+    """The runs of ``n`` consecutive words that start ``at`` the given places (or at every place), joined by one space."""
     if len(words) < n:
         return []
     joined = b" ".join(words)
     lengths = np.fromiter(map(len, words), np.int64, len(words))
     ends = np.cumsum(lengths + 1) - 1
-    starts = (ends - lengths)[: len(words) - n + 1]
-    return [joined[a:b] for a, b in zip(starts.tolist(), ends[n - 1:].tolist())]
+    starts, ends = (ends - lengths)[: len(words) - n + 1], ends[n - 1:]
+    if at is not None:
+        starts, ends = starts[at], ends[at]
+    return [joined[a:b] for a, b in zip(starts.tolist(), ends.tolist())]
