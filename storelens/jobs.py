@@ -72,9 +72,11 @@ def invoice_rate_dates(spark: SparkSession, staging_dir: str) -> DataFrame:
 
 
 def _chosen_rates(spark: SparkSession, staging_dir: str, root: str) -> tuple[DataFrame, DataFrame]:
-    """Store the raw rate responses once, then pick the deciding response per invoice date."""
+    """Store the raw rate responses not stored yet, then pick the deciding response per invoice date."""
     stg = staging(spark, staging_dir)
-    responses = create_table_if_absent(stagejobs.rate_responses(stg.raw_landing), f"{root}/rate_responses")
+    landed, path = stagejobs.rate_responses(stg.raw_landing), f"{root}/rate_responses"
+    known = read_table(spark, path)
+    responses = append_table(landed if known is None else landed.subtract(known), path)
     dates = stagejobs.invoice_rate_dates(stg.invoice)
     return dates, stagejobs.chosen_responses(responses, dates)
 

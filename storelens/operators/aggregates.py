@@ -65,11 +65,22 @@ def extreme_rows(df: DataFrame, value: str, label_col: str = "category") -> Data
     return top.unionByName(bottom)
 
 
+def percent_of(part: str, total: str) -> Column:
+    """``part * 100 / total`` of two money columns to two places; NULL when the total is 0 or NULL.
+
+    Whole-number division rounds half up once; a decimal quotient would be
+    rounded before it is rounded to two places.
+    """
+    part, total = F.col(part).cast("decimal(28,4)"), F.nullif(F.col(total).cast("decimal(28,4)"), F.lit(0))
+    hundredths = F.call_function("div", F.abs(part) * 20_000 + F.abs(total), F.abs(total) * 2)
+    return (F.signum(part) * F.signum(total)).cast("int") * hundredths.cast("decimal(26,0)") / 100
+
+
 def share_of_total(parts: DataFrame, totals: DataFrame, on, value: str, total: str,
-                   out: str = "share", scale: int = 2) -> DataFrame:
-    """Percentage ``value * 100 / total`` rounded half up; NULL when the total is 0 or NULL."""
+                   out: str = "share") -> DataFrame:
+    """Percentage ``value * 100 / total`` rounded half up to two places; NULL when the total is 0 or NULL."""
     joined = parts.join(totals, _cols(on), "inner")
-    return joined.withColumn(out, F.round(F.try_divide(F.col(value) * 100, F.col(total)), scale))
+    return joined.withColumn(out, percent_of(value, total).cast("decimal(28,2)"))
 
 
 def correlation(df: DataFrame, x: str, y: str, out: str = "correlation") -> DataFrame:

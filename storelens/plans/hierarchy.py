@@ -51,7 +51,7 @@ def reporting_levels(employee: DataFrame) -> DataFrame:
                            F.when(ok, F.col("ptr")).cast("bigint").alias("top_id"))
 
 
-def manager_team_sizes(employee: DataFrame, max_rounds: int | None = None) -> DataFrame:
+def manager_team_sizes(employee: DataFrame) -> DataFrame:
     """Direct reports and everyone below each employee in the reporting tree.
 
     Below-pairs ``(employee, manager above)`` grow one level per round by a
@@ -64,13 +64,11 @@ def manager_team_sizes(employee: DataFrame, max_rounds: int | None = None) -> Da
     links = parents.where(F.col("parent").isNotNull()).select("id", F.col("parent").alias("above"))
     pairs = links.where(F.col("id") != F.col("above"))
     frontier = links
-    rounds = 0
     while True:
         step = frontier.join(links.select(F.col("id").alias("above"), F.col("above").alias("next")), "above", "inner") \
             .select("id", F.col("next").alias("above")).where(F.col("id") != F.col("above")).distinct()
         new = step.join(pairs, ["id", "above"], "left_anti").checkpoint()
-        rounds += 1
-        if new.isEmpty() or (max_rounds is not None and rounds >= max_rounds):
+        if new.isEmpty():
             break
         pairs = pairs.unionByName(new).checkpoint()
         frontier = new

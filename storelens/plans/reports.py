@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 from storelens.functions import format_measure, full_name, season
 from storelens.operators import (bucketize, convert_currency, extreme_rows, period_growth, pivot_series, top_k,
                                  top_k_per_group)
+from storelens.operators.aggregates import percent_of
 from storelens.plans.warehouse import Warehouse
 
 SUM28 = "decimal(28,2)"
@@ -137,8 +138,7 @@ def country_genre_sales(wh: Warehouse) -> DataFrame:
         wh.dim_customer.select("customerid", "country"), "customerid", "inner") \
         .groupBy("country").agg(F.sum("total").alias("country_total"))
     joined = sales.join(country_total, "country", "inner")
-    pct = F.round(F.try_divide(F.col("sales") * 100, F.col("country_total")), 2)
-    ranked = joined.withColumn("sales_percentage", F.when(F.col("country_total") != 0, pct)) \
+    ranked = joined.withColumn("sales_percentage", percent_of("sales", "country_total").cast(SUM28)) \
         .withColumn("country_sales_rank", F.rank().over(
             Window.partitionBy("country").orderBy(F.desc_nulls_first("sales"))).cast("int"))
     return ranked

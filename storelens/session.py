@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -46,21 +45,19 @@ def get_session(master: str | None = None, app_name: str = "storelens",
     return builder.getOrCreate()
 
 
-def sizing(shuffle_bytes: int, cores: int, partition_bytes: int = 256 * 1024 ** 2,
-           max_partitions: int = 100_000) -> dict[str, str]:
+def sizing(shuffle_bytes: int, cores: int, partition_bytes: int = 256 * 1024 ** 2) -> dict[str, str]:
     """Scan and shuffle settings for a cluster of ``cores`` task slots whose largest
     shuffle carries about ``shuffle_bytes``.
 
     The initial shuffle partition count gives partitions of about
-    ``partition_bytes`` (at least three waves of tasks, at most
-    ``max_partitions``). Adaptive execution merges partitions that come out
+    ``partition_bytes`` (at least three waves of tasks). Adaptive execution merges partitions that come out
     smaller, so starting high costs little, while a count that is too low
     cannot be raised at runtime except for skewed joins. Scan splits use the
     same size, and a join partition counts as skewed at four times it.
     Pass the result as ``get_session(**sizing(...))``.
     """
     wanted = -(-shuffle_bytes // partition_bytes)
-    partitions = min(max(wanted, 3 * cores), max_partitions)
+    partitions = max(wanted, 3 * cores)
     return {
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
@@ -78,6 +75,8 @@ def shared_dir(spark: SparkSession) -> str:
     """
     path = spark.conf.get(CHECKPOINT_CONF, None)
     if not path:
+        if not spark.sparkContext.master.startswith("local["):
+            raise ValueError(f"Set {CHECKPOINT_CONF} to a folder that all executors share.")
         path = tempfile.mkdtemp(prefix="storelens-")
         spark.conf.set(CHECKPOINT_CONF, path)
     spark.sparkContext.setCheckpointDir(path)
@@ -89,18 +88,10 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so local paths can be used with ``os``."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 def path_exists(spark: SparkSession, path: str, marker: bool = True) -> bool:
-    """True when ``path`` holds a committed Parquet table (or, without ``marker``, any folder)."""
-    if "://" not in path or path.startswith("file:"):
-        target = os.path.join(local_path(path), "_SUCCESS") if marker else local_path(path)
-        return os.path.exists(target)
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
+    """True when ``path`` holds a committed Parquet table (or, without ``marker``, any folder).
+
+    Asks the file system that Spark would use for ``path``; its errors surface.
+    """
+    target = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS" if marker else path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)

@@ -6,6 +6,7 @@ from pyspark.sql import Window, functions as F
 
 from storelens.operators import (attach_totals, extreme_rows, label_rare_groups, period_growth, pivot_series,
                                  union_labelled)
+from storelens.operators.aggregates import percent_of
 from storelens.operators.windows import ordered_position
 
 
@@ -74,3 +75,11 @@ def test_correlation_of_a_constant_is_null(spark):
     df = spark.createDataFrame([(1.0, 2.0), (1.0, 3.0)], "x double, y double")
     assert correlation(df, "x", "y").first()[0] is None
     assert linear_fit(df, "x", "y").first().slope is None
+
+
+def test_percent_is_rounded_once(spark):
+    rows = [("0.01", "200.01", 0.0), ("0.01", "200.00", 0.01), ("1.00", "3.00", 33.33), ("-0.01", "200.00", -0.01), ("1.00", "0.00", None), (None, "1.00", None)]
+    df = spark.createDataFrame([r[:2] for r in rows], "part string, total string").selectExpr(
+        "cast(part as decimal(18,2)) part", "cast(total as decimal(18,2)) total")
+    got = df.select(percent_of("part", "total")).collect()
+    assert [None if r[0] is None else float(r[0]) for r in got] == [r[2] for r in rows]

@@ -80,6 +80,6 @@ def test_sizing_scales_partitions_with_the_shuffle():
     assert large["spark.sql.shuffle.partitions"] == str(2 * 1024 ** 4 // (256 * mib))
     assert large["spark.sql.adaptive.advisoryPartitionSizeInBytes"] == str(256 * mib)
     assert large["spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes"] == str(1024 * mib)
-    capped = sizing(10 ** 16, cores=4000)
-    assert capped["spark.sql.shuffle.partitions"] == "100000"
+    huge = sizing(40 * 1024 ** 4, cores=4000)
+    assert huge["spark.sql.shuffle.partitions"] == "163840"
     assert sizing(2 * 1024 ** 4, cores=4000)["spark.sql.shuffle.partitions"] == "12000"

@@ -3,6 +3,9 @@
 import datetime as dt
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
+from storelens import jobs
 from storelens.plans import staging as stagejobs
 from storelens.schemas import STAGING, EXCHANGE_RATES
 from storelens.session import fresh_dir
@@ -89,3 +92,17 @@ def test_latest_invoiceline_takes_the_correction(spark):
                                 (1, 10, 5, Decimal("0.50"), 2, t2), (2, 10, None, None, None, t1)], schema)
     got = sorted(tuple(r) for r in stagejobs.latest_invoicelines(df).collect())
     assert got == [(1, 10, 5, Decimal("0.50"), 2, t2), (2, 10, None, None, None, t1)]
+
+
+def test_responses_that_land_later_are_loaded(spark, data_root):
+    whole = f"{data_root}/odd"
+    base = fresh_dir(spark, "test-late-rates")
+    for part, landed in (("early", F.col("landing_id") % 3 == 0), ("all", F.lit(True))):
+        spark.read.parquet(f"{whole}/raw_landing.parquet").where(landed).write.parquet(f"{base}/{part}/raw_landing.parquet")
+        spark.read.parquet(f"{whole}/invoice.parquet").write.parquet(f"{base}/{part}/invoice.parquet")
+    jobs.load_exchange_rates(spark, f"{base}/early", f"{base}/out").collect()
+    first = jobs.load_exchange_rates(spark, f"{base}/all", f"{base}/out")
+    again = jobs.load_exchange_rates(spark, f"{base}/all", f"{base}/out")
+    fresh = jobs.load_exchange_rates(spark, f"{base}/all", f"{base}/new")
+    assert first.count() == again.count() == fresh.count()
+    assert {r.date for r in again.collect()} == {r.date for r in fresh.collect()}
