@@ -1,167 +1,114 @@
 """Incremental refresh of a stored warehouse.
 
+Every warehouse table is stored in parts, one per month of the date that moves
+when its rows change. A part has a mark: its number of rows and a checksum of
+them. A refresh compares the marks of the rows that staging gives now with
+those of the last completed run and writes only parts that differ, so late,
+corrected and removed rows all count, whichever table they are in. Parts that
+did not change keep their files.
+
 Layout below the warehouse root:
 
-* ``<table>/v=<run>``  one folder per table version, written by run ``<run>``;
-* ``plans``            one row per started run: its id and high-water mark;
-* ``runs``             one row per completed run: id, mark and table versions.
-
-A run takes the previous completed run's mark ``hw`` and a new mark ``hw2``
-(the latest ``last_update`` in staging when the run was planned). Rows with
-``hw < last_update <= hw2`` are new or changed. Keyed tables are merged by key:
-old rows whose key changed (or left staging) are dropped and the changed rows
-rebuilt; the line fact, which has no key, appends its new rows; tables whose
-sources carry no ``last_update`` are rebuilt whole. The run is recorded in
-``runs`` only after every table is written. A stopped run is resumed with the
-same id and mark, reusing the versions it already wrote, so two runs, or a
-run after a stop, end with the same tables.
+* ``<table>/<write>/part=<month>``  the rows of a part, in the folder of the write that made it;
+* ``runs``                          one row per completed run: where each part is, and its mark.
+
+A run is recorded only after all tables are written, in a single file. What a
+stopped run has written is never read; the next run starts again from the last
+recorded marks.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
+import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
 from storelens.plans import warehouse as dwh
 from storelens.session import path_exists
 from storelens.sources.staging import Staging
 
-# Staging tables carrying last_update, the change marker.
-TIMED_TABLES = ("genre", "mediatype", "artist", "album", "track", "store_customer", "employee", "invoice",
-                "invoiceline")
+#: The column that dates each table's rows.
+DATED_BY = {"dim_currency": "date", "dim_playlist": "added_at", "dim_customer": "last_update",
+            "dim_employee": "last_update", "dim_track": "track_last_update", "fact_invoice": "invoicedate",
+            "fact_invoiceline": "last_update"}
+
+
+def _part(table: str) -> Column:
+    return F.coalesce(F.date_format(DATED_BY[table], "yyyy-MM"), F.lit("undated"))
+
 
-RUNS_SCHEMA = T.StructType([T.StructField("run_id", T.LongType()), T.StructField("high_water", T.TimestampNTZType()),
-                            T.StructField("versions", T.MapType(T.StringType(), T.LongType()))])
-PLANS_SCHEMA = T.StructType([T.StructField("run_id", T.LongType()),
-                             T.StructField("high_water", T.TimestampNTZType())])
+def _marks(df: DataFrame, columns: list[str]) -> dict[str, list]:
+    """Row count and checksum of every ``part``: as many entries as there are months."""
+    # Hashes skip nulls, so where the nulls are is hashed as well.
+    row_hash = F.xxhash64(*columns, *(F.col(c).isNull() for c in columns)).cast("decimal(20,0)")
+    parts = df.groupBy("part").agg(F.count(F.lit(1)).alias("n"), F.sum(row_hash).cast("string").alias("checksum"))
+    return {r["part"]: [r["n"], r["checksum"]] for r in parts.collect()}
 
 
 class WarehouseStore:
-    """Versioned warehouse tables and the run log below ``root``."""
+    """The parts of the warehouse tables and the run log below ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def path(self, table: str, version: int) -> str:
-        return f"{self.root}/{table}/v={version:012d}"
-
-    def written(self, table: str, version: int) -> bool:
-        return path_exists(self.spark, self.path(table, version))
-
-    def _log(self, name: str) -> DataFrame | None:
-        path = f"{self.root}/{name}"
-        return self.spark.read.parquet(path) if path_exists(self.spark, path, marker=False) else None
-
-    def last_run(self):
-        """The newest completed run as a Row, or None."""
-        runs = self._log("runs")
-        return None if runs is None else runs.orderBy(F.desc("run_id")).first()
-
-    def planned(self, run_id: int):
-        plans = self._log("plans")
-        return None if plans is None else plans.where(F.col("run_id") == run_id).orderBy("high_water").first()
-
-    def record_plan(self, run_id: int, high_water: dt.datetime | None) -> None:
-        self.spark.createDataFrame([(run_id, high_water)], PLANS_SCHEMA).coalesce(1) \
-            .write.mode("append").parquet(f"{self.root}/plans")
+    def last_run(self) -> dict[str, dict]:
+        """For each table of the newest completed run its ``schema`` and ``parts``; empty before the first run."""
+        path = f"{self.root}/runs"
+        if not path_exists(self.spark, path):
+            return {}
+        newest = self.spark.read.parquet(path).orderBy(F.desc("run_id")).first()
+        return {"run_id": newest["run_id"], **json.loads(newest["tables"])}
 
-    def record_run(self, run_id: int, high_water: dt.datetime | None, versions: dict[str, int]) -> None:
-        self.spark.createDataFrame([(run_id, high_water, versions)], RUNS_SCHEMA).coalesce(1) \
+    def record_run(self, run_id: int, tables: dict[str, dict]) -> None:
+        self.spark.createDataFrame([(run_id, json.dumps(tables))], "run_id long, tables string").coalesce(1) \
             .write.mode("append").parquet(f"{self.root}/runs")
 
-    def table(self, name: str, version: int) -> DataFrame:
-        return self.spark.read.parquet(self.path(name, version))
+    def write_changes(self, name: str, df: DataFrame, before: dict | None) -> dict:
+        """Write the parts of a table that differ from ``before``; returns the table's new entry for the log."""
+        old = before["parts"] if before else {}
+        parted = df.withColumn("part", _part(name))
+        marks = _marks(parted, df.columns)
+        changed = [part for part, mark in marks.items() if old.get(part, {}).get("mark") != mark]
+        parts = {part: entry for part, entry in old.items() if part in marks and part not in changed}
+        if changed:
+            folder = f"{self.root}/{name}/{uuid.uuid4().hex}"
+            parted.where(F.col("part").isin(changed)).hint("rebalance", "part").write.partitionBy("part").parquet(folder)
+            # The marks of what was written, in case staging has moved on since the comparison.
+            written = self.spark.read.schema(parted.schema).parquet(folder)
+            parts |= {part: {"folder": f"{folder}/part={part}", "mark": mark}
+                      for part, mark in _marks(written, df.columns).items()}
+        return {"schema": df.schema.json(), "parts": parts}
+
+    def read(self, entry: dict) -> DataFrame:
+        schema = T.StructType.fromJson(json.loads(entry["schema"]))
+        folders = [part["folder"] for part in entry["parts"].values()]
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*folders)
 
     def current(self) -> dwh.Warehouse:
         """The warehouse of the newest completed run."""
         last = self.last_run()
-        if last is None:
+        if not last:
             raise ValueError(f"no completed warehouse run below {self.root}")
-        return dwh.Warehouse(self.spark, {name: self.table(name, v) for name, v in last["versions"].items()})
-
-
-def staging_high_water(stg: Staging) -> dt.datetime | None:
-    """Latest ``last_update`` over the timed staging tables (one small aggregate each)."""
-    parts = [stg.table(t).agg(F.max("last_update").alias("m")) for t in TIMED_TABLES]
-    return reduce(DataFrame.unionByName, parts).agg(F.max("m")).first()[0]
-
-
-def _window(df: DataFrame, lo, hi) -> DataFrame:
-    cond = F.col("last_update") <= F.lit(hi) if hi is not None else F.lit(True)
-    if lo is not None:
-        cond = cond & (F.col("last_update") > F.lit(lo))
-    return df.where(cond)
-
-
-def _merge(old: DataFrame, changed: DataFrame, key: str, current_keys: DataFrame) -> DataFrame:
-    """Old rows whose key is unchanged and still in staging, plus the changed rows."""
-    kept = old.join(changed.select(key), key, "left_anti").join(current_keys, key, "left_semi")
-    return kept.unionByName(changed)
-
-
-def changed_tables(stg: Staging, old: dwh.Warehouse, lo, hi, as_of: dt.date) -> dict[str, DataFrame]:
-    """The new version of each warehouse table, merged from ``old`` and the rows changed in ``(lo, hi]``."""
-    full = dwh.Warehouse.from_staging(stg, as_of)
-    out = {name: full.table(name) for name in ("dim_currency", "dim_playlist", "dim_employee")}
-
-    cust = _window(stg.store_customer, lo, hi)
-    out["dim_customer"] = _merge(old.dim_customer, dwh.dim_customer(cust), "customerid",
-                                 stg.store_customer.select("customerid"))
-
-    inv = _window(stg.invoice, lo, hi)
-    out["fact_invoice"] = _merge(old.fact_invoice, dwh.fact_invoice(inv), "invoiceid",
-                                 stg.invoice.select("invoiceid"))
-
-    out["fact_invoiceline"] = old.fact_invoiceline.unionByName(
-        dwh.fact_invoiceline(_window(stg.invoiceline, lo, hi)))
-
-    # A track's flattened row changes when the track or any of its lookups changes.
-    albums = _window(stg.album, lo, hi).select("albumid")
-    artists = _window(stg.artist, lo, hi).select("artistid")
-    albums = albums.unionByName(stg.album.join(artists, "artistid", "left_semi").select("albumid"))
-    t = stg.track
-    touched = (_window(t, lo, hi).select("trackid")
-               .unionByName(t.join(albums, "albumid", "left_semi").select("trackid"))
-               .unionByName(t.join(_window(stg.genre, lo, hi).select("genreid"), "genreid", "left_semi")
-                            .select("trackid"))
-               .unionByName(t.join(_window(stg.mediatype, lo, hi).select("mediatypeid"), "mediatypeid",
-                                   "left_semi").select("trackid"))).distinct()
-    rebuilt = dwh.dim_track(t.join(touched, "trackid", "left_semi"), stg.album, stg.artist, stg.genre,
-                            stg.mediatype)
-    kept = old.dim_track.join(touched.withColumnRenamed("trackid", "track_id"), "track_id", "left_anti") \
-        .join(t.select(F.col("trackid").alias("track_id")), "track_id", "left_semi")
-    out["dim_track"] = kept.unionByName(rebuilt)
-    return out
+        return dwh.Warehouse(self.spark, {name: self.read(last[name]) for name in dwh.WAREHOUSE_TABLES})
 
 
 def refresh_warehouse(stg: Staging, root: str, as_of: dt.date) -> DataFrame:
-    """Bring the warehouse below ``root`` up to date with staging; returns row counts.
+    """Bring the warehouse below ``root`` up to date with staging; returns ``table_name`` and ``row_count``.
 
-    The first run builds every table whole.
+    Afterwards every table equals a full build over the same staging tables.
+    The first run writes every part.
     """
-    spark = stg.spark
-    store = WarehouseStore(spark, root)
+    store = WarehouseStore(stg.spark, root)
     last = store.last_run()
-    run_id = 1 if last is None else last["run_id"] + 1
-    plan = store.planned(run_id)
-    if plan is None:
-        high_water = staging_high_water(stg)
-        store.record_plan(run_id, high_water)
-    else:
-        high_water = plan["high_water"]
-    if last is None:
-        snapshot = stg.with_tables(**{t: _window(stg.table(t), None, high_water) for t in TIMED_TABLES})
-        tables = {n: dwh.Warehouse.from_staging(snapshot, as_of).table(n) for n in dwh.WAREHOUSE_TABLES}
-    else:
-        old = dwh.Warehouse(spark, {n: store.table(n, v) for n, v in last["versions"].items()})
-        tables = changed_tables(stg, old, last["high_water"], high_water, as_of)
-    for name in dwh.WAREHOUSE_TABLES:
-        if not store.written(name, run_id):
-            tables[name].write.mode("overwrite").parquet(store.path(name, run_id))
-    store.record_run(run_id, high_water, {name: run_id for name in dwh.WAREHOUSE_TABLES})
-    parts = [store.table(n, run_id).agg(F.count(F.lit(1)).alias("row_count"))
-             .select(F.lit(n).alias("table_name"), "row_count") for n in dwh.WAREHOUSE_TABLES]
-    return reduce(DataFrame.unionByName, parts)
+    full = dwh.Warehouse.from_staging(stg, as_of)
+    tables = {name: store.write_changes(name, full.table(name), last.get(name)) for name in dwh.WAREHOUSE_TABLES}
+    store.record_run(last.get("run_id", 0) + 1, tables)
+    counts = [store.read(entry).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
+              for name, entry in tables.items()]
+    return reduce(DataFrame.unionByName, counts)
