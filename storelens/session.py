@@ -95,3 +95,10 @@ def path_exists(spark: SparkSession, path: str, marker: bool = True) -> bool:
     """
     target = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS" if marker else path)
     return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
+def committed_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the committed Parquet tables directly below ``path``, sorted; none if ``path`` is missing."""
+    root = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/*/_SUCCESS")
+    found = root.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(root)
+    return sorted(status.getPath().getParent().getName() for status in found or [])
