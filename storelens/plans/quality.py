@@ -28,17 +28,18 @@ REFERENCES = [
 def reference_check(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
     """Non-null references, orphan rows and distinct orphan values of one foreign key.
 
-    One left join to the distinct parent keys flags every row; a single
-    aggregation counts all three measures.
+    Rows are counted per referenced value before the join, so a value that many
+    rows share is joined once.
     """
     keys = parent.select(F.col(parent_column).alias("_key")).where(F.col("_key").isNotNull()).distinct() \
         .withColumn("_found", F.lit(True))
-    refs = child.select(F.col(column).alias("_ref")).where(F.col("_ref").isNotNull())
+    refs = child.select(F.col(column).alias("_ref")).where(F.col("_ref").isNotNull()) \
+        .groupBy("_ref").agg(F.count(F.lit(1)).alias("_rows"))
     flagged = refs.join(keys, refs["_ref"] == keys["_key"], "left")
     orphan = F.col("_found").isNull()
-    return flagged.agg(F.count(F.lit(1)).alias("checked_rows"),
-                       F.count(F.when(orphan, F.lit(1))).alias("orphan_rows"),
-                       F.count_distinct(F.when(orphan, F.col("_ref"))).alias("orphan_values"))
+    return flagged.agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias("checked_rows"),
+                       F.coalesce(F.sum(F.when(orphan, F.col("_rows"))), F.lit(0)).alias("orphan_rows"),
+                       F.count(F.when(orphan, F.lit(1))).alias("orphan_values"))
 
 
 def orphan_references(stg: Staging) -> DataFrame:

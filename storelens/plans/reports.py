@@ -131,9 +131,16 @@ def country_sales_extremes(wh: Warehouse, k: int = 5) -> DataFrame:
         .orderBy(F.asc("category"), F.desc_nulls_first("total_sales"), tie)
 
 
+def _country_genre_revenue(wh: Warehouse) -> DataFrame:
+    """Line revenue per country and genre, summed per track before the catalog is joined."""
+    per_track = _customer_lines(wh).groupBy("country", "trackid").agg(F.sum(line_revenue()).alias("sales"))
+    tracks = wh.dim_track.select(F.col("track_id").alias("trackid"), "genre_name")
+    return per_track.join(tracks, "trackid", "inner").groupBy("country", "genre_name").agg(
+        F.sum("sales").cast(SUM28).alias("sales"))
+
+
 def country_genre_sales(wh: Warehouse) -> DataFrame:
-    lines = _track_lines(wh, True, ["genre_name"])
-    sales = lines.groupBy("country", "genre_name").agg(F.sum(line_revenue()).alias("sales"))
+    sales = _country_genre_revenue(wh)
     country_total = wh.fact_invoice.select("customerid", "total").join(
         wh.dim_customer.select("customerid", "country"), "customerid", "inner") \
         .groupBy("country").agg(F.sum("total").alias("country_total"))
@@ -175,8 +182,7 @@ def genre_affinity_by_country(wh: Warehouse) -> DataFrame:
     countries and genres stay as their own groups; a zero or NULL denominator
     gives a NULL share. ``affinity_rank`` orders genres within a country.
     """
-    lines = _track_lines(wh, True, ["genre_name"])
-    sales = lines.groupBy("country", "genre_name").agg(F.sum(line_revenue()).alias("genre_sales"))
+    sales = _country_genre_revenue(wh).withColumnRenamed("sales", "genre_sales")
     amount = F.col("genre_sales")
     with_totals = sales.withColumns({
         "country_sales": F.sum(amount).over(Window.partitionBy("country")),

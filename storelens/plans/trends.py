@@ -16,14 +16,22 @@ from storelens.operators import top_k
 from storelens.plans.warehouse import Warehouse
 
 
+def _customer_lines(wh: Warehouse) -> DataFrame:
+    """Invoice lines with invoice date and customer, all matches inner."""
+    inv = wh.fact_invoice.select("invoiceid", "customerid", "invoicedate")
+    return wh.fact_invoiceline.select("invoiceid", "trackid", "unitprice", "quantity") \
+        .join(inv, "invoiceid", "inner").join(wh.dim_customer.select("customerid"), "customerid", "inner")
+
+
+def _with_artist(sales: DataFrame, wh: Warehouse) -> DataFrame:
+    """Rows per track with the track's artist name; tracks without one drop out."""
+    tracks = wh.dim_track.select(F.col("track_id").alias("trackid"), "artist_name")
+    return sales.join(tracks.where(F.col("artist_name").isNotNull()), "trackid", "inner")
+
+
 def artist_lines(wh: Warehouse) -> DataFrame:
     """Invoice lines with artist name, invoice date and customer, all matches inner."""
-    tracks = wh.dim_track.select(F.col("track_id").alias("trackid"), "artist_name")
-    inv = wh.fact_invoice.select("invoiceid", "customerid", "invoicedate")
-    cust = wh.dim_customer.select("customerid")
-    return (wh.fact_invoiceline.select("invoiceid", "trackid", "unitprice", "quantity")
-            .join(tracks, "trackid", "inner").join(inv, "invoiceid", "inner").join(cust, "customerid", "inner")
-            .where(F.col("artist_name").isNotNull()))
+    return _with_artist(_customer_lines(wh), wh)
 
 
 def _revenue(use_quantity: bool) -> F.Column:
@@ -63,10 +71,12 @@ def artist_monthly_trend(wh: Warehouse, use_quantity: bool = False, short_rows:
     above the mean, compared exactly as ``revenue * rows > sum``; the first
     month is never flagged.
     """
-    lines = artist_lines(wh).where(F.col("invoicedate").isNotNull())
-    monthly = lines.groupBy("artist_name", F.year("invoicedate").cast("int").alias("year"),
-                            F.month("invoicedate").cast("int").alias("month")).agg(
-        F.coalesce(F.sum(_revenue(use_quantity)), F.lit(0)).cast(_sum_type(use_quantity)).alias("monthly_revenue"))
+    # Summed per track before the catalog is joined: a hit track is then one row a month.
+    per_track = _customer_lines(wh).where(F.col("invoicedate").isNotNull()).groupBy(
+        "trackid", F.year("invoicedate").cast("int").alias("year"), F.month("invoicedate").cast("int").alias("month")).agg(
+        F.sum(_revenue(use_quantity)).alias("revenue"))
+    monthly = _with_artist(per_track, wh).groupBy("artist_name", "year", "month").agg(
+        F.coalesce(F.sum("revenue"), F.lit(0)).cast(_sum_type(use_quantity)).alias("monthly_revenue"))
     if fill_gaps:
         monthly = _with_missing_months(monthly)
     w = Window.partitionBy("artist_name").orderBy("year", "month")
