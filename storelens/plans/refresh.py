@@ -22,7 +22,6 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
@@ -69,14 +68,15 @@ class WarehouseStore:
 
     def write_changes(self, name: str, df: DataFrame, before: dict | None) -> dict:
         """Write the parts of a table that differ from ``before``; returns the table's new entry for the log."""
-        old = before["parts"] if before else {}
         parted = df.withColumn("part", _part(name))
-        marks = _marks(parted, df.columns)
-        changed = [part for part, mark in marks.items() if old.get(part, {}).get("mark") != mark]
-        parts = {part: entry for part, entry in old.items() if part in marks and part not in changed}
-        if changed:
+        parts, complete = {}, False
+        if before:
+            marks = _marks(parted, df.columns)
+            parts = {part: entry for part, entry in before["parts"].items() if marks.get(part) == entry["mark"]}
+            complete = len(parts) == len(marks)
+        if not complete:
             folder = f"{self.root}/{name}/{uuid.uuid4().hex}"
-            parted.where(F.col("part").isin(changed)).hint("rebalance", "part").write.partitionBy("part").parquet(folder)
+            parted.where(~F.col("part").isin(list(parts))).hint("rebalance", "part").write.partitionBy("part").parquet(folder)
             # The marks of what was written, in case staging has moved on since the comparison.
             written = self.spark.read.schema(parted.schema).parquet(folder)
             parts |= {part: {"folder": f"{folder}/part={part}", "mark": mark}
@@ -109,6 +109,5 @@ def refresh_warehouse(stg: Staging, root: str, as_of: dt.date) -> DataFrame:
     full = dwh.Warehouse.from_staging(stg, as_of)
     tables = {name: store.write_changes(name, full.table(name), last.get(name)) for name in dwh.WAREHOUSE_TABLES}
     store.record_run(last.get("run_id", 0) + 1, tables)
-    counts = [store.read(entry).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
-              for name, entry in tables.items()]
-    return reduce(DataFrame.unionByName, counts)
+    counts = [(name, sum(part["mark"][0] for part in entry["parts"].values())) for name, entry in tables.items()]
+    return stg.spark.createDataFrame(counts, "table_name string, row_count bigint")
