@@ -14,11 +14,14 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from storelens.plans import hierarchy, quality, recommend, reports, segments, trends
+from storelens.plans import (baskets, cohorts, countries, cube, evaluation, hierarchy, quality, recommend, reports,
+                             segments, trends)
 from storelens.plans import staging as stagejobs
 from storelens.plans import warehouse as dwh
-from storelens.session import fresh_dir
+from storelens.session import fresh_dir, shared_dir
+from storelens.sources.database import append_database, read_database
 from storelens.sources.files import read_landing_files
+from storelens.sources.rate_service import RateService, ask_rates
 from storelens.sources.sinks import (append_table, create_catalog_table_if_absent, create_table_if_absent, read_table,
                                      write_table)
 from storelens.sources.staging import STAGING_TABLES, Staging
@@ -113,6 +116,56 @@ def audit_exchange_rates(spark: SparkSession, staging_dir: str, output_dir: str
     return stagejobs.audit_rates(chosen)
 
 
+def fetch_missing_rates(spark: SparkSession, staging_dir: str, service: RateService,
+                        output_dir: str | None = None) -> DataFrame:
+    """Ask ``service`` for every invoice date without a stored ILS rate and store what it returns.
+
+    All answers of the run are kept in a folder of their own below
+    ``rate_answers`` before a rate is read from them; new rates are then
+    appended to ``exchange_rates``. Returns each date asked for with its
+    outcome: 'stored', 'missing_rate', 'http_error' or 'no_response'. A later
+    run asks again only for the dates that are not stored.
+    """
+    root = _root(spark, output_dir, "stg")
+    path = f"{root}/exchange_rates"
+    dates, stored = stagejobs.invoice_rate_dates(staging(spark, staging_dir).invoice), read_table(spark, path)
+    missing = dates if stored is None else stagejobs.missing_rate_dates(dates, stored)
+    answers = write_table(ask_rates(missing, service), fresh_dir(spark, "answers", f"{root}/rate_answers"))
+    append_table(stagejobs.new_rates(stagejobs.rates_from_responses(answers), stored), path)
+    return stagejobs.rate_outcomes(answers)
+
+
+def load_staging_database(spark: SparkSession, staging_dir: str, url: str, **options: str) -> DataFrame:
+    """Append department budgets and exchange rates to the database at JDBC ``url``.
+
+    Every run appends all budgets to ``department_budget``; ``exchange_rates``
+    gets only the dates and currencies it lacks. Absent tables are created.
+    ``options`` are Spark's JDBC options, such as user and password. Returns
+    the rows and the summed amount that each table then holds.
+    """
+    stg = staging(spark, staging_dir)
+    budgets = stagejobs.load_department_budget(stg.raw_landing).rows
+    # One task writes the departments in one transaction, so a stopped run leaves no half of them.
+    append_database(budgets.coalesce(1), url, "department_budget", **options)
+
+    dates = stagejobs.invoice_rate_dates(stg.invoice)
+    rates = stagejobs.rates_from_responses(stagejobs.chosen_responses(stagejobs.rate_responses(stg.raw_landing), dates))
+    append_database(rates.limit(0), url, "exchange_rates", **options)
+    # The few dates held are compared here: not every database can compare its long text columns.
+    held = read_database(spark, url, "exchange_rates", preferTimestampNTZ="true", pushDownPredicate="false", **options)
+    # Settled before the first row is written, since the query reads the table that it adds to.
+    shared_dir(spark)
+    append_database(stagejobs.new_rates(rates, held).checkpoint(), url, "exchange_rates", **options)
+
+    def totals(table: str, amount: str) -> DataFrame:
+        return read_database(spark, url, table, **options).agg(
+            F.count(F.lit(1)).alias("row_count"),
+            F.coalesce(F.sum(amount), F.lit(0)).cast("decimal(38,10)").alias("amount_total")) \
+            .select(F.lit(table).alias("table_name"), "*")
+
+    return totals("department_budget", "total_budget").unionByName(totals("exchange_rates", "rate"))
+
+
 def stage_invoiceline_latest(spark: SparkSession, staging_dir: str, output_dir: str | None = None) -> DataFrame:
     """Collapse replayed and corrected invoice lines to one current row per line id and
     store them as the staging table ``invoiceline_latest`` (re-runs give the same table)."""
@@ -422,6 +475,11 @@ def artist_monthly_trend_gaps(spark: SparkSession, staging_dir: str, warehouse_d
     return trends.artist_monthly_trend(_wh(spark, staging_dir, warehouse_dir), fill_gaps=True)
 
 
+def genre_monthly_trend(spark: SparkSession, staging_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Monthly genre revenue (unit prices) with running means and flags."""
+    return trends.genre_monthly_trend(_wh(spark, staging_dir, warehouse_dir))
+
+
 def artist_growth_potential(spark: SparkSession, staging_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Ten artists with the highest weighted revenue of above-trend months."""
     return trends.artist_growth_potential(_wh(spark, staging_dir, warehouse_dir))
@@ -438,6 +496,36 @@ def artist_reach_approx(spark: SparkSession, staging_dir: str, warehouse_dir: st
     return trends.artist_reach_approx(_wh(spark, staging_dir, warehouse_dir))
 
 
+def customer_cohort_retention(spark: SparkSession, staging_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Customers by month of first purchase: how many buy again in each later month."""
+    return cohorts.cohort_retention(_wh(spark, staging_dir, warehouse_dir))
+
+
+def tracks_bought_together(spark: SparkSession, staging_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Each track's five most frequent partners on the same invoice."""
+    return baskets.tracks_bought_together(_wh(spark, staging_dir, warehouse_dir))
+
+
+def evaluate_recommendations(spark: SparkSession, staging_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """How often both kinds of recommendation name a track of the customer's hidden latest invoice."""
+    wh = _wh(spark, staging_dir, warehouse_dir)
+    shared_dir(spark)
+    return evaluation.evaluate_recommendations(wh, evaluation.latest_invoices(wh).checkpoint())
+
+
+def sales_cube(spark: SparkSession, staging_dir: str, warehouse_dir: str | None = None,
+               output_dir: str | None = None) -> DataFrame:
+    """Revenue, lines and buyers at every level of time, country and genre, stored as a warehouse table."""
+    root = _root(spark, output_dir, "dwh")
+    return write_table(cube.sales_cube(_wh(spark, staging_dir, warehouse_dir)), f"{root}/sales_cube")
+
+
+def conform_country_names(spark: SparkSession, staging_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The standard name of every stored country spelling, stored as a table for reports to join."""
+    stg, root = staging(spark, staging_dir), _root(spark, output_dir, "dwh")
+    return write_table(countries.country_names(stg.store_customer, stg.invoice), f"{root}/country_names")
+
+
 # --- quality and hierarchy ---------------------------------------------------------------------------
 
 def orphan_references(spark: SparkSession, staging_dir: str, output_dir: str | None = None) -> DataFrame:

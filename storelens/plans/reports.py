@@ -327,10 +327,10 @@ def seasonal_genre_reach_approx(wh: Warehouse, rsd: float = 0.01) -> DataFrame:
     """Revenue per season and genre with an approximate distinct-buyer count.
 
     HyperLogLog sketches merge across tasks in constant memory per group, so
-    reach needs no exact de-duplication shuffle.
+    reach needs no exact de-duplication shuffle. Buyers need not be in the
+    customer dimension; undated invoices form a season of their own (NULL).
     """
-    lines = _track_lines(wh, True, ["genre_name"]).where(
-        F.col("invoicedate").isNotNull() & F.col("genre_name").isNotNull())
+    lines = _track_lines(wh, False, ["genre_name"]).where(F.col("genre_name").isNotNull())
     return lines.groupBy(season("invoicedate").alias("season"), "genre_name").agg(
         F.coalesce(F.sum(F.coalesce(line_revenue(), F.lit(0))), F.lit(0)).cast(SUM38).alias("total_revenue"),
         F.approx_count_distinct("customerid", rsd).cast("double").alias("approx_customers"))

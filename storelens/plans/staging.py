@@ -166,6 +166,15 @@ def audit_rates(chosen: DataFrame, currency: str = "ILS") -> DataFrame:
         .select("date", "status_code", "rate", "issue")
 
 
+def rate_outcomes(answers: DataFrame, currency: str = "ILS") -> DataFrame:
+    """What each asked date's answer gave: its status, its rate and whether a rate was stored."""
+    ok = F.coalesce(F.col("status_code") == 200, F.lit(False))
+    rated = answers.withColumn("rate", F.when(ok, json_rate(F.col("payload"), currency)))
+    outcome = (F.when(~F.col("answered"), "no_response").when(~ok, "http_error")
+               .when(F.col("rate").isNull(), "missing_rate").otherwise("stored"))
+    return rated.select("date", "status_code", "rate", outcome.alias("outcome"))
+
+
 def missing_rate_dates(dates: DataFrame, stored_rates: DataFrame, currency: str = "ILS") -> DataFrame:
     """Invoice dates with no stored rate of ``currency``, read from the stored table itself."""
     have = stored_rates.where(F.col("currency") == currency).select(F.to_date("date").alias("date"))

@@ -83,9 +83,9 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
-def fresh_dir(spark: SparkSession, label: str) -> str:
-    """A new, unused folder below the shared folder, for one run of one job."""
-    return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+def fresh_dir(spark: SparkSession, label: str, parent: str | None = None) -> str:
+    """A new, unused folder below ``parent`` or else the shared folder, for one run of one job."""
+    return f"{parent or shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
 def path_exists(spark: SparkSession, path: str, marker: bool = True) -> bool:

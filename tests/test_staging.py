@@ -106,3 +106,38 @@ def test_responses_that_land_later_are_loaded(spark, data_root):
     fresh = jobs.load_exchange_rates(spark, f"{base}/all", f"{base}/new")
     assert first.count() == again.count() == fresh.count()
     assert {r.date for r in again.collect()} == {r.date for r in fresh.collect()}
+
+
+def test_fetched_rates_are_stored_once_and_asked_again_only_when_missing(spark, tmp_path):
+    days = [dt.date(2024, 1, i) for i in range(1, 6)]
+    invoices = [(i, 1, dt.datetime(2024, 1, i), None, Decimal(1), TS) for i in range(1, 6)]
+    spark.createDataFrame(invoices, STAGING["invoice"]).write.parquet(f"{tmp_path}/staging/invoice.parquet")
+    # Made-up answers of a rate service; the fourth date's call fails and the fifth has no answer.
+    answers = {days[0]: (200, '{"data": {"ILS": 3.5}}'), days[1]: (500, "busy"), days[2]: (200, '{"data": {}}')}
+
+    def service(date):
+        if date == days[3]:
+            raise TimeoutError("no connection")
+        return answers.get(date)
+
+    root = f"{tmp_path}/stg"
+    got = sorted(map(tuple, jobs.fetch_missing_rates(spark, f"{tmp_path}/staging", service, root).collect()))
+    assert got == [(days[0], 200, Decimal("3.5"), "stored"), (days[1], 500, None, "http_error"),
+                   (days[2], 200, None, "missing_rate"), (days[3], None, None, "no_response"),
+                   (days[4], None, None, "no_response")]
+
+    again = jobs.fetch_missing_rates(spark, f"{tmp_path}/staging", lambda date: (200, '{"data": {"ILS": 0}}'), root)
+    assert sorted(r.date for r in again.collect()) == days[1:]
+    stored = read_table(spark, f"{root}/exchange_rates")
+    assert sorted((r.date.day, r.rate) for r in stored.collect()) == [(1, Decimal("3.5"))] + [
+        (d, Decimal(0)) for d in range(2, 6)]
+
+
+def test_database_load_repeats_budgets_and_keeps_rates_single(spark, data_root):
+    folder, url = f"{data_root}/sf0.001", "jdbc:derby:memory:staging_load_test;create=true"
+    budgets = stagejobs.load_department_budget(jobs.staging(spark, folder).raw_landing).rows.count()
+    rates = jobs.load_exchange_rates(spark, folder).agg(F.count("*"), F.sum("rate")).first()
+    for run in (1, 2):
+        got = {r.table_name: r for r in jobs.load_staging_database(spark, folder, url).collect()}
+        assert got["department_budget"].row_count == run * budgets
+        assert (got["exchange_rates"].row_count, got["exchange_rates"].amount_total) == tuple(rates)
