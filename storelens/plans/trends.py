@@ -126,15 +126,21 @@ def artist_growth_potential(wh: Warehouse, k: int = 10, weights: Sequence[float]
     since distinct buyers cannot be added up from months.
     """
     sum_type = _sum_type(use_quantity)
-    trend = artist_monthly_trend(wh, use_quantity)
-    flagged = trend.groupBy("artist_name").agg(
+    # Both results start from these sums, so Spark joins and shuffles the lines once. Undated sales
+    # stay as a period of their own, which is never flagged: a filter would make the two plans differ.
+    per_buyer = artist_lines(wh).groupBy(
+        "artist_name", "customerid", F.year("invoicedate").alias("year"), F.month("invoicedate").alias("month")).agg(
+        F.coalesce(F.sum(_revenue(use_quantity)), F.lit(0)).alias("revenue"))
+    monthly = per_buyer.groupBy("artist_name", F.struct("artist_name", F.col("year").isNull()).alias("series"),
+                                "year", "month").agg(F.sum("revenue").cast(sum_type).alias("monthly_revenue"))
+    flagged = _flag_growth(monthly, "series").groupBy("series.artist_name").agg(
         F.sum(F.when(F.col("increase_potential_short"), F.col("monthly_revenue")).otherwise(F.lit(0)))
         .alias("short"),
         F.sum(F.when(F.col("increase_potential_long"), F.col("monthly_revenue")).otherwise(F.lit(0)))
         .alias("long"))
-    totals = artist_lines(wh).groupBy("artist_name").agg(
-        F.coalesce(F.sum(_revenue(use_quantity)), F.lit(0)).cast(sum_type).alias("total_revenue"),
-        F.count_distinct("customerid").alias("unique_customers"))
+    totals = per_buyer.groupBy("artist_name", "customerid").agg(F.sum("revenue").alias("revenue")) \
+        .groupBy("artist_name").agg(F.sum("revenue").cast(sum_type).alias("total_revenue"),
+                                    F.count("customerid").alias("unique_customers"))
     joined = totals.join(flagged, "artist_name", "left").select(
         "artist_name", "total_revenue", "unique_customers",
         F.coalesce("short", F.lit(0)).cast(sum_type).alias("short_term_growth_revenue"),
