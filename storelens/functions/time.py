@@ -61,12 +61,6 @@ def tenure_text(hired: ColumnOrName, as_of: ColumnOrName | dt.date | str) -> Col
     return F.concat(years.cast("string"), F.lit(" Years"))
 
 
-def date_parts(ts: ColumnOrName) -> list[Column]:
-    """Calendar date, year and month of a timestamp."""
-    c = _col(ts)
-    return [F.to_date(c).alias("date"), F.year(c).alias("year"), F.month(c).alias("month")]
-
-
 def season(ts: ColumnOrName) -> Column:
     """Season name of a timestamp's month; NULL stays NULL."""
     month = F.month(_col(ts))

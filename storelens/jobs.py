@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from storelens.plans import (baskets, cohorts, countries, cube, evaluation, hierarchy, quality, recommend, reports,
-                             segments, trends)
+                             segments, taste, trends)
 from storelens.plans import staging as stagejobs
 from storelens.plans import warehouse as dwh
 from storelens.session import fresh_dir, shared_dir
@@ -506,6 +506,11 @@ def tracks_bought_together(spark: SparkSession, staging_dir: str, warehouse_dir:
     return baskets.tracks_bought_together(_wh(spark, staging_dir, warehouse_dir))
 
 
+def recommend_learned_tracks(spark: SparkSession, staging_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Six unbought tracks per buyer, scored by what customers buy together."""
+    return taste.recommend_learned_tracks(_wh(spark, staging_dir, warehouse_dir))
+
+
 def evaluate_recommendations(spark: SparkSession, staging_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """How often both kinds of recommendation name a track of the customer's hidden latest invoice."""
     wh = _wh(spark, staging_dir, warehouse_dir)

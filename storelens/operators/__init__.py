@@ -5,25 +5,13 @@ built-in Spark operations, so Catalyst can prune columns, push filters into the
 Parquet scan and choose join strategies from measured sizes.
 """
 
-from storelens.operators.relational import (anti_join, attach_totals, bucketize, cast_columns,
-                                            convert_currency, derive_columns, fill_missing,
-                                            filter_rows, flag_membership, inner_join,
-                                            label_rare_groups, left_join, project, semi_join,
-                                            sort_rows, star_join, top_k, union_by_name,
-                                            union_labelled)
-from storelens.operators.aggregates import (correlation, distinct_rows, extreme_rows,
-                                            group_count, group_count_distinct, group_mean,
-                                            group_sum, linear_fit, pivot_series, share_of_total)
-from storelens.operators.windows import (first_k_per_group, period_growth,
-                                         prior_expanding_mean, rank_within, rolling_mean,
-                                         top_k_per_group)
+from storelens.operators.relational import (attach_totals, bucketize, convert_currency, flag_membership,
+                                            label_rare_groups, top_k, union_labelled)
+from storelens.operators.aggregates import correlation, extreme_rows, linear_fit, pivot_series
+from storelens.operators.windows import first_k_per_group, period_growth, rank_within, top_k_per_group
 
 __all__ = [
-    "anti_join", "attach_totals", "bucketize", "cast_columns", "convert_currency", "derive_columns",
-    "fill_missing", "filter_rows", "flag_membership", "inner_join", "label_rare_groups", "left_join",
-    "project", "semi_join", "sort_rows", "star_join", "top_k", "union_by_name", "union_labelled",
-    "correlation", "distinct_rows", "extreme_rows", "group_count", "group_count_distinct",
-    "group_mean", "group_sum", "linear_fit", "pivot_series", "share_of_total",
-    "first_k_per_group", "period_growth", "prior_expanding_mean", "rank_within", "rolling_mean",
-    "top_k_per_group",
+    "attach_totals", "bucketize", "convert_currency", "flag_membership", "label_rare_groups", "top_k",
+    "union_labelled", "correlation", "extreme_rows", "linear_fit", "pivot_series", "first_k_per_group",
+    "period_growth", "rank_within", "top_k_per_group",
 ]

@@ -11,46 +11,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from storelens.operators.relational import _cols
-
-
-def group_sum(df: DataFrame, keys, values: Sequence[str] | dict[str, Column], zero_if_empty: bool = False
-              ) -> DataFrame:
-    """Sum columns (or named expressions) per key; optionally 0 instead of NULL."""
-    exprs = values if isinstance(values, dict) else {v: F.col(v) for v in values}
-    aggs = []
-    for name, expr in exprs.items():
-        total = F.sum(expr)
-        if zero_if_empty:
-            total = F.coalesce(total, F.lit(0))
-        aggs.append(total.alias(name))
-    return df.groupBy(*_cols(keys)).agg(*aggs)
-
-
-def group_count(df: DataFrame, keys, col: str | None = None, out: str = "count") -> DataFrame:
-    """Rows per key, or non-null values of ``col``."""
-    counted = F.count(F.lit(1)) if col is None else F.count(col)
-    return df.groupBy(*_cols(keys)).agg(counted.alias(out))
-
-
-def group_count_distinct(df: DataFrame, keys, col: str, out: str = "count_distinct") -> DataFrame:
-    """Exact distinct non-null values of ``col`` per key.
-
-    Spark de-duplicates ``(key, col)`` pairs in a first aggregation, so a key
-    with many rows is spread over tasks by ``col`` before it is counted.
-    """
-    return df.groupBy(*_cols(keys)).agg(F.count_distinct(col).alias(out))
-
-
-def group_mean(df: DataFrame, keys, values: Sequence[str]) -> DataFrame:
-    """Mean of each column per key, ignoring NULL, as a double."""
-    return df.groupBy(*_cols(keys)).agg(*[F.avg(F.col(v).cast("double")).alias(v) for v in values])
-
-
-def distinct_rows(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
-    """Remove duplicate rows (over ``cols`` when given)."""
-    return (df.select(*cols) if cols else df).distinct()
-
 
 def extreme_rows(df: DataFrame, value: str, label_col: str = "category") -> DataFrame:
     """All rows at the global maximum (``'max'``) and all at the minimum (``'min'``).
@@ -76,13 +36,6 @@ def percent_of(part: str, total: str) -> Column:
     return (F.signum(part) * F.signum(total)).cast("int") * hundredths.cast("decimal(26,0)") / 100
 
 
-def share_of_total(parts: DataFrame, totals: DataFrame, on, value: str, total: str,
-                   out: str = "share") -> DataFrame:
-    """Percentage ``value * 100 / total`` rounded half up to two places; NULL when the total is 0 or NULL."""
-    joined = parts.join(totals, _cols(on), "inner")
-    return joined.withColumn(out, percent_of(value, total).cast("decimal(28,2)"))
-
-
 def correlation(df: DataFrame, x: str, y: str, out: str = "correlation") -> DataFrame:
     """Pearson r over complete pairs; NULL for fewer than two points or a constant column."""
     xs, ys = F.col(x).cast("double"), F.col(y).cast("double")

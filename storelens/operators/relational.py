@@ -1,4 +1,4 @@
-"""Projections, filters, joins, sorts and set operations."""
+"""Labels, joins, top lists and unions."""
 
 from __future__ import annotations
 
@@ -13,33 +13,7 @@ def _cols(values: str | Sequence[str]) -> list[str]:
     return [values] if isinstance(values, str) else list(values)
 
 
-# --- projections and predicates ---------------------------------------------------------
-
-def project(df: DataFrame, keep: Sequence[str] | None = None, drop: Sequence[str] = (),
-            rename: Mapping[str, str] | None = None) -> DataFrame:
-    """Select, drop and rename columns."""
-    out = df.select(*keep) if keep is not None else df
-    if drop:
-        out = out.drop(*drop)
-    if rename:
-        out = out.withColumnsRenamed(dict(rename))
-    return out
-
-
-def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Cast columns; under ANSI mode bad input raises instead of becoming NULL."""
-    return df.withColumns({name: F.col(name).cast(dtype) for name, dtype in types.items()})
-
-
-def filter_rows(df: DataFrame, predicate: Column | str) -> DataFrame:
-    """Keep the rows for which ``predicate`` is true."""
-    return df.where(predicate)
-
-
-def derive_columns(df: DataFrame, **exprs: Column) -> DataFrame:
-    """Add or replace computed columns."""
-    return df.withColumns(exprs)
-
+# --- labels -----------------------------------------------------------------------------
 
 def bucketize(col: Column | str, ranges: Sequence[tuple[int, int | None, str]], default: str) -> Column:
     """Label a value by the first inclusive range ``(lo, hi, label)`` it falls in.
@@ -55,12 +29,6 @@ def bucketize(col: Column | str, ranges: Sequence[tuple[int, int | None, str]],
     return expr.otherwise(default) if expr is not None else F.lit(default)
 
 
-def fill_missing(df: DataFrame, cols: Sequence[str], value=0) -> DataFrame:
-    """Replace NULL in ``cols`` (measures after an outer join) with ``value``."""
-    return df.withColumns({c: F.coalesce(F.col(c), F.lit(value).cast(df.schema[c].dataType))
-                           for c in cols})
-
-
 def label_rare_groups(df: DataFrame, col: str, max_count: int = 1, label: str = "other",
                       out: str = "label") -> DataFrame:
     """Add ``out``: ``label`` for rows whose ``col`` value has at most ``max_count`` rows.
@@ -76,61 +44,6 @@ def label_rare_groups(df: DataFrame, col: str, max_count: int = 1, label: str =
 
 # --- joins ---------------------------------------------------------------------------
 
-def _on(left: DataFrame, right: DataFrame, left_on, right_on) -> Column:
-    lcols, rcols = _cols(left_on), _cols(right_on if right_on is not None else left_on)
-    cond = None
-    for lc, rc in zip(lcols, rcols):
-        term = left[lc] == right[rc]
-        cond = term if cond is None else cond & term
-    return cond
-
-
-def inner_join(left: DataFrame, right: DataFrame, left_on, right_on=None) -> DataFrame:
-    """Equi-join; unmatched rows drop out, duplicates multiply, NULL keys never match."""
-    if right_on is None:
-        return left.join(right, _cols(left_on), "inner")
-    return left.join(right, _on(left, right, left_on, right_on), "inner")
-
-
-def left_join(left: DataFrame, right: DataFrame, left_on, right_on=None) -> DataFrame:
-    """Keep every left row; unmatched ones get NULL right columns."""
-    if right_on is None:
-        return left.join(right, _cols(left_on), "left")
-    return left.join(right, _on(left, right, left_on, right_on), "left")
-
-
-def semi_join(df: DataFrame, keys: DataFrame, on, keys_on=None) -> DataFrame:
-    """Rows of ``df`` whose key occurs in ``keys`` (each row at most once)."""
-    if keys_on is None:
-        return df.join(keys, _cols(on), "left_semi")
-    return df.join(keys, _on(df, keys, on, keys_on), "left_semi")
-
-
-def anti_join(df: DataFrame, keys: DataFrame, on, keys_on=None) -> DataFrame:
-    """Rows of ``df`` whose key is absent from ``keys``.
-
-    Unlike ``NOT IN``, a NULL among the keys does not empty the result.
-    """
-    if keys_on is None:
-        return df.join(keys, _cols(on), "left_anti")
-    return df.join(keys, _on(df, keys, on, keys_on), "left_anti")
-
-
-def star_join(fact: DataFrame, lookups: Sequence[tuple[DataFrame, str, str]]) -> DataFrame:
-    """Chain inner joins of a fact table to lookups ``(table, fact_key, lookup_key)``.
-
-    Spark picks broadcast or sort-merge per join from measured sizes; skewed
-    fact keys are split by adaptive execution.
-    """
-    out = fact
-    for table, fact_key, lookup_key in lookups:
-        if fact_key == lookup_key:
-            out = out.join(table, fact_key, "inner")
-        else:
-            out = out.join(table, out[fact_key] == table[lookup_key], "inner")
-    return out
-
-
 def flag_membership(df: DataFrame, col: str, other: DataFrame, other_col: str,
                     out: str = "is_member", true_value="1", false_value="0") -> DataFrame:
     """Add ``out``: whether ``col`` occurs among ``other[other_col]``.
@@ -175,12 +88,6 @@ def convert_currency(df: DataFrame, rates: DataFrame, amount: str, ts: str, curr
 
 # --- sorts and top-k ----------------------------------------------------------------------
 
-def sort_rows(df: DataFrame, order: Order, limit: int | None = None) -> DataFrame:
-    """Sort on several keys with explicit NULL placement; optionally keep the first rows."""
-    out = df.orderBy(*order)
-    return out.limit(limit) if limit is not None else out
-
-
 def top_k(df: DataFrame, k: int, order: Order) -> DataFrame:
     """The first ``k`` rows in ``order``; planned as a per-partition top-k then a merge."""
     return df.orderBy(*order).limit(k)
@@ -188,14 +95,6 @@ def top_k(df: DataFrame, k: int, order: Order) -> DataFrame:
 
 # --- set operations -------------------------------------------------------------------------
 
-def union_by_name(*dfs: DataFrame) -> DataFrame:
-    """Stack frames by column name, keeping duplicates and padding missing columns."""
-    out = dfs[0]
-    for other in dfs[1:]:
-        out = out.unionByName(other, allowMissingColumns=True)
-    return out
-
-
 def union_labelled(parts: Mapping[str, DataFrame], label_col: str = "category",
                    first: bool = True) -> DataFrame:
     """``UNION ALL`` of branches, each tagged with its label."""

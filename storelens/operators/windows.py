@@ -51,20 +51,6 @@ def period_growth(df: DataFrame, keys, order: Sequence[Column | str], value: str
     return with_prev.withColumn(growth_out, F.when(F.col(prev_out) != 0, growth))
 
 
-def rolling_mean(df: DataFrame, keys, order: Sequence[Column | str], value: str, n: int = 3,
-                 out: str = "rolling_mean") -> DataFrame:
-    """Mean of this row and up to ``n - 1`` rows before it."""
-    w = _window(keys, order).rowsBetween(1 - n, 0)
-    return df.withColumn(out, F.avg(F.col(value).cast("double")).over(w))
-
-
-def prior_expanding_mean(df: DataFrame, keys, order: Sequence[Column | str], value: str,
-                         out: str = "expanding_mean") -> DataFrame:
-    """Mean of all earlier rows of the group; NULL on the first row."""
-    w = _window(keys, order).rowsBetween(Window.unboundedPreceding, -1)
-    return df.withColumn(out, F.avg(F.col(value).cast("double")).over(w))
-
-
 def ordered_position(df: DataFrame, keys, sort_key: Column, out: str = "position", buckets: int = 64,
                      accuracy: int = 10000) -> DataFrame:
     """Number rows 1, 2, ... within each key group in ascending ``sort_key`` order.

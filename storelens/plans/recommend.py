@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from storelens.operators import first_k_per_group
 from storelens.operators.windows import ordered_position
@@ -55,6 +55,12 @@ def owned_tracks(wh: Warehouse) -> DataFrame:
         .select(F.col("customerid").alias("customer_id"), F.col("trackid").alias("track_id")).distinct()
 
 
+def popularity_key(count: str) -> Column:
+    """Sort key that puts the largest ``count`` first and equal counts in order of track id."""
+    return (F.col("track_id").cast("decimal(38,0)")
+            - F.coalesce(F.col(count), F.lit(0)).cast("decimal(38,0)") * F.lit(_ID_SPAN))
+
+
 def numbered_catalog(wh: Warehouse, order: str = "catalog") -> DataFrame:
     """Catalog tracks numbered within their genre: by track id, or most sold first."""
     tracks = wh.dim_track.where(F.col("genre_name").isNotNull()).select(
@@ -64,8 +70,7 @@ def numbered_catalog(wh: Warehouse, order: str = "catalog") -> DataFrame:
     elif order == "popularity":
         sold = track_sales(wh).select(F.col("trackid").alias("track_id"), "total_sales")
         tracks = tracks.join(sold, "track_id", "left")
-        key = (F.col("track_id").cast("decimal(38,0)")
-               - F.coalesce("total_sales", F.lit(0)).cast("decimal(38,0)") * F.lit(_ID_SPAN))
+        key = popularity_key("total_sales")
     else:
         raise ValueError(f"unknown order {order!r}")
     return ordered_position(tracks, "genre", key).select("genre", "position", "track_id", "track_name")

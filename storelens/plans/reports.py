@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from storelens.functions import format_measure, full_name, season
 from storelens.operators import (bucketize, convert_currency, extreme_rows, period_growth, pivot_series, top_k,
-                                 top_k_per_group)
+                                 top_k_per_group, union_labelled)
 from storelens.operators.aggregates import percent_of
 from storelens.plans.warehouse import Warehouse
 
@@ -125,9 +125,9 @@ def country_sales_extremes(wh: Warehouse, k: int = 5) -> DataFrame:
     """
     totals = country_invoice_totals(wh)
     tie = F.asc_nulls_last("country")
-    top = top_k(totals, k, [F.desc_nulls_first("total_sales"), tie]).withColumn("category", F.lit(f"Top {k}"))
-    bottom = top_k(totals, k, [F.asc_nulls_last("total_sales"), tie]).withColumn("category", F.lit(f"Bottom {k}"))
-    return bottom.unionByName(top).select("country", "total_sales", "category") \
+    return union_labelled({
+        f"Bottom {k}": top_k(totals, k, [F.asc_nulls_last("total_sales"), tie]),
+        f"Top {k}": top_k(totals, k, [F.desc_nulls_first("total_sales"), tie])}, first=False) \
         .orderBy(F.asc("category"), F.desc_nulls_first("total_sales"), tie)
 
 

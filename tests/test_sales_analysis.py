@@ -3,7 +3,10 @@
 import datetime as dt
 from decimal import Decimal as D
 
-from storelens.plans import baskets, cohorts, countries, cube, evaluation, reports
+from pyspark.sql import functions as F
+
+from storelens import jobs
+from storelens.plans import baskets, cohorts, countries, cube, evaluation, reports, taste
 from tests.test_reports import customer, wh
 
 
@@ -124,3 +127,30 @@ def test_customer_measures_without_and_with_invoices(spark):
            invoices=[(1, 1, day(1), D(10)), (2, 1, day(3), None), (3, 1, day(2), D(20))])
     got = {r.customerid: tuple(r)[1:] for r in reports.customer_rfm(w, dt.date(2024, 3, 11)).collect()}
     assert got == {1: (day(1), day(3), 10, 3, D(30), 15.0), 2: (None, None, None, 0, D(0), None)}
+
+
+def test_learned_tracks_cover_every_buyer_without_owned_or_unsold_tracks(spark):
+    w = wh(spark, customers=[customer(1), customer(2), customer(3), customer(4)], tracks=[track(t) for t in range(1, 6)],
+           invoices=[(1, 1, day(1), D(1)), (2, 2, day(1), D(1)), (3, 3, day(1), D(1))],
+           lines=[line(1, 1, 1), line(2, 1, 2), line(3, 2, 1), line(4, 3, 3), line(5, 3, 4), line(6, 3, 4)])
+    got = {(r.customer_id, r.recommendation_rank): r.track_id for r in taste.recommend_learned_tracks(w).collect()}
+    # Customer 2 owns track 1, which half of its invoices hold together with track 2.
+    assert got == {(1, 1): 3, (1, 2): 4, (2, 1): 2, (2, 2): 3, (2, 3): 4, (3, 1): 1, (3, 2): 2}
+
+
+def test_learned_tracks_hit_at_least_half_as_often_as_the_best_sellers(spark, data_root):
+    w = jobs.warehouse(spark, f"{data_root}/sf0.01")
+    hidden = evaluation.latest_invoices(w).cache()
+    before = evaluation.without_invoices(w, hidden)
+    learned = taste.recommend_learned_tracks(before)
+    shares = evaluation.hit_rate(learned, hidden, w.fact_invoiceline, "learned").first()
+    owned = {}
+    for r in taste.owned_tracks(before).join(w.dim_track.select("track_id"), "track_id").collect():
+        owned.setdefault(r.customer_id, set()).add(r.track_id)
+    best = [r.track_id for r in before.fact_invoiceline.join(w.dim_track, F.col("trackid") == F.col("track_id"))
+            .groupBy("track_id").count().orderBy(F.desc("count"), "track_id").collect()]
+    offers = [(c, t) for c, have in owned.items() for t in [t for t in best if t not in have][:6]]
+    simple = evaluation.hit_rate(spark.createDataFrame(offers, "customer_id bigint, track_id bigint"), hidden,
+                                 w.fact_invoiceline, "simple").first()
+    assert shares.customers == simple.customers
+    assert shares.hit_customers * 2 >= simple.hit_customers > 50, (shares, simple)
