@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from storelens.llm import byte_pairs
 from storelens.llm.main_text import extract_main_text
-from storelens.llm.mixture import plan_mixture
+from storelens.llm.mixture import draw_mixture, plan_mixture, word_count
 from storelens.llm.neighbour_graph import nearest_neighbours
 from storelens.llm.perspectives import render_perspectives
 from storelens.llm.quality import fit_quality, score_quality
@@ -89,6 +89,16 @@ def chat_perspectives(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 
 def document_mixture(spark: SparkSession, corpus_dir: str) -> DataFrame:
-    """How many words a mix of the sources by weight takes from every document."""
+    """Mix the sources by weight and count how many words of every document the mix holds."""
     docs = spark.read.parquet(f"{corpus_dir}/documents.parquet").select("doc_id", "text", "source")
-    return plan_mixture(docs).select("doc_id", "size", "source_size", "target", "taken")
+    # Ids may repeat or be null, so a document is known by all it holds.
+    parts = [part for c in docs.columns for part in (F.col(c), F.col(c).isNull())]
+    planned = plan_mixture(docs.withColumn("document", F.xxhash64(*parts)))
+    mixed = stored(draw_mixture(planned, SHARDS).select("document", "text", "shard"), "mixture")
+    drawn = mixed.groupBy("document").agg(F.sum(word_count(F.col("text"))).alias("words"))
+    plan = planned.select("document", "doc_id", "size", "source_size", "target")
+    # Equal rows are drawn equally often.
+    rows = plan.groupBy("document", "doc_id", "size", "source_size", "target").agg(F.count("*").cast("int").alias("rows"))
+    taken = F.coalesce(F.expr("words div rows"), F.lit(0)).cast("long")
+    return rows.join(drawn, "document", "left").withColumn("taken", taken).withColumn(
+        "row", F.explode(F.sequence(F.lit(1), "rows"))).select("doc_id", "size", "source_size", "target", "taken")

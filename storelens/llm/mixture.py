@@ -138,7 +138,11 @@ def mix(docs: DataFrame, shards: int = 8, weights: tuple[int, ...] = WEIGHTS, mo
     source is cut, after the words that the target still has room for.
     """
     names = [c for c in docs.columns if c != "shard"]
-    planned = plan_mixture(docs.select(*names), weights, most)
+    return draw_mixture(plan_mixture(docs.select(*names), weights, most), shards).select(*names, "shard")
+
+
+def draw_mixture(planned: DataFrame, shards: int = 8) -> DataFrame:
+    """The documents that ``plan_mixture`` planned, drawn, dealt out to ``shards`` and shuffled as ``mix`` returns them."""
     ends = stored(split_quotas(planned.select("source_key", "draws").distinct(), shards), "mixture-quotas")
     drawn = planned.join(ends, "source_key")
     words = F.col("taken") - F.col("passes") * F.col("size")
@@ -150,4 +154,4 @@ def mix(docs: DataFrame, shards: int = 8, weights: tuple[int, ...] = WEIGHTS, mo
     mixed = drawn.withColumn("text", text).withColumn("shard", F.size(F.filter("ends", lambda e: e <= draw)))
     place = F.xxhash64("shard", "order", "copy")
     return mixed.withColumn("place", place).repartitionByRange("shard", "place").sortWithinPartitions("shard", "place").select(
-        *names, "shard")
+        *planned.columns, "shard")

@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import tiktoken
 from xxhash import xxh64_intdigest
 
-from storelens.llm import byte_pairs
+from storelens.llm import byte_pairs, jobs
 from storelens.llm.mixture import mix, plan_mixture
 from storelens.llm.shards import shard
 from storelens.llm.simhash import drop_near_duplicates, near_duplicates
@@ -141,6 +141,18 @@ def test_mixture_meets_its_targets(documents):
     assert Counter(map(tuple, mix(documents.drop("size"), 3).collect())) == Counter(map(tuple, rows))
 
 
+def test_mixture_job_counts_the_words_it_draws(documents, spark, tmp_path, monkeypatch):
+    documents.write.parquet(f"{tmp_path}/documents.parquet")
+    columns = ["doc_id", "size", "source_size", "target", "taken"]
+    planned = Counter(map(tuple, plan_mixture(documents).select(*columns).collect()))
+    assert Counter(map(tuple, jobs.document_mixture(spark, str(tmp_path)).collect())) == planned
+    # A mix that loses a shard holds fewer words, and the counts must show it.
+    draw = jobs.draw_mixture
+    monkeypatch.setattr(jobs, "draw_mixture", lambda *a: draw(*a).where("shard > 0"))
+    fewer = jobs.document_mixture(spark, str(tmp_path)).collect()
+    assert len(fewer) == documents.count() and sum(r.taken for r in fewer) < sum(r[4] * n for r, n in planned.items())
+
+
 def test_empty_tables(spark, documents):
     none = documents.where("false")
     assert remove_repeated_passages(none).count() == 0
