@@ -58,9 +58,11 @@ def _draw(sized: DataFrame, targets: DataFrame) -> DataFrame:
     and ``cut_words`` words of those at it. ``blocks`` is how many blocks it has."""
     size = F.col("source_size")
     total = F.sum(size).over(Window.partitionBy())
-    passes = F.when(size > 0, F.floor(F.col("target") / size)).otherwise(0).cast("int")
+    # Whole words come first: a target just below a number of passes would otherwise leave a rest as large as the source.
+    words = F.round("target").cast("long")
+    passes = F.when(size > 0, F.floor(words / size)).otherwise(0).cast("int")
     plan = targets.withColumn("passes", passes).withColumn("blocks", F.greatest(F.lit(1), F.ceil(BLOCKS * size / total)).cast("int")) \
-        .withColumn("rest", F.round(F.col("target") - F.col("passes") * size).cast("long"))
+        .withColumn("rest", words - F.col("passes") * size)
     plan = stored(plan.withColumn("source_key", F.xxhash64("source", F.col("source").isNull())), "mixture-targets")
     placed = sized.withColumn("source_key", F.xxhash64("source", F.col("source").isNull())).join(
         plan.select("source_key", "blocks", "rest"), "source_key").withColumn("block", F.floor(F.col("order") * F.col("blocks")))

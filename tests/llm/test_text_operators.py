@@ -141,6 +141,13 @@ def test_mixture_meets_its_targets(documents):
     assert Counter(map(tuple, mix(documents.drop("size"), 3).collect())) == Counter(map(tuple, rows))
 
 
+def test_a_target_just_below_a_whole_pass_takes_the_pass(spark):
+    docs = spark.createDataFrame([(1, "a b c d e", "a"), (2, "f g h", "a"), (3, "i j k", "b")], "doc_id long, text string, source string")
+    taken = {r.doc_id: r.taken for r in plan_mixture(docs).collect()}
+    assert taken == {1: 5, 2: 3, 3: 3}
+    assert sorted(r.doc_id for r in mix(docs, 2).collect()) == [1, 2, 3]
+
+
 def test_mixture_job_counts_the_words_it_draws(documents, spark, tmp_path, monkeypatch):
     documents.write.parquet(f"{tmp_path}/documents.parquet")
     columns = ["doc_id", "size", "source_size", "target", "taken"]
