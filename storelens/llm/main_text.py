@@ -6,7 +6,8 @@
 2. What is left and is not plain prose of the article may still be template.
    Every such element subtree is hashed, and Spark counts on how many different
    articles of its host each hash appears.
-3. Blocks inside subtrees that recur across many pages of the host are deleted.
+3. Blocks inside subtrees that recur on several different articles of the host
+   are deleted, however many other pages the host has.
 
 Pages are parsed once. Counts are per host and hash, so a host with a third of
 all pages is counted by many tasks.
@@ -16,6 +17,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from urllib.parse import urlsplit
 
@@ -25,8 +27,8 @@ from xxhash import xxh3_64_intdigest
 
 from storelens.llm.storage import stored
 
-#: A subtree is template from this many different pages of a host, if they are this share of its pages.
-LEAST_PAGES, LEAST_SHARE = 5, 0.2
+#: A subtree is template from this many different articles of a host.
+LEAST_PAGES = 5
 
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -76,10 +78,12 @@ def _beside(attributes: str, names: frozenset[str] = BESIDE) -> bool:
 
 
 class _Element:
-    __slots__ = ("name", "skipped", "raw", "start", "inside")
+    __slots__ = ("name", "skipped", "start", "inside", "home")
 
-    def __init__(self, name: str, skipped: bool, start: int, inside: bool):
+    def __init__(self, name: str, skipped: bool, start: int, inside: bool, home: int):
         self.name, self.skipped, self.start, self.inside = name, skipped, start, inside
+        #: Where in the page the nearest element around the text starts that is not prose.
+        self.home = home
 
 
 def blocks_of(page: str) -> tuple[list[str], list[list[int]], int]:
@@ -90,8 +94,10 @@ def blocks_of(page: str) -> tuple[list[str], list[list[int]], int]:
     blocks: list[str] = []
     marks: list[list[int]] = []
     in_article: list[bool] = []
+    held: Counter[int] = Counter()
+    prose: list[tuple[int, int, int, int]] = []
     text: list[str] = []
-    stack = [_Element("", False, 0, False)]
+    stack = [_Element("", False, 0, False, 0)]
 
     def flush() -> None:
         if text:
@@ -101,6 +107,7 @@ def blocks_of(page: str) -> tuple[list[str], list[list[int]], int]:
                 blocks.append(words)
                 marks.append([])
                 in_article.append(stack[-1].inside)
+                held[stack[-1].home] += len(words)
 
     def close(element: _Element) -> None:
         if element.name not in INLINE:
@@ -109,6 +116,9 @@ def blocks_of(page: str) -> tuple[list[str], list[list[int]], int]:
             return
         if not (element.inside and element.name in PROSE) and element.name not in INLINE:
             print_ = xxh3_64_intdigest("\0".join([element.name, *blocks[element.start:]])) - (1 << 63)
+            if element.name in PROSE:
+                prose.append((element.home, element.start, len(blocks), print_))
+                return
             for mark in marks[element.start:]:
                 mark.append(print_)
 
@@ -160,12 +170,18 @@ def blocks_of(page: str) -> tuple[list[str], list[list[int]], int]:
                 text.append(page[at:end.start() if end else len(page)])
             at = end.end() if end else len(page)
             continue
-        stack.append(_Element(name, skipped, len(blocks), top.inside or name in ("article", "main") and not skipped))
+        stack.append(_Element(name, skipped, len(blocks), top.inside or name in ("article", "main") and not skipped,
+                              top.home if name in PROSE else at))
     while stack:
         close(stack[-1])
         if len(stack) == 1:
             break
         stack.pop()
+    # Without a marked article, the element that holds most text by itself is the article, and its prose stays.
+    own = None if any(in_article) or not held else max(held, key=held.get)
+    for home, start, end, print_ in prose:
+        for mark in marks[start:end] if home != own else ():
+            mark.append(print_)
     if any(in_article):
         blocks, marks = ([x for x, yes in zip(values, in_article) if yes] for values in (blocks, marks))
     return blocks, marks, xxh3_64_intdigest("\0".join(blocks)) - (1 << 63)
@@ -189,15 +205,12 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["page_id", "url", "host", "article", "blocks"])
 
 
-def site_templates(parsed: DataFrame) -> DataFrame:
-    """``host`` and ``template``, the hashes of the subtrees that recur across many of its pages."""
-    pages = parsed.select("host", "article").distinct().groupBy("host").agg(F.count("*").alias("pages"))
-    marks = F.array_distinct(F.flatten("blocks.marks"))
-    seen = parsed.select("host", "article", F.explode(marks).alias("mark")).distinct().groupBy("host", "mark").agg(
-        F.count("*").alias("seen")).where(F.col("seen") >= LEAST_PAGES)
-    # A page has few candidates and a template takes a share of the pages, so a host has few templates.
-    return seen.join(pages, "host").where(F.col("seen") >= LEAST_SHARE * F.col("pages")).groupBy("host").agg(
-        F.collect_list("mark").alias("template"))
+def page_templates(parsed: DataFrame) -> DataFrame:
+    """``host``, ``article`` and ``template``, the hashes of its subtrees that recur on other articles of the host."""
+    marks = parsed.select("host", "article", F.explode(F.array_distinct(F.flatten("blocks.marks"))).alias("mark")).distinct()
+    recurring = marks.groupBy("host", "mark").agg(F.count("*").alias("seen")).where(F.col("seen") >= LEAST_PAGES)
+    # A large host has many templates, a page only a few, so they are listed by page.
+    return marks.join(recurring, ["host", "mark"]).groupBy("host", "article").agg(F.collect_list("mark").alias("template"))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -211,8 +224,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     parsed = stored(pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), F.col("html").cast("string")).mapInArrow(
         _parse, "page_id long, url string, host string, article long, blocks array<struct<text: string, marks: array<long>>>"),
         "parsed-pages")
-    templates = stored(site_templates(parsed), "site-templates")
+    templates = stored(page_templates(parsed), "page-templates")
     own = F.filter("blocks", lambda b: ~F.coalesce(F.arrays_overlap(b["marks"], F.col("template")), F.lit(False)))
     text = F.concat_ws(" ", F.transform(own, lambda b: b["text"]))
-    return parsed.join(templates, "host", "left").select("page_id", "url", text.alias("text")).withColumn(
+    return parsed.join(templates, ["host", "article"], "left").select("page_id", "url", text.alias("text")).withColumn(
         "n_chars", F.char_length("text").cast("long"))
