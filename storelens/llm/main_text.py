@@ -2,7 +2,8 @@
 
 1. Each page is cut into blocks of text. Elements that are never the article
    (navigation, footers, forms, scripts, and those whose class, id or role says
-   advert, menu, comments and the like) are left out at once.
+   advert, menu, comments and the like) are left out at once. Inside an article
+   only a few whole class names and roles say so.
 2. What is left and is not plain prose of the article may still be template.
    Every such element subtree is hashed, and Spark counts on how many different
    articles of its host each hash appears.
@@ -56,23 +57,34 @@ BESIDE = frozenset("ad ads advert advertisement adverts advertising banner spons
                    "menu breadcrumb breadcrumbs sidebar footer masthead cookie cookies consent gdpr notice notices newsletter "
                    "subscribe subscription signup popup modal overlay comment comments reply replies disqus related share sharing "
                    "social widget search login copyright complementary contentinfo form".split())
+#: Whole class names and roles that mark such an element inside an article.
+BESIDE_INSIDE = frozenset("ad ads advert advertisement adsbygoogle ad-box ad-slot navbar navigation breadcrumb breadcrumbs pagination "
+                          "comments comments-area comment-list comment-form comment-respond related-posts related-articles "
+                          "share-buttons social-share sharedaddy newsletter-signup cookie-banner cookie-notice "
+                          "complementary contentinfo".split())
 #: The same for elements that are articles by name.
-BESIDE_ARTICLE = frozenset("ad advert promo sponsored comment comments reply replies related".split())
+BESIDE_ARTICLE = frozenset("ad advert promo sponsored comment comments comment-body reply replies related related-post "
+                           "related-article".split())
 WORDS = re.compile(r"[a-z]+")
 FORM_END, HOLDS_ARTICLE = re.compile(r"</form", re.I), re.compile(r"<(?:article|main|h1)\b", re.I)
 TOKENS = re.compile(r"<!--.*?(?:-->|\Z)|<![^>]*>|<\?[^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
 NAMED = re.compile(r"""(?:^|\s)(class|id|role|hidden|aria-hidden)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.I)
 
 
-def _beside(attributes: str, names: frozenset[str] = BESIDE) -> bool:
-    """Whether an element's attributes say that it stands beside the article."""
+def _beside(attributes: str, whole: frozenset[str] | None = None) -> bool:
+    """Whether an element's attributes say that it stands beside the article: by a word of ``BESIDE`` in its class, id or
+    role, or only by a class name or role in ``whole``, if given."""
     for name, value in NAMED.findall(attributes):
         value = value.strip("\"'").lower()
         if name.lower() == "hidden" or name.lower() == "aria-hidden" and value == "true":
             return True
+        if whole is not None:
+            if name.lower() in ("class", "role") and not whole.isdisjoint(value.split()):
+                return True
+            continue
         # "has-sidebar" and the like describe a page, not a sidebar.
         words = [WORDS.findall(part) for part in value.split() if not part.startswith(("has-", "with-", "no-"))]
-        if name.lower() != "aria-hidden" and any(not names.isdisjoint(part) for part in words):
+        if name.lower() != "aria-hidden" and any(not BESIDE.isdisjoint(part) for part in words):
             return True
     return False
 
@@ -159,7 +171,7 @@ def blocks_of(page: str) -> tuple[list[str], list[list[int]], int]:
             continue
         top = stack[-1]
         skipped = top.skipped or name in SKIPPED or name == "header" and not top.inside or \
-            name not in ("html", "body", "main") and _beside(attributes, BESIDE_ARTICLE if name == "article" else BESIDE)
+            name not in ("html", "body", "main") and _beside(attributes, BESIDE_ARTICLE if name == "article" else BESIDE_INSIDE if top.inside else None)
         if name == "form" and not top.skipped:
             # Some sites wrap the whole page in one form.
             end = FORM_END.search(page, at)
