@@ -98,16 +98,18 @@ class _Element:
         self.home = home
 
 
-def blocks_of(page: str) -> tuple[list[str], list[list[int]], int]:
-    """The text blocks of a page in order, the hashes of the candidate subtrees around each, and a hash of the article.
+def blocks_of(page: str) -> tuple[list[str], list[list[int]], int, list[int]]:
+    """The text blocks of a page in order, the hashes of the candidate subtrees around each, a hash of the article, and
+    the hashes around the blocks left out.
 
-    Only the article counts where a page marks one with ``article`` or ``main``.
+    Blocks outside ``article`` and ``main`` are left out where those hold most of the page's text.
     """
     blocks: list[str] = []
     marks: list[list[int]] = []
     in_article: list[bool] = []
     held: Counter[int] = Counter()
     prose: list[tuple[int, int, int, int]] = []
+    cards: list[tuple[int, int, int]] = []
     text: list[str] = []
     stack = [_Element("", False, 0, False, 0)]
 
@@ -124,10 +126,13 @@ def blocks_of(page: str) -> tuple[list[str], list[list[int]], int]:
     def close(element: _Element) -> None:
         if element.name not in INLINE:
             flush()
-        if element.name in ("html", "body", "article", "main", "") or element.skipped or len(blocks) == element.start:
+        if element.name in ("html", "body", "main", "") or element.skipped or len(blocks) == element.start:
             return
         if not (element.inside and element.name in PROSE) and element.name not in INLINE:
             print_ = xxh3_64_intdigest("\0".join([element.name, *blocks[element.start:]])) - (1 << 63)
+            if element.name == "article":
+                cards.append((element.start, len(blocks), print_))
+                return
             if element.name in PROSE:
                 prose.append((element.home, element.start, len(blocks), print_))
                 return
@@ -189,14 +194,21 @@ def blocks_of(page: str) -> tuple[list[str], list[list[int]], int]:
         if len(stack) == 1:
             break
         stack.pop()
+    marked = 2 * sum(len(x) for x, yes in zip(blocks, in_article) if yes) > sum(map(len, blocks))
     # Without a marked article, the element that holds most text by itself is the article, and its prose stays.
-    own = None if any(in_article) or not held else max(held, key=held.get)
+    own = None if marked or not held else max(held, key=held.get)
     for home, start, end, print_ in prose:
         for mark in marks[start:end] if home != own else ():
             mark.append(print_)
-    if any(in_article):
+    # There, an element named article is a teaser or the like, which may recur.
+    for start, end, print_ in cards if not marked else ():
+        for mark in marks[start:end]:
+            mark.append(print_)
+    outside: set[int] = set()
+    if marked:
+        outside.update(*(mark for mark, yes in zip(marks, in_article) if not yes))
         blocks, marks = ([x for x, yes in zip(values, in_article) if yes] for values in (blocks, marks))
-    return blocks, marks, xxh3_64_intdigest("\0".join(blocks)) - (1 << 63)
+    return blocks, marks, xxh3_64_intdigest("\0".join(blocks)) - (1 << 63), sorted(outside)
 
 
 def host_of(url: str | None) -> str:
@@ -213,13 +225,16 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             [batch.column(0), batch.column(1), pa.array([host_of(u) for u in batch.column(1).to_pylist()], pa.string()),
              pa.array([f[2] for f in found], pa.int64()),
              pa.array([[{"text": t, "marks": m} for t, m in zip(f[0], f[1])] for f in found],
-                      pa.list_(pa.struct([("text", pa.string()), ("marks", pa.list_(pa.int64()))])))],
-            names=["page_id", "url", "host", "article", "blocks"])
+                      pa.list_(pa.struct([("text", pa.string()), ("marks", pa.list_(pa.int64()))]))),
+             pa.array([f[3] for f in found], pa.list_(pa.int64()))],
+            names=["page_id", "url", "host", "article", "blocks", "outside"])
 
 
 def page_templates(parsed: DataFrame) -> DataFrame:
     """``host``, ``article`` and ``template``, the hashes of its subtrees that recur on other articles of the host."""
-    marks = parsed.select("host", "article", F.explode(F.array_distinct(F.flatten("blocks.marks"))).alias("mark")).distinct()
+    # What one page leaves out beside its article may stand in the text of another.
+    around = F.array_union(F.flatten("blocks.marks"), "outside")
+    marks = parsed.select("host", "article", F.explode(around).alias("mark")).distinct()
     recurring = marks.groupBy("host", "mark").agg(F.count("*").alias("seen")).where(F.col("seen") >= LEAST_PAGES)
     # A large host has many templates, a page only a few, so they are listed by page.
     return marks.join(recurring, ["host", "mark"]).groupBy("host", "article").agg(F.collect_list("mark").alias("template"))
@@ -234,7 +249,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     A paragraph of the article itself stays, however many pages repeat it.
     """
     parsed = stored(pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), F.col("html").cast("string")).mapInArrow(
-        _parse, "page_id long, url string, host string, article long, blocks array<struct<text: string, marks: array<long>>>"),
+        _parse, "page_id long, url string, host string, article long, blocks array<struct<text: string, marks: array<long>>>, "
+        "outside array<long>"),
         "parsed-pages")
     templates = stored(page_templates(parsed), "page-templates")
     own = F.filter("blocks", lambda b: ~F.coalesce(F.arrays_overlap(b["marks"], F.col("template")), F.lit(False)))
