@@ -1,16 +1,17 @@
 """Approximate nearest neighbours by cosine: a neighbour graph and greedy search on it.
 
 1. *First graph.* A few random trees, split at medians of a bounded sample,
-   deal all vectors into leaves. Inside a leaf everyone meets everyone.
+   deal all vectors into leaves. A leaf that is still too full is split on at
+   medians of its own vectors. Inside a leaf everyone meets everyone.
 2. *NN-descent.* Neighbours of one vector are likely neighbours of each other.
    Spark joins each vector's neighbours with their vectors, compares them with
-   each other and keeps what improves a list; this repeats a few times.
+   each other and keeps what improves a list, until few lists change.
 3. *Search.* Every query starts from its own neighbours and keeps asking for
    the neighbours of the best vectors found so far. Vectors stay in their
    buckets; queries and vector numbers travel.
 
 Equal vectors are one node of the graph, so copies cost nothing. Every vector
-is indexed; only the split points of the trees come from a sample.
+is indexed; only the first split points of the trees come from a sample.
 """
 
 from __future__ import annotations
@@ -28,7 +29,8 @@ SAMPLE = 20_000
 TREES, LEAF = 6, 2_000
 #: Neighbours kept per vector, and how many of them (and of those that name it) meet in a round.
 NEIGHBOURS, MEETING = 24, 10
-ROUNDS = 2
+#: Rounds end when at most this share of the lists improved in the last one.
+SETTLED = 0.05
 #: Vectors that a search keeps in view, and how many of them it asks for neighbours at a time.
 BEAM, ASKED = 200, 50
 #: Vectors (or queries) that one task handles together.
@@ -77,9 +79,22 @@ def _leaves(trees):
     return run
 
 
-def _meet_in_leaf(k: int):
-    def run(table: pa.Table) -> pa.Table:
-        node, unit = table.column("node").to_numpy(), matrix(table.column("unit"), np.float32)
+def _halves(unit: np.ndarray, most: int, rng: np.random.Generator) -> list[np.ndarray]:
+    """Row numbers of ``unit`` in groups of at most ``most``, halved along directions between two of their rows."""
+    done, waiting = [], [np.arange(len(unit))]
+    while waiting:
+        rows = waiting.pop()
+        if len(rows) <= most:
+            done.append(rows)
+            continue
+        a, b = unit[rng.choice(rows, 2, replace=False)]
+        order = np.argpartition(unit[rows] @ (a - b), len(rows) // 2)
+        waiting += [rows[order[:len(rows) // 2]], rows[order[len(rows) // 2:]]]
+    return done
+
+
+def _meet_in_leaf(k: int, most: int):
+    def meet(node: np.ndarray, unit: np.ndarray) -> pa.Table:
         take = min(k, len(node) - 1)
         near, score = np.zeros((len(node), take), np.int64), np.zeros((len(node), take), np.float32)
         for a in range(0, len(node) if take else 0, 1_000):
@@ -89,6 +104,12 @@ def _meet_in_leaf(k: int):
             near[a:a + 1_000], score[a:a + 1_000] = node[best], np.take_along_axis(scores, best, 1)
         ends = np.arange(len(node) + 1) * take
         return pa.table({"node": node, "near": lists(ends, near.ravel()), "score": lists(ends, score.ravel())})
+
+    def run(table: pa.Table) -> pa.Table:
+        table = table.sort_by("node")
+        node, unit = table.column("node").to_numpy(), matrix(table.column("unit"), np.float32)
+        rng = np.random.default_rng([table.column("tree")[0].as_py(), table.column("leaf")[0].as_py()])
+        return pa.concat_tables([meet(node[rows], unit[rows]) for rows in _halves(unit, most, rng)])
     return run
 
 
@@ -140,22 +161,23 @@ def build_graph(points: DataFrame, buckets: int, count: int) -> DataFrame:
     sample = _unit(matrix(drawn.toArrow().column(0))).astype(np.float32)
     depth = max(0, min(int(np.ceil(np.log2(max(1, count) / LEAF))), int(np.log2(max(1, len(sample)) / 8))))
     trees = points.sparkSession.sparkContext.broadcast([_tree(sample, depth, seed) for seed in range(TREES)])
-    # Leaves of a tree that can go no deeper are dealt into pieces of the usual size.
-    pieces = max(1, round(count / LEAF / (1 << depth)))
     dealt = points.select("node", "vector").mapInArrow(_leaves(trees), "tree int, leaf long, node long, unit array<float>")
-    lists_ = dealt.groupBy("tree", "leaf", _bucket("node", pieces).alias("piece")).applyInArrow(
-        _meet_in_leaf(NEIGHBOURS), LISTS)
+    lists_ = dealt.groupBy("tree", "leaf").applyInArrow(_meet_in_leaf(NEIGHBOURS, 2 * LEAF), LISTS)
     graph = stored(lists_.groupBy(_bucket("node", buckets)).applyInArrow(_merge_lists(NEIGHBOURS), LISTS), "neighbours")
 
-    for _ in range(ROUNDS if depth else 0):
+    improved = count if count > LEAF else 0
+    while improved > SETTLED * count:
         worst = F.when(F.size("near") < NEIGHBOURS, F.lit(-2.0)).otherwise(F.array_min("score")).cast("float")
         size = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x))
         units = points.select("node", F.transform("vector", lambda x: (x / size).cast("float")).alias("unit")).join(
             graph.select("node", worst.alias("worst")), "node")
         met = _both_ways(graph, MEETING).join(units, "node").groupBy(_bucket("hub", buckets)).applyInArrow(
             _neighbours_meet, LISTS)
+        before = graph.select("node", worst.alias("before"))
         graph = stored(graph.union(met).groupBy(_bucket("node", buckets)).applyInArrow(_merge_lists(NEIGHBOURS), LISTS),
                        "neighbours")
+        # A list that takes in a neighbour loses its worst one. Smaller differences are rounding.
+        improved = graph.select("node", worst.alias("after")).join(before, "node").where("after > before + 1e-6").count()
     return graph
 
 
