@@ -69,6 +69,11 @@ def load_department_budget(spark: SparkSession, staging_dir: str, output_dir: st
     return append_table(parsed.rows, f"{root}/department_budget")
 
 
+def audit_budget_files(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """What became of every line and record of the department and budget files in ``landing_dir``."""
+    return stagejobs.audit_budget_files(read_landing_files(spark, landing_dir))
+
+
 def invoice_rate_dates(spark: SparkSession, staging_dir: str) -> DataFrame:
     """Distinct calendar dates of invoices: the dates that need an exchange rate."""
     return stagejobs.invoice_rate_dates(staging(spark, staging_dir).invoice)

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, functions as F
 
 from storelens.functions import json_rate, split_fields
+from storelens.operators import flag_membership
 from storelens.schemas import MONEY
 
 DEPARTMENT_SOURCE = "departments.txt"
@@ -58,11 +59,21 @@ def parse_department_lines(lines: DataFrame) -> Parsed:
     return Parsed(rows, _reject(tagged.where(F.col("reason").isNotNull()), F.col("reason")))
 
 
+def _number(rec, path, dtype):
+    """A JSON number or numeric string; anything else, such as ``true``, is null."""
+    return F.when(F.schema_of_variant(F.try_variant_get(rec, path, "variant")) != "BOOLEAN", F.try_variant_get(rec, path, dtype))
+
+
+def _whole_number(rec, path):
+    value = _number(rec, path, "decimal(38,18)")
+    return F.when(value == F.floor(value), value.try_cast("bigint"))
+
+
 def _budget_fields(rec):
-    return [F.try_variant_get(rec, "$.sub_dep_id", "bigint").alias("sub_dep_id"),
+    return [_whole_number(rec, "$.sub_dep_id").alias("sub_dep_id"),
             F.try_variant_get(rec, "$.sub_dep_name", "string").alias("sub_dep_name"),
-            F.try_variant_get(rec, "$.department_id", "bigint").alias("department_id"),
-            F.try_variant_get(rec, "$.budget", "decimal(18,2)").alias("budget")]
+            _whole_number(rec, "$.department_id").alias("department_id"),
+            _number(rec, "$.budget", "decimal(18,2)").alias("budget")]
 
 
 def _is_object(v):
@@ -74,7 +85,7 @@ def parse_budget_records(lines: DataFrame) -> Parsed:
 
     The JSON-lines file holds one object per line; the JSON document holds one
     array of objects. ``department_id`` and ``budget`` count when they are JSON
-    numbers or numeric strings. A line, document or array element that is not
+    numbers or numeric strings, and an id only if it is whole. A line, document or array element that is not
     a complete JSON object is rejected.
     """
     part1 = lines.where(F.col("source") == BUDGET_LINES_SOURCE) \
@@ -118,6 +129,30 @@ def load_department_budget(landing: DataFrame) -> Parsed:
     return Parsed(department_budget(deps.rows, recs.rows), deps.rejects.unionByName(recs.rejects))
 
 
+def audit_budget_files(lines: DataFrame) -> DataFrame:
+    """What became of every department line and budget record: ``file, position, department_id, budget, outcome``.
+
+    ``position`` is the line number, or the place among the records of a JSON
+    document. ``outcome`` is 'rejected' for input that does not parse,
+    'unmatched' for a department without records or a record without a listed
+    department, 'no_budget' for a record whose budget is null or no number, and
+    else 'counted'. The counted budgets of a department add up to its total.
+    """
+    deps, recs = parse_department_lines(lines), parse_budget_records(lines)
+    labels = {"out": "outcome", "true_value": "counted", "false_value": "unmatched"}
+    named = flag_membership(deps.rows, "department_id", recs.rows, "department_id", **labels).select(
+        F.lit(DEPARTMENT_SOURCE).alias("file"), F.col("seq").alias("position"), "department_id",
+        F.lit(None).cast(MONEY).alias("budget"), "outcome")
+    counted = F.when((F.col("outcome") == "counted") & F.col("budget").isNull(), "no_budget").otherwise(F.col("outcome"))
+    place = F.coalesce("item", "seq").cast("bigint").alias("position")
+    records = flag_membership(recs.rows, "department_id", deps.rows, "department_id", **labels).select(
+        F.col("source").alias("file"), place, "department_id", "budget", counted.alias("outcome"))
+    rejected = deps.rejects.unionByName(recs.rejects).select(
+        F.col("source").alias("file"), place, F.lit(None).cast("bigint").alias("department_id"),
+        F.lit(None).cast(MONEY).alias("budget"), F.lit("rejected").alias("outcome"))
+    return named.unionByName(records).unionByName(rejected)
+
+
 # --- exchange rates -------------------------------------------------------------------------
 
 def invoice_rate_dates(invoice: DataFrame) -> DataFrame:

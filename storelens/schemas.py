@@ -47,11 +47,6 @@ STAGING: dict[str, T.StructType] = {
                            ("payload", T.StringType()), ("received_at", TS)),
 }
 
-# Raw files of the budget load.
-DEPARTMENT_FILE = _schema(("department_id", T.StringType()), ("department_name", T.StringType()))
-BUDGET_RECORD = _schema(("sub_dep_id", T.LongType()), ("sub_dep_name", T.StringType()),
-                        ("department_id", T.LongType()), ("budget", MONEY))
-
 # Outputs of the staging loads.
 DEPARTMENT_BUDGET = _schema(("department_id", T.LongType()), ("department_name", T.StringType()),
                             ("total_budget", MONEY))

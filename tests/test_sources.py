@@ -7,26 +7,52 @@ from pyspark.sql import functions as F
 
 from storelens.plans import staging as stagejobs
 from storelens.plans.quality import profile_tables
-from storelens.schemas import BUDGET_RECORD, DEPARTMENT_FILE
 from storelens.session import fresh_dir
 from storelens.sources.database import append_database, read_database
-from storelens.sources.files import read_delimited, read_json_document, read_json_lines, read_landing_files
+from storelens.sources.files import read_landing_files, read_lines
 from storelens.sources.sinks import append_table, create_table_if_absent
 from storelens.sources.staging import Staging
 
-RECORDS = [{"sub_dep_id": 1, "sub_dep_name": "A", "department_id": 1, "budget": 10.5},
-           {"sub_dep_id": 2, "sub_dep_name": "B", "department_id": 2, "budget": 4}]
-
-
-def test_file_readers(spark, tmp_path):
-    (tmp_path / "dep.txt").write_text("department_id-department_name\n1-Sales\n2-IT\n")
-    (tmp_path / "b.jsonl").write_text("\n".join(json.dumps(r) for r in RECORDS) + "\n")
-    (tmp_path / "b.json").write_text(json.dumps(RECORDS, indent=2))
-    deps = read_delimited(spark, str(tmp_path / "dep.txt"), DEPARTMENT_FILE, sep="-")
-    assert [tuple(r) for r in deps.collect()] == [("1", "Sales"), ("2", "IT")]
-    lines = read_json_lines(spark, str(tmp_path / "b.jsonl"), BUDGET_RECORD).collect()
-    doc = read_json_document(spark, str(tmp_path / "b.json"), BUDGET_RECORD).collect()
-    assert lines == doc and lines[0].budget == Decimal("10.50")
+def test_line_numbers_of_files_read_in_many_splits(spark, tmp_path):
+    # Made-up lines of uneven length, some of them empty.
+    files = {"big.jsonl": [f'{{"n": {i}, "x": "{"é" * (i % 97)}"}}' if i % 10 else "" for i in range(5_000)],
+             "small.txt": ["one", "", "three"], "empty.txt": []}
+    for name, lines in files.items():
+        (tmp_path / name).write_text("".join(f"{line}\n" for line in lines))
+    (tmp_path / "whole.json").write_text('[1,\n2]\n')
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        found = read_landing_files(spark, str(tmp_path))
+        assert read_lines(spark, str(tmp_path)).select("source").rdd.getNumPartitions() > 1
+        got = sorted(map(tuple, found.collect()))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    expected = [(name, i + 1, line) for name, lines in files.items() for i, line in enumerate(lines)]
+    assert got == sorted([*expected, ("whole.json", 1, "[1,\n2]\n")])
+
+
+def test_only_numbers_count_as_budgets(spark):
+    # Made-up budget lines.
+    lines = ["1-Sales", "2-IT", "3-Empty", "x-None"]
+    records = [{"department_id": 1, "budget": True}, {"department_id": 1, "budget": "7.50"}, {"department_id": 1, "budget": "much"},
+               {"department_id": 2.9, "budget": 5}, {"department_id": "2.0", "budget": 4}, {"department_id": True, "budget": 9},
+               {"department_id": 8, "budget": 1}, {"department_id": 2}]
+    landing = spark.createDataFrame(
+        [("departments.txt", i + 1, x) for i, x in enumerate(lines)]
+        + [("budget_part1.jsonl", i + 1, json.dumps(x)) for i, x in enumerate(records)]
+        + [("budget_part1.jsonl", 9, '{"department_id": 1,'), ("budget_part2.json", 1, '[{"department_id": 2, "budget": 1}, 5]')],
+        "source string, seq bigint, payload string")
+    totals = {r.department_id: r.total_budget for r in stagejobs.load_department_budget(landing).rows.collect()}
+    assert totals == {1: Decimal("7.50"), 2: Decimal("5.00")}
+    audit = {(r.file, r.position): (r.department_id, r.budget, r.outcome) for r in stagejobs.audit_budget_files(landing).collect()}
+    assert [audit["departments.txt", i] for i in (1, 2, 3, 4)] == [
+        (1, None, "counted"), (2, None, "counted"), (3, None, "unmatched"), (None, None, "rejected")]
+    assert [audit["budget_part1.jsonl", i] for i in range(1, 10)] == [
+        (1, None, "no_budget"), (1, Decimal("7.50"), "counted"), (1, None, "no_budget"), (None, Decimal("5.00"), "unmatched"),
+        (2, Decimal("4.00"), "counted"), (None, Decimal("9.00"), "unmatched"), (8, Decimal("1.00"), "unmatched"),
+        (2, None, "no_budget"), (None, None, "rejected")]
+    assert [audit["budget_part2.json", i] for i in (1, 2)] == [(2, Decimal("1.00"), "counted"), (None, None, "rejected")]
 
 
 def test_landing_folder_round_trip(spark, data_root, tmp_path):
