@@ -62,3 +62,31 @@ def test_refresh_after_a_stopped_run(spark, data_root):
     assert refreshed(full, root)["run_id"] == 2
     again = refreshed(full, root)
     assert again["run_id"] == 3 and all(folders(again, t) for t in WAREHOUSE_TABLES)
+
+
+def test_changes_are_followed_through_the_joins(spark, data_root, monkeypatch):
+    full = Staging.from_path(spark, f"{data_root}/odd")
+    root = fresh_dir(spark, "test-refresh-joins")
+    first = refreshed(full, root)
+
+    def touched(table, condition, **new):
+        """The table with ``new`` values and a new ``last_update`` in some rows."""
+        hit = F.expr(condition)
+        changes = {**new, "last_update": F.lit(dt.datetime(2025, 2, 1))}
+        return full.table(table).withColumns({c: F.when(hit, v).otherwise(F.col(c)) for c, v in changes.items()})
+
+    artist = full.album.join(full.track, "albumid").where("artistid is not null").first().artistid
+    changed = full.with_tables(
+        artist=touched("artist", f"artistid = {artist}", name=F.lit("Renamed")),
+        store_customer=touched("store_customer", "customerid % 100 = 7", city=F.lit("Moved")).where("customerid % 100 != 9"),
+        invoice=touched("invoice", "invoiceid % 100 = 3", invoicedate=F.lit(dt.datetime(2022, 5, 1)), total=F.lit(1)),
+        genre=full.genre.where("genreid != 2"))
+    # None of the merged tables is built as a whole again.
+    compared, write_changes = [], WarehouseStore.write_changes
+    monkeypatch.setattr(WarehouseStore, "write_changes", lambda self, name, *a: compared.append(name) or write_changes(self, name, *a))
+    second = refreshed(changed, root)
+    assert compared == ["dim_currency"]
+    assert WarehouseStore(spark, root).current().dim_track.where("artist_name = 'Renamed'").count() > 0
+    for table in ("fact_invoiceline", "dim_playlist", "dim_employee"):
+        assert second[table] == first[table]
+    refreshed(full, root)  # and back again
