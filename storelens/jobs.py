@@ -10,11 +10,11 @@ folder (``spark.checkpoint.dir``), and return the stored result.
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from storelens.plans import (baskets, cohorts, countries, cube, evaluation, hierarchy, quality, recommend, reports,
+from storelens.plans import (baskets, cohorts, countries, cube, evaluation, hierarchy, publish, quality, recommend, reports,
                              segments, taste, trends)
 from storelens.plans import staging as stagejobs
 from storelens.plans import warehouse as dwh
@@ -536,6 +536,24 @@ def conform_country_names(spark: SparkSession, staging_dir: str, output_dir: str
     return write_table(countries.country_names(stg.store_customer, stg.invoice), f"{root}/country_names")
 
 
+#: The reports of a nightly run.
+NIGHTLY_REPORTS = (playlist_extremes, track_sales_buckets, country_sales_extremes, country_genre_share, country_customer_summary,
+                   employee_yoy_growth, seasonal_top_genres, top_artists_by_albums, top_artists_by_tracks, top_genres_by_tracks,
+                   top_customers, monthly_sales, duration_sales_correlation, recommend_tracks, artist_growth_potential)
+
+
+def publish_reports(spark: SparkSession, staging_dir: str, output_dir: str | None = None, as_of: dt.date = AS_OF) -> DataFrame:
+    """Build the warehouse and store all nightly reports from it, shown to readers only once all are complete.
+
+    ``storelens.plans.publish.published_report`` reads a report of the newest
+    complete run. Returns the row count of each.
+    """
+    reports_by_name = {job.__name__: partial(job, spark, staging_dir) for job in NIGHTLY_REPORTS}
+    return publish.publish(
+        spark, _root(spark, output_dir, "reports"), lambda root: build_warehouse(spark, staging_dir, root, refresh=True, as_of=as_of),
+        {name: lambda root, job=job: job(warehouse_dir=root) for name, job in reports_by_name.items()})
+
+
 # --- quality and hierarchy ---------------------------------------------------------------------------
 
 def orphan_references(spark: SparkSession, staging_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storelens.session import path_exists
+from storelens.session import fresh_dir, path_exists
 
 
 def _register(spark: SparkSession, name: str | None, path: str) -> None:
@@ -18,10 +18,34 @@ def _register(spark: SparkSession, name: str | None, path: str) -> None:
 
 
 def write_table(df: DataFrame, path: str, name: str | None = None) -> DataFrame:
-    """Write ``df`` to ``path`` (replacing it) and return the stored table."""
-    df.write.mode("overwrite").parquet(path)
-    _register(df.sparkSession, name, path)
-    return df.sparkSession.read.parquet(path)
+    """Write ``df`` to ``path`` and return the stored table.
+
+    A table that is already there stays readable until the new one is complete,
+    also when the run stops, and ``df`` may read from it. It is then renamed to
+    ``<path>-replaced-<id>``, for the owner of the folder to remove.
+    """
+    spark = df.sparkSession
+    if not path_exists(spark, path, marker=False):
+        df.write.parquet(path)
+    else:
+        parent, _, last = path.rstrip("/").rpartition("/")
+        fresh = fresh_dir(spark, f"{last}-new", parent)
+        df.write.parquet(fresh)
+        aside = fresh_dir(spark, f"{last}-replaced", parent)
+        _rename(spark, path, aside)
+        try:
+            _rename(spark, fresh, path)
+        except Exception:
+            _rename(spark, aside, path)
+            raise
+    _register(spark, name, path)
+    return spark.read.parquet(path)
+
+
+def _rename(spark: SparkSession, old: str, new: str) -> None:
+    source, target = (spark._jvm.org.apache.hadoop.fs.Path(x) for x in (old, new))
+    if not source.getFileSystem(spark._jsc.hadoopConfiguration()).rename(source, target):
+        raise OSError(f"cannot rename {old} to {new}")
 
 
 def append_table(df: DataFrame, path: str, name: str | None = None) -> DataFrame:
@@ -36,10 +60,10 @@ def append_table(df: DataFrame, path: str, name: str | None = None) -> DataFrame
 
 
 def create_table_if_absent(df: DataFrame, path: str, refresh: bool = False, name: str | None = None) -> DataFrame:
-    """Store ``df`` at ``path`` unless a table is already there; ``refresh`` overwrites."""
+    """Store ``df`` at ``path`` unless a table is already there; ``refresh`` replaces it as ``write_table`` does."""
     spark = df.sparkSession
     if refresh or not path_exists(spark, path):
-        df.write.mode("overwrite").parquet(path)
+        return write_table(df, path, name)
     _register(spark, name, path)
     return spark.read.parquet(path)
 
