@@ -121,23 +121,30 @@ def audit_exchange_rates(spark: SparkSession, staging_dir: str, output_dir: str
     return stagejobs.audit_rates(chosen)
 
 
-def fetch_missing_rates(spark: SparkSession, staging_dir: str, service: RateService,
-                        output_dir: str | None = None) -> DataFrame:
+def fetch_missing_rates(spark: SparkSession, staging_dir: str, service: RateService, output_dir: str | None = None,
+                        at_once: int = 8, attempts: int = 2, wait: float = 1.0, batch: int = 500) -> DataFrame:
     """Ask ``service`` for every invoice date without a stored ILS rate and store what it returns.
 
-    All answers of the run are kept in a folder of their own below
-    ``rate_answers`` before a rate is read from them; new rates are then
-    appended to ``exchange_rates``. Returns each date asked for with its
-    outcome: 'stored', 'missing_rate', 'http_error' or 'no_response'. A later
-    run asks again only for the dates that are not stored.
+    At most ``at_once`` calls run together, and a call that fails is tried
+    ``attempts`` times in all, after ``wait`` seconds. Dates are asked for in
+    batches. The answers of a batch are kept in a folder of their own below
+    ``rate_answers`` before a rate is read from them; its new rates are then
+    appended to ``exchange_rates``, so a stopped run loses one batch of calls at
+    most. Returns each date asked for with its outcome: 'stored',
+    'missing_rate', 'http_error' or 'no_response'. A later run asks again only
+    for the dates that are not stored.
     """
     root = _root(spark, output_dir, "stg")
-    path = f"{root}/exchange_rates"
+    path, answered = f"{root}/exchange_rates", fresh_dir(spark, "answers", f"{root}/rate_answers")
     dates, stored = stagejobs.invoice_rate_dates(staging(spark, staging_dir).invoice), read_table(spark, path)
     missing = dates if stored is None else stagejobs.missing_rate_dates(dates, stored)
-    answers = write_table(ask_rates(missing, service), fresh_dir(spark, "answers", f"{root}/rate_answers"))
-    append_table(stagejobs.new_rates(stagejobs.rates_from_responses(answers), stored), path)
-    return stagejobs.rate_outcomes(answers)
+    # One row for each calendar day at most, however many invoices there are.
+    days = sorted(row.date for row in missing.collect())
+    for start in range(0, max(1, len(days)), batch):
+        asked = spark.createDataFrame([(day,) for day in days[start:start + batch]], "date date")
+        answers = write_table(ask_rates(asked, service, at_once, attempts, wait), f"{answered}/batch={start}")
+        append_table(stagejobs.new_rates(stagejobs.rates_from_responses(answers), read_table(spark, path)), path)
+    return stagejobs.rate_outcomes(spark.read.parquet(answered))
 
 
 def load_staging_database(spark: SparkSession, staging_dir: str, url: str, **options: str) -> DataFrame:
@@ -417,6 +424,13 @@ def monthly_sales_ils(spark: SparkSession, staging_dir: str, warehouse_dir: str
     return reports.monthly_sales_ils(_wh(spark, staging_dir, warehouse_dir))
 
 
+def invoice_totals_ils(spark: SparkSession, staging_dir: str, warehouse_dir: str | None = None,
+                       output_dir: str | None = None) -> DataFrame:
+    """Every invoice's total in shekels at the latest valid rate up to its date, stored as a warehouse table."""
+    root = _root(spark, output_dir, "dwh")
+    return write_table(reports.invoice_totals_ils(_wh(spark, staging_dir, warehouse_dir)), f"{root}/invoice_totals_ils")
+
+
 def monthly_active_customers(spark: SparkSession, staging_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Invoices, active and new customers per calendar month."""
     return reports.monthly_active_customers(_wh(spark, staging_dir, warehouse_dir))

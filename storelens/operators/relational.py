@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 Order = Sequence[Column | str]
 
@@ -71,19 +71,36 @@ def convert_currency(df: DataFrame, rates: DataFrame, amount: str, ts: str, curr
     """Inner-join each row to the rate of ``currency`` and keep the rate.
 
     ``match='exact'`` needs the row's timestamp to equal the rate's timestamp;
-    ``match='date'`` compares calendar dates. Rows without a rate drop out.
+    ``match='date'`` compares calendar dates; ``match='latest'`` takes the last
+    rate up to the row's date, however old. Rows without a rate drop out.
     """
     r = rates.where(F.col("currency") == currency).select(
         F.col("date").alias("_rate_ts"), F.col("rate").alias(out_rate))
     if match == "exact":
-        cond = df[ts] == r["_rate_ts"]
-    elif match == "date":
-        r = r.withColumn("_rate_day", F.to_date("_rate_ts"))
-        return df.withColumn("_row_day", F.to_date(ts)).join(r, F.col("_row_day") == F.col("_rate_day"), "inner") \
-            .drop("_row_day", "_rate_day", "_rate_ts")
+        return df.join(r, df[ts] == r["_rate_ts"], "inner").drop("_rate_ts")
+    if match == "date":
+        days = r.select(F.to_date("_rate_ts").alias("_day"), out_rate)
+    elif match == "latest":
+        last = df.agg(F.max(F.to_date(ts))).scalar()
+        days = daily_rates(rates.where(F.col("currency") == currency), last).select(F.col("day").alias("_day"), F.col("rate").alias(out_rate))
     else:
         raise ValueError(f"unknown match mode {match!r}")
-    return df.join(r, cond, "inner").drop("_rate_ts")
+    return df.withColumn("_row_day", F.to_date(ts)).join(days, F.col("_row_day") == F.col("_day"), "inner").drop("_row_day", "_day")
+
+
+def daily_rates(rates: DataFrame, last: Column) -> DataFrame:
+    """The rate in force on every ``day`` from the first rate to date ``last``: ``currency, day, rate_date, rate``.
+
+    A rate holds until the day before the next one, and the latest of several
+    on one day counts. With a row for each day, an as-of join is an ordinary
+    equi-join. Its size is the number of days and currencies, not of the rows
+    that are joined.
+    """
+    dated = rates.where(F.col("date").isNotNull()).groupBy("currency", F.to_date("date").alias("rate_date")).agg(
+        F.max_by("rate", "date").alias("rate"))
+    following = F.lead("rate_date").over(Window.partitionBy("currency").orderBy("rate_date"))
+    held = dated.withColumn("until", F.coalesce(F.date_sub(following, 1), F.greatest("rate_date", last)))
+    return held.select("currency", F.explode(F.sequence("rate_date", "until")).alias("day"), "rate_date", "rate")
 
 
 # --- sorts and top-k ----------------------------------------------------------------------

@@ -2,13 +2,16 @@
 
 Recommending means: in each of a customer's favourite genres, the first tracks
 (in catalog or popularity order) the customer has not bought. Joining every
-customer to every track of a genre grows as customers x catalog. Instead, if a
-customer owns ``m`` tracks of a genre, the first ``k`` unowned ones lie within
-the genre's first ``k + m`` tracks. So the catalog is numbered within each
-genre, each customer and genre asks for positions ``1 .. k + m`` only, those
-are equi-joined to the numbered catalog, owned tracks are anti-joined away and
-the first ``k`` remain. The work is linear in purchases plus ``k`` per
-customer and genre.
+customer to every track of a genre grows as customers x catalog. Instead:
+
+* The first ``HEAD`` tracks of every genre form one short list. It is attached
+  to each customer as a value, without a join, so it does not matter that most
+  customers share a favourite genre. Tracks the customer owns are taken out.
+* Only customers who own nearly all of a list need later tracks. Who owns ``m``
+  tracks of a genre finds ``k`` others among its first ``k + m``, so they ask for
+  these positions of the numbered catalog and no more.
+
+The work is linear in purchases plus ``k`` per customer and genre.
 """
 
 from __future__ import annotations
@@ -21,10 +24,13 @@ from storelens.operators import first_k_per_group
 from storelens.operators.windows import ordered_position
 from storelens.plans.reports import track_sales
 from storelens.plans.warehouse import Warehouse
+from storelens.session import shared_dir
 
 # Multiplier that places the sales count above any bigint track id in a
 # combined decimal sort key (most sold first, then ascending track id).
 _ID_SPAN = Decimal(10) ** 20
+#: Tracks of each genre that customers are offered before any others.
+HEAD = 32
 
 
 def customer_genre_lines(wh: Warehouse) -> DataFrame:
@@ -83,18 +89,26 @@ def recommend_tracks(wh: Warehouse, genres: int = 2, per_genre: int = 3, order:
     tracks sold most often (ties by track id). There is no backfill from other
     genres, and customers without purchases get no rows.
     """
-    fav = favorite_genres(wh, genres).select("customer_id", "genre")
-    owned = owned_tracks(wh)
-    catalog = numbered_catalog(wh, order)
-    genre_of = wh.dim_track.where(F.col("genre_name").isNotNull()).select(
-        "track_id", F.col("genre_name").alias("genre"))
-    owned_in_genre = owned.join(genre_of, "track_id", "inner").groupBy("customer_id", "genre") \
-        .agg(F.count(F.lit(1)).alias("owned"))
-    need = fav.join(owned_in_genre, ["customer_id", "genre"], "left") \
-        .select("customer_id", "genre", (F.coalesce("owned", F.lit(0)) + per_genre).alias("need"))
-    wanted = need.select("customer_id", "genre", F.explode(F.sequence(F.lit(1).cast("bigint"),
-                                                                      F.col("need").cast("bigint"))).alias("position"))
-    candidates = wanted.join(catalog, ["genre", "position"], "inner") \
-        .join(owned, ["customer_id", "track_id"], "left_anti")
-    picked = first_k_per_group(candidates, ["customer_id", "genre"], ["position"], per_genre)
-    return picked.select("customer_id", "genre", "track_id", "track_name")
+    shared_dir(wh.spark)
+    catalog = numbered_catalog(wh, order).checkpoint()
+    owned = owned_tracks(wh).join(catalog.select("track_id", "genre", "position"), "track_id").select("customer_id", "genre", "position")
+    held = owned.groupBy("customer_id", "genre").agg(
+        F.count("*").alias("owned"), F.collect_list(F.when(F.col("position") <= HEAD, F.col("position"))).alias("taken"))
+
+    track = F.struct("position", "track_id", "track_name")
+    heads = catalog.where(F.col("position") <= HEAD).groupBy("genre").agg(F.sort_array(F.collect_list(track)).alias("head"))
+    head_of = heads.agg(F.map_from_entries(F.collect_list(F.struct("genre", "head")))).scalar()
+    offer = favorite_genres(wh, genres).select("customer_id", "genre").join(held, ["customer_id", "genre"], "left").withColumn(
+        "head", F.try_element_at(head_of, F.col("genre")))
+    taken = F.coalesce("taken", F.array().cast("array<bigint>"))
+    offer = offer.withColumn("free", F.filter("head", lambda t: ~F.array_contains(taken, t["position"])))
+    early = offer.select("customer_id", "genre", F.explode(F.slice("free", 1, per_genre)).alias("track")).select(
+        "customer_id", "genre", "track.track_id", "track.track_name")
+
+    # A list shorter than HEAD holds the whole genre.
+    short = offer.where((F.size("free") < per_genre) & (F.size("head") == HEAD)).select(
+        "customer_id", "genre", (per_genre - F.size("free")).alias("lacking"),
+        F.explode(F.sequence(F.lit(HEAD + 1).cast("bigint"), F.greatest(F.col("owned") + per_genre, F.lit(HEAD + 1)))).alias("position"))
+    later = short.join(catalog, ["genre", "position"]).join(owned, ["customer_id", "genre", "position"], "left_anti")
+    picked = first_k_per_group(later, ["customer_id", "genre"], ["position"], per_genre).where("row_number <= lacking")
+    return early.union(picked.select("customer_id", "genre", "track_id", "track_name"))

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window, functions as F
 
 from storelens.functions import format_measure, full_name, season
-from storelens.operators import (bucketize, convert_currency, extreme_rows, period_growth, pivot_series, top_k,
+from storelens.operators import (bucketize, convert_currency, daily_rates, extreme_rows, period_growth, pivot_series, top_k,
                                  top_k_per_group, union_labelled)
 from storelens.operators.aggregates import percent_of
 from storelens.plans.warehouse import Warehouse
@@ -435,6 +435,19 @@ def monthly_sales_ils(wh: Warehouse, currency: str = "ILS") -> DataFrame:
         F.count(F.when(~has_rate, F.lit(1))).alias("unconverted_invoices")).orderBy("year", "month")
 
 
+def invoice_totals_ils(wh: Warehouse, currency: str = "ILS") -> DataFrame:
+    """Every invoice with its total converted at the latest rate above 0 up to its date, however old.
+
+    Invoices without a date or an earlier rate stay, unconverted.
+    """
+    inv = wh.fact_invoice.select("invoiceid", "customerid", "invoicedate", "total")
+    rates = daily_rates(wh.dim_currency.where((F.col("currency") == currency) & (F.col("rate") > 0)),
+                        inv.agg(F.max(F.to_date("invoicedate"))).scalar())
+    return inv.withColumn("day", F.to_date("invoicedate")).join(rates, "day", "left").select(
+        "invoiceid", "customerid", "invoicedate", "total", "rate_date", "rate",
+        (F.col("total") * F.col("rate")).cast("decimal(38,12)").alias("total_ils"))
+
+
 def monthly_active_customers(wh: Warehouse) -> DataFrame:
     """Per month: invoices, distinct buying customers and first-time customers."""
     inv = wh.fact_invoice.where(F.col("invoicedate").isNotNull()).select("customerid", "invoicedate")

@@ -1,10 +1,11 @@
 """Operators against brute-force or hand-worked results."""
 
+import datetime as dt
 import random
 
 from pyspark.sql import Window, functions as F
 
-from storelens.operators import (attach_totals, extreme_rows, label_rare_groups, period_growth, pivot_series,
+from storelens.operators import (attach_totals, convert_currency, extreme_rows, label_rare_groups, period_growth, pivot_series,
                                  union_labelled)
 from storelens.operators.aggregates import percent_of
 from storelens.operators.windows import ordered_position
@@ -83,3 +84,17 @@ def test_percent_is_rounded_once(spark):
         "cast(part as decimal(18,2)) part", "cast(total as decimal(18,2)) total")
     got = df.select(percent_of("part", "total")).collect()
     assert [None if r[0] is None else float(r[0]) for r in got] == [r[2] for r in rows]
+
+
+def test_latest_earlier_rate_against_a_brute_force_join(spark):
+    day = lambda d, hour=0: dt.datetime(2024, 3, d, hour)
+    rates = [(day(4), "ILS", 4.0), (day(10), "ILS", 10.0), (day(10, 8), "ILS", 10.5), (day(25), "ILS", 25.0), (day(2), "EUR", 2.0)]
+    sales = [(i, day(d, hour) if d else None) for i, (d, hour) in enumerate([(1, 0), (4, 0), (4, 9), (5, 0), (9, 23), (10, 1), (24, 0), (31, 5), (0, 0)])]
+    expected = {}
+    for i, at in sales:
+        past = [(r, rate) for r, currency, rate in rates if currency == "ILS" and at and r.date() <= at.date()]
+        if past:
+            expected[i] = max(past)[1]
+    got = convert_currency(spark.createDataFrame(sales, "id int, at timestamp_ntz"),
+                           spark.createDataFrame(rates, "date timestamp_ntz, currency string, rate double"), "id", "at", match="latest")
+    assert got.columns == ["id", "at", "rate"] and {r.id: r.rate for r in got.collect()} == expected

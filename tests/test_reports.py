@@ -86,7 +86,9 @@ def test_recommendations_skip_owned_tracks(spark):
     assert got == [(1, "Jazz", 8), (1, "Rock", 2), (1, "Rock", 4), (1, "Rock", 5)]
 
 
-def test_recommendations_equal_brute_force(spark, data_root):
+@pytest.mark.parametrize("head", [1, 4, 32])
+def test_recommendations_equal_brute_force(spark, data_root, monkeypatch, head):
+    monkeypatch.setattr(recommend, "HEAD", head)
     from storelens import jobs
     w = jobs.warehouse(spark, f"{data_root}/odd")
     fast = recommend.recommend_tracks(w).repartition(7)

@@ -1,6 +1,9 @@
 """Staging loads on small landing tables built here, including malformed input."""
 
 import datetime as dt
+import itertools
+import time
+from collections import Counter
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -9,6 +12,7 @@ from storelens import jobs
 from storelens.plans import staging as stagejobs
 from storelens.schemas import STAGING, EXCHANGE_RATES
 from storelens.session import fresh_dir
+from storelens.sources.rate_service import ask_rates
 from storelens.sources.sinks import read_table
 
 TS = dt.datetime(2025, 1, 2, 8, 0)
@@ -141,3 +145,24 @@ def test_database_load_repeats_budgets_and_keeps_rates_single(spark, data_root):
         got = {r.table_name: r for r in jobs.load_staging_database(spark, folder, url).collect()}
         assert got["department_budget"].row_count == run * budgets
         assert (got["exchange_rates"].row_count, got["exchange_rates"].amount_total) == tuple(rates)
+
+
+def test_the_service_sees_few_calls_at_once_and_one_retry(spark, tmp_path):
+    # A made-up service that notes when a call starts and ends; dates of even days fail.
+    days = [dt.date(2024, 1, 1) + dt.timedelta(i) for i in range(30)]
+
+    def service(date):
+        (tmp_path / f"{date}-{time.time_ns()}-in").touch()
+        time.sleep(0.02)
+        (tmp_path / f"{date}-{time.time_ns()}-out").touch()
+        if date.day % 4 == 0:
+            raise OSError("no connection")
+        return (503, "later") if date.day % 2 == 0 else (200, "{}")
+
+    asked = ask_rates(spark.createDataFrame([(d,) for d in days], "date date"), service, at_once=2, wait=0.01)
+    assert {r.date: (r.answered, r.status_code) for r in asked.collect()} == {
+        d: (False, None) if d.day % 4 == 0 else (True, 503 if d.day % 2 == 0 else 200) for d in days}
+    events = sorted((int(f.name.split("-")[3]), 1 if f.name.endswith("in") else -1) for f in tmp_path.iterdir())
+    assert 1 <= max(itertools.accumulate(step for _, step in events)) <= 2
+    calls = Counter(f.name[:10] for f in tmp_path.iterdir() if f.name.endswith("in"))
+    assert calls == {str(d): 2 if d.day % 2 == 0 else 1 for d in days}
