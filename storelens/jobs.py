@@ -14,7 +14,7 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from storelens.plans import (baskets, cohorts, countries, cube, evaluation, hierarchy, publish, quality, recommend, reports,
+from storelens.plans import (baskets, cohorts, countries, cube, evaluation, hierarchy, publish, quality, reach, recommend, reports,
                              segments, taste, trends)
 from storelens.plans import staging as stagejobs
 from storelens.plans import warehouse as dwh
@@ -374,9 +374,27 @@ def seasonal_top_genres_by_year(spark: SparkSession, staging_dir: str, warehouse
     return reports.seasonal_top_genres_by_year(_wh(spark, staging_dir, warehouse_dir))
 
 
-def seasonal_genre_reach_approx(spark: SparkSession, staging_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def store_buyer_sketches(spark: SparkSession, staging_dir: str, warehouse_dir: str | None = None,
+                         output_dir: str | None = None) -> DataFrame:
+    """Sketch the buyers of every month, genre and artist once, for the approximate reports to read.
+
+    Pass ``<output_dir>/buyer_sketches`` to them as ``sketch_dir``. Returns the
+    stored rows with the estimated buyers of each instead of the sketch.
+    """
+    root = _root(spark, output_dir, "dwh")
+    stored = write_table(reach.buyer_sketches(_wh(spark, staging_dir, warehouse_dir)), f"{root}/buyer_sketches")
+    return stored.withColumn("buyers", F.hll_sketch_estimate("buyers"))
+
+
+def _sketches(spark: SparkSession, staging_dir: str, warehouse_dir: str | None, sketch_dir: str | None) -> DataFrame:
+    """The stored sketches at ``sketch_dir``, or lazy ones, of which a report computes only its own subject."""
+    return spark.read.parquet(sketch_dir) if sketch_dir else reach.buyer_sketches(_wh(spark, staging_dir, warehouse_dir))
+
+
+def seasonal_genre_reach_approx(spark: SparkSession, staging_dir: str, warehouse_dir: str | None = None,
+                                sketch_dir: str | None = None) -> DataFrame:
     """Revenue and approximate distinct buyers per season and genre."""
-    return reports.seasonal_genre_reach_approx(_wh(spark, staging_dir, warehouse_dir))
+    return reach.seasonal_genre_reach_approx(_sketches(spark, staging_dir, warehouse_dir, sketch_dir))
 
 
 def genre_yearly_growth(spark: SparkSession, staging_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -436,10 +454,10 @@ def monthly_active_customers(spark: SparkSession, staging_dir: str, warehouse_di
     return reports.monthly_active_customers(_wh(spark, staging_dir, warehouse_dir))
 
 
-def monthly_active_customers_approx(spark: SparkSession, staging_dir: str,
-                                    warehouse_dir: str | None = None) -> DataFrame:
+def monthly_active_customers_approx(spark: SparkSession, staging_dir: str, warehouse_dir: str | None = None,
+                                    sketch_dir: str | None = None) -> DataFrame:
     """Invoices and approximate distinct customers per calendar month."""
-    return reports.monthly_active_customers_approx(_wh(spark, staging_dir, warehouse_dir))
+    return reach.monthly_active_customers_approx(_sketches(spark, staging_dir, warehouse_dir, sketch_dir))
 
 
 def customer_rfm(spark: SparkSession, staging_dir: str,
@@ -510,9 +528,10 @@ def artist_growth_potential_units(spark: SparkSession, staging_dir: str,
     return trends.artist_growth_potential(_wh(spark, staging_dir, warehouse_dir), use_quantity=True)
 
 
-def artist_reach_approx(spark: SparkSession, staging_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def artist_reach_approx(spark: SparkSession, staging_dir: str, warehouse_dir: str | None = None,
+                        sketch_dir: str | None = None) -> DataFrame:
     """Lines and approximate distinct buyers per artist name."""
-    return trends.artist_reach_approx(_wh(spark, staging_dir, warehouse_dir))
+    return reach.artist_reach_approx(_sketches(spark, staging_dir, warehouse_dir, sketch_dir))
 
 
 def customer_cohort_retention(spark: SparkSession, staging_dir: str, warehouse_dir: str | None = None) -> DataFrame:

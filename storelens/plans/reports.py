@@ -323,19 +323,6 @@ def seasonal_top_genres_by_year(wh: Warehouse, k: int = 3) -> DataFrame:
         .orderBy("year", F.asc_nulls_last("season"), F.desc_nulls_first("total_revenue"))
 
 
-def seasonal_genre_reach_approx(wh: Warehouse, rsd: float = 0.01) -> DataFrame:
-    """Revenue per season and genre with an approximate distinct-buyer count.
-
-    HyperLogLog sketches merge across tasks in constant memory per group, so
-    reach needs no exact de-duplication shuffle. Buyers need not be in the
-    customer dimension; undated invoices form a season of their own (NULL).
-    """
-    lines = _track_lines(wh, False, ["genre_name"]).where(F.col("genre_name").isNotNull())
-    return lines.groupBy(season("invoicedate").alias("season"), "genre_name").agg(
-        F.coalesce(F.sum(F.coalesce(line_revenue(), F.lit(0))), F.lit(0)).cast(SUM38).alias("total_revenue"),
-        F.approx_count_distinct("customerid", rsd).cast("double").alias("approx_customers"))
-
-
 def genre_yearly_growth(wh: Warehouse) -> DataFrame:
     """Revenue per genre and year with growth over the genre's previous present year.
 
@@ -462,15 +449,6 @@ def monthly_active_customers(wh: Warehouse) -> DataFrame:
         F.coalesce("new_customers", F.lit(0)).cast("bigint").alias("new_customers")).orderBy("year", "month")
 
 
-def monthly_active_customers_approx(wh: Warehouse, rsd: float = 0.01) -> DataFrame:
-    """Per month: exact invoice count and a HyperLogLog estimate of distinct customers."""
-    inv = wh.fact_invoice.where(F.col("invoicedate").isNotNull())
-    return inv.groupBy(F.year("invoicedate").cast("int").alias("year"),
-                       F.month("invoicedate").cast("int").alias("month")).agg(
-        F.count(F.lit(1)).alias("invoice_count"),
-        F.approx_count_distinct("customerid", rsd).cast("double").alias("approx_customers")).orderBy("year", "month")
-
-
 def customer_rfm(wh: Warehouse, as_of) -> DataFrame:
     """Recency, frequency and spend per customer, the basis of customer segmentation.
 

@@ -149,10 +149,3 @@ def artist_growth_potential(wh: Warehouse, k: int = 10, weights: Sequence[float]
     scored = joined.withColumn("blow_up_potential", weighted_score({
         "short_term_growth_revenue": short_w, "long_term_growth_revenue": long_w}).cast("decimal(38,3)"))
     return top_k(scored, k, [F.desc("blow_up_potential"), F.asc("artist_name")])
-
-
-def artist_reach_approx(wh: Warehouse, rsd: float = 0.01) -> DataFrame:
-    """Lines per artist name and a HyperLogLog estimate of distinct buyers."""
-    return artist_lines(wh).groupBy("artist_name").agg(
-        F.count(F.lit(1)).alias("line_count"),
-        F.approx_count_distinct("customerid", rsd).cast("double").alias("approx_customers"))

@@ -20,20 +20,23 @@ APPROX_JOBS = {
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
-def dataset(request, data_root):
+def dataset(request, spark, data_root, tmp_path_factory):
     folder = f"{data_root}/{request.param}"
     con = duckdb.connect()
     for table in STAGING_TABLES:
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{folder}/{table}.parquet')")
-    yield folder, con
+    sketches = f"{tmp_path_factory.mktemp('sketches')}/{request.param}"
+    jobs.store_buyer_sketches(spark, folder, output_dir=sketches)
+    yield folder, con, f"{sketches}/buyer_sketches"
     con.close()
 
 
+@pytest.mark.parametrize("stored", [True, False])
 @pytest.mark.parametrize("name", sorted(APPROX_JOBS))
-def test_estimates_within_five_percent(spark, dataset, name):
-    folder, con = dataset
+def test_estimates_within_five_percent(spark, dataset, name, stored):
+    folder, con, sketches = dataset
     key = APPROX_JOBS[name]
-    df = getattr(jobs, name)(spark, folder)
+    df = getattr(jobs, name)(spark, folder, sketch_dir=sketches if stored else None)
     cols = df.columns
     got = {tuple(r[k] for k in key): r for r in df.collect()}
     cur = con.execute(exact_statement(name))
