@@ -77,6 +77,19 @@ def test_jdbc_round_trip(spark):
     assert read_database(spark, url, query='SELECT * FROM DEPARTMENT_BUDGET WHERE "department_id" = 2').count() == 1
 
 
+def test_a_skewed_database_key_is_read_in_even_parts(spark):
+    url = "jdbc:derby:memory:storelens_split;create=true"
+    # Most ids are small, a few are very large, one repeats and one is missing.
+    ids = [*range(2_000), *(10 ** 12 + 7 * i for i in range(40)), *[55] * 300, None]
+    append_database(spark.createDataFrame([(i,) for i in ids], "id bigint"), url, "SALES")
+    read = read_database(spark, url, "SALES", split_by='"id"', parts=8)
+    sizes = sorted(r["count"] for r in read.groupBy(F.spark_partition_id()).count().collect())
+    assert sorted(r.id or -1 for r in read.collect()) == sorted(i or -1 for i in ids)
+    assert 8 <= len(sizes) <= 20 and sizes[-2] <= len(ids) / 8 and sizes[-1] < 450
+    append_database(spark.createDataFrame([], "id bigint"), url, "NOTHING")
+    assert read_database(spark, url, "NOTHING", split_by='"id"').count() == 0
+
+
 def test_table_sinks(spark):
     root = fresh_dir(spark, "test-sinks")
     one = spark.createDataFrame([(1,)], "x int")
