@@ -26,23 +26,25 @@ from storelens.sources.sinks import (append_table, create_catalog_table_if_absen
                                      write_table)
 from storelens.sources.staging import STAGING_TABLES, Staging
 
-# Reporting date of the staged snapshot: tenure and recency are counted up to it.
-AS_OF = dt.date(2025, 1, 1)
+
+def _day(as_of: dt.date | None) -> dt.date:
+    """The date up to which tenure and recency are counted: today, unless the caller names one."""
+    return as_of or dt.date.today()
 
 
 def staging(spark: SparkSession, staging_dir: str) -> Staging:
     return Staging.from_path(spark, staging_dir)
 
 
-def warehouse(spark: SparkSession, staging_dir: str, as_of: dt.date = AS_OF,
+def warehouse(spark: SparkSession, staging_dir: str, as_of: dt.date | None = None,
               warehouse_dir: str | None = None) -> dwh.Warehouse:
     """The stored warehouse at ``warehouse_dir``, or a lazy one built from staging."""
     if warehouse_dir:
         return dwh.Warehouse.from_path(spark, warehouse_dir)
-    return dwh.Warehouse.from_staging(staging(spark, staging_dir), as_of)
+    return dwh.Warehouse.from_staging(staging(spark, staging_dir), _day(as_of))
 
 
-def _wh(spark: SparkSession, staging_dir: str, warehouse_dir: str | None, as_of: dt.date = AS_OF) -> dwh.Warehouse:
+def _wh(spark: SparkSession, staging_dir: str, warehouse_dir: str | None, as_of: dt.date | None = None) -> dwh.Warehouse:
     return warehouse(spark, staging_dir, as_of, warehouse_dir)
 
 
@@ -195,32 +197,32 @@ def profile_staging_tables(spark: SparkSession, staging_dir: str) -> DataFrame:
 # --- warehouse ------------------------------------------------------------------------------------------
 
 def _build(spark: SparkSession, staging_dir: str, name: str, warehouse_dir: str | None, refresh: bool,
-           as_of: dt.date) -> DataFrame:
+           as_of: dt.date | None = None) -> DataFrame:
     root = _root(spark, warehouse_dir, "dwh")
-    table = dwh.Warehouse.from_staging(staging(spark, staging_dir), as_of).table(name)
+    table = dwh.Warehouse.from_staging(staging(spark, staging_dir), _day(as_of)).table(name)
     return create_table_if_absent(table, f"{root}/{name}", refresh)
 
 
 def build_dim_currency(spark: SparkSession, staging_dir: str, warehouse_dir: str | None = None,
                        refresh: bool = False) -> DataFrame:
     """Warehouse ``dim_currency``: the stored exchange rates unchanged."""
-    return _build(spark, staging_dir, "dim_currency", warehouse_dir, refresh, AS_OF)
+    return _build(spark, staging_dir, "dim_currency", warehouse_dir, refresh)
 
 
 def build_dim_playlist(spark: SparkSession, staging_dir: str, warehouse_dir: str | None = None,
                        refresh: bool = False) -> DataFrame:
     """Warehouse ``dim_playlist``: playlist-track bridge with playlist names."""
-    return _build(spark, staging_dir, "dim_playlist", warehouse_dir, refresh, AS_OF)
+    return _build(spark, staging_dir, "dim_playlist", warehouse_dir, refresh)
 
 
 def build_dim_customer(spark: SparkSession, staging_dir: str, warehouse_dir: str | None = None,
                        refresh: bool = False) -> DataFrame:
     """Warehouse ``dim_customer``: normalised names and email domain."""
-    return _build(spark, staging_dir, "dim_customer", warehouse_dir, refresh, AS_OF)
+    return _build(spark, staging_dir, "dim_customer", warehouse_dir, refresh)
 
 
 def build_dim_employee(spark: SparkSession, staging_dir: str, warehouse_dir: str | None = None,
-                       refresh: bool = False, as_of: dt.date = AS_OF) -> DataFrame:
+                       refresh: bool = False, as_of: dt.date | None = None) -> DataFrame:
     """Warehouse ``dim_employee``: department, budget, tenure, domain and manager flag."""
     return _build(spark, staging_dir, "dim_employee", warehouse_dir, refresh, as_of)
 
@@ -228,19 +230,19 @@ def build_dim_employee(spark: SparkSession, staging_dir: str, warehouse_dir: str
 def build_dim_track(spark: SparkSession, staging_dir: str, warehouse_dir: str | None = None,
                     refresh: bool = False) -> DataFrame:
     """Warehouse ``dim_track``: tracks flattened with album, artist, genre, media type."""
-    return _build(spark, staging_dir, "dim_track", warehouse_dir, refresh, AS_OF)
+    return _build(spark, staging_dir, "dim_track", warehouse_dir, refresh)
 
 
 def build_fact_invoice(spark: SparkSession, staging_dir: str, warehouse_dir: str | None = None,
                        refresh: bool = False) -> DataFrame:
     """Warehouse ``fact_invoice``: invoice headers."""
-    return _build(spark, staging_dir, "fact_invoice", warehouse_dir, refresh, AS_OF)
+    return _build(spark, staging_dir, "fact_invoice", warehouse_dir, refresh)
 
 
 def build_fact_invoiceline(spark: SparkSession, staging_dir: str, warehouse_dir: str | None = None,
                            refresh: bool = False) -> DataFrame:
     """Warehouse ``fact_invoiceline``: every staged line, repeats included."""
-    return _build(spark, staging_dir, "fact_invoiceline", warehouse_dir, refresh, AS_OF)
+    return _build(spark, staging_dir, "fact_invoiceline", warehouse_dir, refresh)
 
 
 def table_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -251,7 +253,7 @@ def table_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_warehouse(spark: SparkSession, staging_dir: str, warehouse_dir: str | None = None,
-                    refresh: bool = False, as_of: dt.date = AS_OF, database: str | None = None,
+                    refresh: bool = False, as_of: dt.date | None = None, database: str | None = None,
                     buckets: int | None = None) -> DataFrame:
     """Build the seven warehouse tables below ``warehouse_dir``.
 
@@ -264,7 +266,7 @@ def build_warehouse(spark: SparkSession, staging_dir: str, warehouse_dir: str |
     Returns each table's row count after the run.
     """
     root = _root(spark, warehouse_dir, "dwh")
-    wh = dwh.Warehouse.from_staging(staging(spark, staging_dir), as_of)
+    wh = dwh.Warehouse.from_staging(staging(spark, staging_dir), _day(as_of))
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     for name in dwh.WAREHOUSE_TABLES:
         if database:
@@ -347,19 +349,19 @@ def country_yearly_growth(spark: SparkSession, staging_dir: str, warehouse_dir:
 
 
 def employee_yoy_growth(spark: SparkSession, staging_dir: str,
-                        as_of: dt.date = AS_OF, warehouse_dir: str | None = None) -> DataFrame:
+                        as_of: dt.date | None = None, warehouse_dir: str | None = None) -> DataFrame:
     """Yearly revenue of each support employee's customers with year-over-year growth."""
     return reports.employee_yoy_growth(_wh(spark, staging_dir, warehouse_dir, as_of))
 
 
 def employee_yoy_growth_distinct(spark: SparkSession, staging_dir: str,
-                                 as_of: dt.date = AS_OF, warehouse_dir: str | None = None) -> DataFrame:
+                                 as_of: dt.date | None = None, warehouse_dir: str | None = None) -> DataFrame:
     """Employee yearly growth counting distinct customers served."""
     return reports.employee_yoy_growth(_wh(spark, staging_dir, warehouse_dir, as_of), distinct_customers=True)
 
 
 def department_staff_summary(spark: SparkSession, staging_dir: str,
-                             as_of: dt.date = AS_OF, warehouse_dir: str | None = None) -> DataFrame:
+                             as_of: dt.date | None = None, warehouse_dir: str | None = None) -> DataFrame:
     """Staff, managers and budget per budgeted department."""
     return reports.department_staff_summary(_wh(spark, staging_dir, warehouse_dir, as_of))
 
@@ -461,15 +463,15 @@ def monthly_active_customers_approx(spark: SparkSession, staging_dir: str, wareh
 
 
 def customer_rfm(spark: SparkSession, staging_dir: str,
-                 as_of: dt.date = AS_OF, warehouse_dir: str | None = None) -> DataFrame:
-    """Recency, frequency and spend per customer as of ``as_of``."""
-    return reports.customer_rfm(_wh(spark, staging_dir, warehouse_dir), as_of)
+                 as_of: dt.date | None = None, warehouse_dir: str | None = None) -> DataFrame:
+    """Recency, frequency and spend per customer as of ``as_of``, by default today."""
+    return reports.customer_rfm(_wh(spark, staging_dir, warehouse_dir), _day(as_of))
 
 
-def customer_segments(spark: SparkSession, staging_dir: str, as_of: dt.date = AS_OF,
+def customer_segments(spark: SparkSession, staging_dir: str, as_of: dt.date | None = None,
                       warehouse_dir: str | None = None) -> DataFrame:
     """Recency, frequency and spend scores and a segment per customer."""
-    return segments.customer_segments(_wh(spark, staging_dir, warehouse_dir, as_of), as_of)
+    return segments.customer_segments(_wh(spark, staging_dir, warehouse_dir, as_of), _day(as_of))
 
 
 def duration_sales_correlation(spark: SparkSession, staging_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -575,7 +577,7 @@ NIGHTLY_REPORTS = (playlist_extremes, track_sales_buckets, country_sales_extreme
                    top_customers, monthly_sales, duration_sales_correlation, recommend_tracks, artist_growth_potential)
 
 
-def publish_reports(spark: SparkSession, staging_dir: str, output_dir: str | None = None, as_of: dt.date = AS_OF) -> DataFrame:
+def publish_reports(spark: SparkSession, staging_dir: str, output_dir: str | None = None, as_of: dt.date | None = None) -> DataFrame:
     """Build the warehouse and store all nightly reports from it, shown to readers only once all are complete.
 
     ``storelens.plans.publish.published_report`` reads a report of the newest

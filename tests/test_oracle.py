@@ -1,5 +1,8 @@
 """Every job with a DuckDB statement returns the same rows as that statement."""
 
+import datetime as dt
+import inspect
+
 import duckdb
 import pytest
 
@@ -26,7 +29,10 @@ def dataset(request, data_root):
 def test_job_matches_statement(spark, dataset, name):
     folder, con = dataset
     expected = rows(con.execute(ORACLE_SQL[name]).fetchall())
-    got = rows(getattr(jobs, name)(spark, folder).collect())
+    job = getattr(jobs, name)
+    # The statements count up to the day of the test tables.
+    day = {"as_of": dt.date(2025, 1, 1)} if "as_of" in inspect.signature(job).parameters else {}
+    got = rows(job(spark, folder, **day).collect())
     assert got == expected
 
 
