@@ -1,9 +1,10 @@
 """Main text of web pages, without the template that a site repeats.
 
 1. Each page is cut into blocks of text. Elements that are never the article
-   (navigation, footers, forms, scripts, and those whose class, id or role says
-   advert, menu, comments and the like) are left out at once. Inside an article
-   only a few whole class names and roles say so.
+   (navigation, footers, forms, scripts, and those whose whole class name, id or
+   role says advert, menu, comments and the like) are left out at once. Inside an
+   article only a few class names and roles say so. A word within a longer name
+   says nothing: such elements are left to the count.
 2. What is left and is not plain prose of the article may still be template.
    Every such element subtree is hashed, and Spark counts on how many different
    articles of its host each hash appears.
@@ -52,50 +53,46 @@ ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td",
         "option": {"option"}}
 #: Where the search for an element to end stops.
 SCOPES = frozenset("html body table td th ul ol dl div section article main button object".split())
-#: Words in a class, id or role that mark an element beside the article.
-BESIDE = frozenset("ad ads advert advertisement adverts advertising banner sponsor sponsored promo promotion nav navbar navigation "
-                   "menu breadcrumb breadcrumbs sidebar footer masthead cookie cookies consent gdpr notice notices newsletter "
-                   "subscribe subscription signup popup modal overlay comment comments reply replies disqus related share sharing "
-                   "social widget search login copyright complementary contentinfo form".split())
 #: Whole class names and roles that mark such an element inside an article.
 BESIDE_INSIDE = frozenset("ad ads advert advertisement adsbygoogle ad-box ad-slot navbar navigation breadcrumb breadcrumbs pagination "
                           "comments comments-area comment-list comment-form comment-respond related-posts related-articles "
                           "share-buttons social-share sharedaddy newsletter-signup cookie-banner cookie-notice "
                           "complementary contentinfo".split())
+#: Further class names, ids and roles that do so outside articles.
+BESIDE = BESIDE_INSIDE | frozenset("banner sponsor sponsored promo promotion nav menu sidebar footer masthead cookie cookies consent gdpr "
+                                   "notice notices newsletter subscribe subscription signup popup modal overlay comment reply replies "
+                                   "disqus related share sharing social widget search login copyright form".split())
 #: The same for elements that are articles by name.
 BESIDE_ARTICLE = frozenset("ad advert promo sponsored comment comments comment-body reply replies related related-post "
                            "related-article".split())
-WORDS = re.compile(r"[a-z]+")
+#: Elements in more others than this are not told apart, as in browsers.
+DEEPEST = 512
 FORM_END, HOLDS_ARTICLE = re.compile(r"</form", re.I), re.compile(r"<(?:article|main|h1)\b", re.I)
-TOKENS = re.compile(r"<!--.*?(?:-->|\Z)|<![^>]*>|<\?[^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
+#: Comments, declarations and tags. As in browsers, a quote only opens a value right after an equals sign.
+TOKENS = re.compile(r"<!--.*?(?:-->|\Z)|<![^>]*>|<\?[^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?>[^>=]+|=\s*(?>\"[^\"]*\"|'[^']*')|=)*+)>", re.S)
 NAMED = re.compile(r"""(?:^|\s)(class|id|role|hidden|aria-hidden)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.I)
 
 
-def _beside(attributes: str, whole: frozenset[str] | None = None) -> bool:
-    """Whether an element's attributes say that it stands beside the article: by a word of ``BESIDE`` in its class, id or
-    role, or only by a class name or role in ``whole``, if given."""
+def _beside(attributes: str, names: frozenset[str], ids: bool) -> bool:
+    """Whether an element is hidden, or has a class name, role or (if ``ids``) id among ``names``."""
     for name, value in NAMED.findall(attributes):
-        value = value.strip("\"'").lower()
-        if name.lower() == "hidden" or name.lower() == "aria-hidden" and value == "true":
+        name, value = name.lower(), value.strip("\"'").lower()
+        if name == "hidden" or name == "aria-hidden" and value == "true":
             return True
-        if whole is not None:
-            if name.lower() in ("class", "role") and not whole.isdisjoint(value.split()):
-                return True
-            continue
-        # "has-sidebar" and the like describe a page, not a sidebar.
-        words = [WORDS.findall(part) for part in value.split() if not part.startswith(("has-", "with-", "no-"))]
-        if name.lower() != "aria-hidden" and any(not BESIDE.isdisjoint(part) for part in words):
+        if (name in ("class", "role") or ids and name == "id") and not names.isdisjoint(value.split()):
             return True
     return False
 
 
 class _Element:
-    __slots__ = ("name", "skipped", "start", "inside", "home")
+    __slots__ = ("name", "skipped", "start", "inside", "home", "parts")
 
     def __init__(self, name: str, skipped: bool, start: int, inside: bool, home: int):
         self.name, self.skipped, self.start, self.inside = name, skipped, start, inside
         #: Where in the page the nearest element around the text starts that is not prose.
         self.home = home
+        #: Hashes of the texts and elements in it, in order.
+        self.parts: list[int] = []
 
 
 def blocks_of(page: str) -> tuple[list[str], list[list[int]], int, list[int]]:
@@ -122,14 +119,19 @@ def blocks_of(page: str) -> tuple[list[str], list[list[int]], int, list[int]]:
                 marks.append([])
                 in_article.append(stack[-1].inside)
                 held[stack[-1].home] += len(words)
+                stack[-1].parts.append(xxh3_64_intdigest(words))
 
     def close(element: _Element) -> None:
         if element.name not in INLINE:
             flush()
-        if element.name in ("html", "body", "main", "") or element.skipped or len(blocks) == element.start:
+        if element.skipped or len(blocks) == element.start:
+            return
+        print_ = xxh3_64_intdigest(f"{element.name} {element.parts}") - (1 << 63)
+        if len(stack) > 1:
+            stack[-2].parts.append(print_)
+        if element.name in ("html", "body", "main", "") or len(stack) > DEEPEST:
             return
         if not (element.inside and element.name in PROSE) and element.name not in INLINE:
-            print_ = xxh3_64_intdigest("\0".join([element.name, *blocks[element.start:]])) - (1 << 63)
             if element.name == "article":
                 cards.append((element.start, len(blocks), print_))
                 return
@@ -139,9 +141,10 @@ def blocks_of(page: str) -> tuple[list[str], list[list[int]], int, list[int]]:
             for mark in marks[element.start:]:
                 mark.append(print_)
 
-    at = 0
+    # No tag ends later, so none is looked for there.
+    at, last = 0, page.rfind(">") + 1
     while True:
-        token = TOKENS.search(page, at)
+        token = TOKENS.search(page, at, last)
         if not stack[-1].skipped:
             text.append(page[at:token.start() if token else len(page)])
         if token is None:
@@ -149,6 +152,8 @@ def blocks_of(page: str) -> tuple[list[str], list[list[int]], int, list[int]]:
         at = token.end()
         closing, name, attributes = token.group(1), token.group(2), token.group(3)
         if name is None:
+            if token.group().startswith("<!--") and not token.group().endswith("-->"):
+                at = last = len(page)
             continue
         name = name.lower()
         if closing:
@@ -176,7 +181,8 @@ def blocks_of(page: str) -> tuple[list[str], list[list[int]], int, list[int]]:
             continue
         top = stack[-1]
         skipped = top.skipped or name in SKIPPED or name == "header" and not top.inside or \
-            name not in ("html", "body", "main") and _beside(attributes, BESIDE_ARTICLE if name == "article" else BESIDE_INSIDE if top.inside else None)
+            name not in ("html", "body", "main") and _beside(
+                attributes, BESIDE_ARTICLE if name == "article" else BESIDE_INSIDE if top.inside else BESIDE, ids=not top.inside)
         if name == "form" and not top.skipped:
             # Some sites wrap the whole page in one form.
             end = FORM_END.search(page, at)
