@@ -105,6 +105,21 @@ def test_shards_are_even_and_numbered(documents):
     assert max(others) - min(others) < 0.1 * max(others)
 
 
+def test_equal_texts_share_a_shard_unless_they_outweigh_it(spark):
+    # Made-up texts: many empty ones, pairs, a large group that fits and one that does not.
+    rows = [""] * 600 + [f"pair {i // 2} " * 9 for i in range(8_000)] + ["fits " * 30] * 60 + ["too large " * 40] * 1_500
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string").withColumn("bytes", F.octet_length("text") + 1)
+    found = shard(docs, 8, F.col("bytes"), F.xxhash64("text"), F.col("doc_id")).collect()
+    shards, size, slots = defaultdict(set), Counter(), defaultdict(list)
+    for r in found:
+        shards[r.text].add(r.shard)
+        size[r.shard] += r.bytes
+        slots[r.shard].append(r.slot)
+    assert len(found) == len(rows) and all(sorted(s) == list(range(len(s))) for s in slots.values())
+    assert {text[:9] for text, where in shards.items() if len(where) > 1} == {"too large"}
+    assert max(size.values()) < 1.02 * min(size.values())
+
+
 def brute_targets(sizes, weights=(5, 2, 1), most=3):
     """Share the total by weight, fix sources above their limit, and share the rest again."""
     order = sorted(sizes, key=lambda s: (s is None, (s or "").encode()))
