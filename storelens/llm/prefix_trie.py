@@ -23,7 +23,7 @@ import hashlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from storelens.llm.spilling_queue import SpillingQueue
 from storelens.llm.storage import stored
@@ -56,18 +56,27 @@ def _running(rows: DataFrame, **totals: str) -> DataFrame:
         *(f"{name}_before" for name in totals))
 
 
-def turn_nodes(turns: DataFrame) -> DataFrame:
-    """``conv_id``, ``depth``, ``node``, ``parent`` and ``size`` (bytes of the text) of every turn."""
+def numbered_turns(turns: DataFrame, *columns: Column) -> DataFrame:
+    """``conv_id``, ``depth`` (a turn's place in its conversation, from 1) and ``columns`` of every turn.
+
+    ``columns`` may use ``role`` and ``text``, which are never null here. Turns
+    are in order of ``turn`` (null first), then role, then text. A conversation
+    of many turns is sorted and numbered by several tasks.
+    """
     role, text = (F.coalesce(F.col(c).cast("string"), F.lit("")) for c in ("role", "text"))
     rows = turns.where("conv_id is not null").select(F.col("conv_id").cast("long"), "turn", role.alias("role"), text.alias("text"))
     # Equal beginnings in the sort key keep the sample of split points small, whatever the length of a text.
     ordered = rows.repartitionByRange("conv_id", F.asc_nulls_first("turn"), F.left("role", F.lit(32)), F.left("text", F.lit(32))) \
         .sortWithinPartitions("conv_id", F.asc_nulls_first("turn"), "role", "text")
-    said = stored(ordered.select(
-        "conv_id", F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("seq"),
-        F.octet_length("text").cast("long").alias("size"),
-        *(F.xxhash64(F.lit(salt), "role", "text").alias(name) for salt, name in ((1, "first"), (2, "second")))), "turns")
-    said = _running(said, depth="count(*)")
+    said = stored(ordered.select("conv_id", F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("seq"), *columns),
+                  "turns")
+    return _running(said, depth="count(*)")
+
+
+def turn_nodes(turns: DataFrame) -> DataFrame:
+    """``conv_id``, ``depth``, ``node``, ``parent`` and ``size`` (bytes of the text) of every turn."""
+    said = numbered_turns(turns, F.octet_length("text").cast("long").alias("size"),
+                          *(F.xxhash64(F.lit(salt), "role", "text").alias(name) for salt, name in ((1, "first"), (2, "second"))))
     for salt, name in ((3, "own_a"), (4, "own_b")):
         said = said.withColumn(name, F.xxhash64(F.lit(salt), "depth", "first", "second"))
     said = _running(said, a="bit_xor(own_a)", b="bit_xor(own_b)")

@@ -147,7 +147,10 @@ def _candidates(n: int, width: int, sketch, buckets: int):
 
     def packed(found):
         keys, more, doc, at = map(np.concatenate, zip(*found))
-        return _by_bucket((keys % np.uint64(buckets)).astype(np.int64), _held_earlier(keys, more, doc), keys, more, doc, at)
+        late = _held_earlier(keys, more, doc)
+        # A window known to be held earlier need not meet its equals, so a frequent passage fills no single bucket.
+        bucket = np.where(late, doc % buckets, (keys % np.uint64(buckets)).astype(np.int64))
+        return _by_bucket(bucket, late, keys, more, doc, at)
 
     def run(batches):
         found, count = [], 0

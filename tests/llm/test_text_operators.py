@@ -4,10 +4,11 @@ import hashlib
 import zlib
 from collections import Counter, defaultdict
 
+import pytest
 import tiktoken
 from xxhash import xxh64_intdigest
 
-from storelens.llm import byte_pairs, jobs
+from storelens.llm import byte_pairs, jobs, substring_dedup
 from storelens.llm.mixture import mix, plan_mixture
 from storelens.llm.shards import shard
 from storelens.llm.simhash import drop_near_duplicates, near_duplicates
@@ -21,7 +22,10 @@ def words(text):
     return (text or "").encode().split()
 
 
-def test_repeated_passages_match_brute_force(documents):
+@pytest.mark.parametrize("width, flush", [(1 << 30, 4_000_000), (1 << 8, 100)])
+def test_repeated_passages_match_brute_force(documents, monkeypatch, width, flush):
+    # A narrow sketch lets nearly all windows through, and tasks pass on many partial results.
+    monkeypatch.setattr(substring_dedup, "FLUSH_WINDOWS", flush)
     rows = documents.collect()
     key = lambda i: float("inf") if i is None else i
     first = {}
@@ -39,7 +43,7 @@ def test_repeated_passages_match_brute_force(documents):
                 gone.update(range(i, i + N))
         kept = b" ".join(x for i, x in enumerate(w) if i not in gone).decode()
         expected[(r.doc_id, len(w), len(gone), None if r.text is None else kept)] += 1
-    got = remove_repeated_passages(documents, N, rejoin=True)
+    got = remove_repeated_passages(documents, N, rejoin=True, max_width=width)
     assert got.columns == [*documents.columns, "n_words", "n_removed"]
     assert Counter((r.doc_id, r.n_words, r.n_removed, r.text) for r in got.collect()) == expected
     assert sum(n for (_, _, n, _) in expected) > 100
