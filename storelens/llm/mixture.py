@@ -12,7 +12,9 @@
    up exactly, and holds each source in about its share.
 4. Shards take disjoint runs of each source's blocks and are shuffled inside.
 
-Everything random is a hash, so reruns agree.
+Everything random is a hash, so reruns agree. The quotas of all sources are
+worked out together in one row, so sources are thousands at most, such as
+collections; not every web host of a crawl.
 """
 
 from __future__ import annotations
@@ -140,7 +142,11 @@ def mix(docs: DataFrame, shards: int = 8, weights: tuple[int, ...] = WEIGHTS, mo
     source is cut, after the words that the target still has room for.
     """
     names = [c for c in docs.columns if c != "shard"]
-    return draw_mixture(plan_mixture(docs.select(*names), weights, most), shards).select(*names, "shard")
+    # Other columns travel in one, where their names cannot clash with those of the steps.
+    used = ("doc_id", "text", "source")
+    other = [F.struct(*(c for c in names if c not in used)).alias("other")] if set(names) - set(used) else []
+    mixed = draw_mixture(plan_mixture(docs.select(*used, *other), weights, most), shards)
+    return mixed.select(*(F.col(c) if c in used else F.col("other")[c].alias(c) for c in names), "shard")
 
 
 def draw_mixture(planned: DataFrame, shards: int = 8) -> DataFrame:

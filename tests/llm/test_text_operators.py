@@ -160,6 +160,15 @@ def test_mixture_meets_its_targets(documents):
     assert Counter(map(tuple, mix(documents.drop("size"), 3).collect())) == Counter(map(tuple, rows))
 
 
+def test_mixture_keeps_columns_with_names_of_its_own_steps(documents):
+    names = ["copy", "place", "ends", "rest", "order", "size", "other", "block"]
+    docs = documents.drop("size").withColumns({name: F.lit(name) for name in names})
+    mixed = mix(docs, 3)
+    assert mixed.columns == [*docs.columns, "shard"]
+    rows = mixed.collect()
+    assert rows and all(r[name] == name for r in rows for name in names)
+
+
 def test_a_target_just_below_a_whole_pass_takes_the_pass(spark):
     docs = spark.createDataFrame([(1, "a b c d e", "a"), (2, "f g h", "a"), (3, "i j k", "b")], "doc_id long, text string, source string")
     taken = {r.doc_id: r.taken for r in plan_mixture(docs).collect()}
