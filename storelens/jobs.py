@@ -14,7 +14,7 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from storelens.plans import (baskets, cohorts, countries, cube, evaluation, hierarchy, publish, quality, reach, recommend, reports,
+from storelens.plans import (baskets, cohorts, countries, cube, evaluation, hierarchy, playlists, publish, quality, reach, recommend, reports,
                              segments, taste, trends)
 from storelens.plans import staging as stagejobs
 from storelens.plans import warehouse as dwh
@@ -291,6 +291,11 @@ def playlist_extremes_with_empty(spark: SparkSession, staging_dir: str,
                                                 staging(spark, staging_dir).playlist)
 
 
+def playlist_sales_effect(spark: SparkSession, staging_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Sales of each playlist's tracks in the 30 days before and after they were added."""
+    return playlists.playlist_sales_effect(_wh(spark, staging_dir, warehouse_dir))
+
+
 def track_sales(spark: SparkSession, staging_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Invoice lines sold per track, counting lines whose invoice exists."""
     return reports.track_sales(_wh(spark, staging_dir, warehouse_dir))
