@@ -14,7 +14,7 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from storelens.plans import (baskets, cohorts, countries, cube, evaluation, hierarchy, playlists, publish, quality, reach, recommend, reports,
+from storelens.plans import (baskets, cohorts, countries, cube, evaluation, forecast, hierarchy, playlists, publish, quality, reach, recommend, reports,
                              segments, taste, trends)
 from storelens.plans import staging as stagejobs
 from storelens.plans import warehouse as dwh
@@ -563,6 +563,34 @@ def evaluate_recommendations(spark: SparkSession, staging_dir: str, warehouse_di
     return evaluation.evaluate_recommendations(wh, evaluation.latest_invoices(wh).checkpoint())
 
 
+def evaluate_growth_potential(spark: SparkSession, staging_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Revenue before and after each quarter's start of the artists picked for growth, and of all artists."""
+    return evaluation.evaluate_growth_potential(_wh(spark, staging_dir, warehouse_dir))
+
+
+def forecast_genre_sales(spark: SparkSession, staging_dir: str, as_of: dt.date | None = None,
+                         warehouse_dir: str | None = None) -> DataFrame:
+    """Expected revenue per genre for twelve months from ``as_of`` on, by default from this month."""
+    return forecast.forecast_genre_sales(_wh(spark, staging_dir, warehouse_dir), as_of or _day(None).replace(day=1))
+
+
+def predict_returning_customers(spark: SparkSession, staging_dir: str, as_of: dt.date | None = None,
+                                warehouse_dir: str | None = None) -> DataFrame:
+    """Each customer's chance of another purchase within 90 days."""
+    return forecast.predict_returning_customers(_wh(spark, staging_dir, warehouse_dir), _day(as_of))
+
+
+def customer_taste_segments(spark: SparkSession, staging_dir: str, warehouse_dir: str | None = None,
+                            output_dir: str | None = None) -> DataFrame:
+    """Customers in six segments of similar taste; stores each segment's size and mean taste in ``segment_profiles``."""
+    root = _root(spark, output_dir, "dwh")
+    shared_dir(spark)
+    tastes = taste.customer_tastes(_wh(spark, staging_dir, warehouse_dir)).checkpoint()
+    members = taste.customer_taste_segments(tastes)
+    write_table(taste.segment_profiles(members), f"{root}/segment_profiles")
+    return members.select("customer_id", "segment")
+
+
 def sales_cube(spark: SparkSession, staging_dir: str, warehouse_dir: str | None = None,
                output_dir: str | None = None) -> DataFrame:
     """Revenue, lines and buyers at every level of time, country and genre, stored as a warehouse table."""

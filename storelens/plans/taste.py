@@ -1,4 +1,4 @@
-"""Track recommendations learned from what customers buy together."""
+"""What customers like: recommendations learned from joint purchases, and segments of similar taste."""
 
 from __future__ import annotations
 
@@ -41,3 +41,69 @@ def recommend_learned_tracks(wh: Warehouse, k: int = 6, partners: int = 20) -> D
     top = first_k_per_group(scored, "customer_id", [F.desc("score"), F.asc("track_id")], k, out="recommendation_rank")
     return top.join(wh.dim_track.select("track_id", "track_name"), "track_id").select(
         "customer_id", F.col("recommendation_rank").cast("int"), "track_id", "track_name", "score")
+
+
+def customer_tastes(wh: Warehouse) -> DataFrame:
+    """Per customer with a line: ``taste``, the ``genre`` names bought with their ``share`` of the lines, and ``favorite``."""
+    invoices = wh.fact_invoice.join(wh.dim_customer.select("customerid"), "customerid").select("invoiceid", "customerid")
+    genres = wh.dim_track.select(F.col("track_id").alias("trackid"), F.col("genre_name").alias("genre"))
+    counts = wh.fact_invoiceline.select("invoiceid", "trackid").join(invoices, "invoiceid").join(genres, "trackid") \
+        .groupBy(F.col("customerid").alias("customer_id"), "genre").agg(F.count(F.lit(1)).alias("lines"))
+    by_lines = F.array_sort(F.collect_list(F.struct((-F.col("lines")).alias("order"), "genre")))
+    return counts.groupBy("customer_id").agg(by_lines.alias("genres"), F.sum("lines").alias("lines")).select(
+        "customer_id", F.col("genres")[0]["genre"].alias("favorite"),
+        F.transform("genres", lambda g: F.struct(g["genre"].alias("genre"), (-g["order"] / F.col("lines")).alias("share"))).alias("taste"))
+
+
+def _segment_tastes(members: DataFrame) -> DataFrame:
+    """``segment, genre, customers, mean_share``: the mean taste of each segment, and its size."""
+    sizes = members.groupBy("segment").agg(F.count(F.lit(1)).alias("customers"))
+    return members.select("segment", F.inline("taste")).groupBy("segment", "genre").agg(F.sum("share").alias("shares")) \
+        .join(sizes, "segment").select("segment", "genre", "customers", (F.col("shares") / F.col("customers")).alias("mean_share"))
+
+
+def _nearest_segment(tastes: DataFrame, centres: DataFrame) -> DataFrame:
+    """Give each customer the segment whose mean taste is nearest; of equally near ones the lowest.
+
+    The centres are one row of segments times genres, so customers need no shuffle to meet them.
+    """
+    packed = centres.groupBy("segment").agg(
+        F.collect_list(F.struct("genre", "mean_share")).alias("mean"), F.sum(F.pow("mean_share", F.lit(2))).alias("square"))
+    every = packed.agg(F.array_sort(F.collect_list(F.struct("segment", "square", "mean")))).scalar()
+
+    def distance(centre):
+        # |x - c|^2 without |x|^2, which is the same for all centres.
+        def product(total, part):
+            same = F.filter(centre["mean"], lambda m: m["genre"].eqNullSafe(part["genre"]))
+            return total + F.coalesce(F.get(same, F.lit(0))["mean_share"], F.lit(0.0)) * part["share"]
+        return centre["square"] - 2 * F.aggregate("taste", F.lit(0.0), product)
+
+    nearest = F.array_min(F.transform("centres", lambda c: F.struct(F.round(distance(c), 12).alias("distance"), c["segment"].alias("segment"))))
+    return tastes.withColumns({"before": F.col("segment"), "centres": every}).withColumn("segment", nearest["segment"]).drop("centres")
+
+
+def customer_taste_segments(tastes: DataFrame, segments: int = 6, settled: float = 0.001, rounds: int = 100) -> DataFrame:
+    """Add ``segment``, from 1 to ``segments``, to ``customer_tastes``: customers who buy similar genres.
+
+    Starts from one group for each of the most common favourite genres and one
+    for all other customers. Then everyone moves to the segment with the
+    nearest mean taste, until at most a share of ``settled`` would still move.
+    Each move brings customers closer to their segment's mean. A segment that
+    loses all its customers stays empty.
+    """
+    common = tastes.groupBy("favorite").count().orderBy(F.desc("count"), "favorite").limit(segments - 1).agg(
+        F.array_sort(F.collect_list(F.struct("favorite")))).scalar()
+    place = F.array_position(common, F.struct("favorite")).cast("int")
+    members = tastes.withColumn("segment", F.when(place > 0, place).otherwise(segments))
+    count = tastes.count()
+    for _ in range(rounds):
+        moved = _nearest_segment(members.drop("before"), _segment_tastes(members).checkpoint()).checkpoint()
+        if moved.where("segment != before").count() <= settled * count:
+            break
+        members = moved
+    return members.select(*tastes.columns, "segment")
+
+
+def segment_profiles(members: DataFrame) -> DataFrame:
+    """Size and mean taste of each segment: ``segment, customers, genre_name, mean_share``."""
+    return _segment_tastes(members).select("segment", "customers", F.col("genre").alias("genre_name"), "mean_share")
