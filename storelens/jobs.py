@@ -565,12 +565,14 @@ def evaluate_recommendations(spark: SparkSession, staging_dir: str, warehouse_di
 
 def evaluate_growth_potential(spark: SparkSession, staging_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Revenue before and after each quarter's start of the artists picked for growth, and of all artists."""
+    shared_dir(spark)
     return evaluation.evaluate_growth_potential(_wh(spark, staging_dir, warehouse_dir))
 
 
 def forecast_genre_sales(spark: SparkSession, staging_dir: str, as_of: dt.date | None = None,
                          warehouse_dir: str | None = None) -> DataFrame:
     """Expected revenue per genre for twelve months from ``as_of`` on, by default from this month."""
+    shared_dir(spark)
     return forecast.forecast_genre_sales(_wh(spark, staging_dir, warehouse_dir), as_of or _day(None).replace(day=1))
 
 

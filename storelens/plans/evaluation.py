@@ -66,13 +66,15 @@ def evaluate_growth_potential(wh: Warehouse, k: int = 10) -> DataFrame:
     The picks are those of ``artist_growth_potential`` over the lines before the
     quarter (``cutoff``). A month's flags look back only, so a running sum of
     flagged revenue gives the scores of all cutoffs in one pass over the sales.
+    That pass is checkpointed: four steps read its rows, one per artist and quarter.
     """
     revenue = F.col("monthly_revenue")
     points = sum(F.when(F.col(flag), revenue * weight).otherwise(0) for flag, weight in
                  (("increase_potential_short", 7), ("increase_potential_long", 3)))
     quarterly = artist_monthly_trend(wh).groupBy(
         "artist_name", F.trunc(F.make_date("year", "month", F.lit(1)), "quarter").alias("quarter")).agg(
-        F.sum("monthly_revenue").cast("decimal(28,2)").alias("revenue"), F.sum(points).cast("decimal(38,2)").alias("points"))
+        F.sum("monthly_revenue").cast("decimal(28,2)").alias("revenue"), F.sum(points).cast("decimal(38,2)").alias("points")) \
+        .checkpoint()
     newest = quarterly.agg(F.max("quarter")).scalar()
 
     # A score stands for all cutoffs after its quarter, up to the artist's next quarter with sales.

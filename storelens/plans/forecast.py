@@ -42,7 +42,7 @@ def forecast_genre_sales(wh: Warehouse, as_of: dt.date) -> DataFrame:
     """
     if as_of.day != 1:
         raise ValueError("as_of must be the first day of a month")
-    sales = _genre_months(wh, as_of)
+    sales = _genre_months(wh, as_of).checkpoint()
     weight = F.pow(F.lit(FADING), "ago")
     # At most one row a month, however large the store is.
     store = sales.groupBy("month", "ago").agg(F.sum("revenue").alias("revenue"))

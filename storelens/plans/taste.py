@@ -82,7 +82,7 @@ def _nearest_segment(tastes: DataFrame, centres: DataFrame) -> DataFrame:
     return tastes.withColumns({"before": F.col("segment"), "centres": every}).withColumn("segment", nearest["segment"]).drop("centres")
 
 
-def customer_taste_segments(tastes: DataFrame, segments: int = 6, settled: float = 0.001, rounds: int = 100) -> DataFrame:
+def customer_taste_segments(tastes: DataFrame, segments: int = 6, settled: float = 0.005, rounds: int = 100) -> DataFrame:
     """Add ``segment``, from 1 to ``segments``, to ``customer_tastes``: customers who buy similar genres.
 
     Starts from one group for each of the most common favourite genres and one
@@ -97,7 +97,7 @@ def customer_taste_segments(tastes: DataFrame, segments: int = 6, settled: float
     members = tastes.withColumn("segment", F.when(place > 0, place).otherwise(segments))
     count = tastes.count()
     for _ in range(rounds):
-        moved = _nearest_segment(members.drop("before"), _segment_tastes(members).checkpoint()).checkpoint()
+        moved = _nearest_segment(members.drop("before"), _segment_tastes(members)).checkpoint()
         if moved.where("segment != before").count() <= settled * count:
             break
         members = moved
