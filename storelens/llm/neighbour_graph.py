@@ -7,8 +7,8 @@
    Spark joins each vector's neighbours with their vectors, compares them with
    each other and keeps what improves a list, until few lists change.
 3. *Search.* Every query starts from its own neighbours and keeps asking for
-   the neighbours of the best vectors found so far. Vectors stay in their
-   buckets; queries and vector numbers travel.
+   the neighbours of the best vectors found so far. The indexed vectors are
+   stored by bucket and stay there; queries and vector numbers travel.
 
 Equal vectors are one node of the graph, so copies cost nothing. Every vector
 is indexed; only the first split points of the trees come from a sample.
@@ -20,13 +20,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from storelens.llm.storage import pack, stored, unpack
+from storelens.llm.storage import pack, stored, stored_by, unpack
 from storelens.llm.vectors import best_per_owner, best_rows, distinct_vectors, lists, matrix, usable_vectors
 
 #: Vectors from which the trees take their split points.
 SAMPLE = 20_000
-#: Trees, and vectors in a leaf.
-TREES, LEAF = 6, 2_000
+#: Trees, vectors in a leaf, and levels that even the trees of a small table have.
+TREES, LEAF, LEVELS = 6, 2_000, 3
 #: Neighbours kept per vector, and how many of them (and of those that name it) meet in a round.
 NEIGHBOURS, MEETING = 24, 10
 #: Rounds end when at most this share of the lists improved in the last one.
@@ -159,13 +159,13 @@ def build_graph(points: DataFrame, buckets: int, count: int) -> DataFrame:
     share = min(1.0, SAMPLE / max(1, count))
     drawn = points.where(F.pmod(F.xxhash64("node", F.lit(1)), F.lit(1 << 30)) <= int(share * (1 << 30))).select("vector")
     sample = _unit(matrix(drawn.toArrow().column(0))).astype(np.float32)
-    depth = max(0, min(int(np.ceil(np.log2(max(1, count) / LEAF))), int(np.log2(max(1, len(sample)) / 8))))
+    depth = max(0, min(max(LEVELS, int(np.ceil(np.log2(max(1, count) / LEAF)))), int(np.log2(max(1, len(sample)) / 8))))
     trees = points.sparkSession.sparkContext.broadcast([_tree(sample, depth, seed) for seed in range(TREES)])
     dealt = points.select("node", "vector").mapInArrow(_leaves(trees), "tree int, leaf long, node long, unit array<float>")
     lists_ = dealt.groupBy("tree", "leaf").applyInArrow(_meet_in_leaf(NEIGHBOURS, 2 * LEAF), LISTS)
     graph = stored(lists_.groupBy(_bucket("node", buckets)).applyInArrow(_merge_lists(NEIGHBOURS), LISTS), "neighbours")
 
-    improved = count if count > LEAF else 0
+    improved = count
     while improved > SETTLED * count:
         worst = F.when(F.size("near") < NEIGHBOURS, F.lit(-2.0)).otherwise(F.array_min("score")).cast("float")
         size = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x))
@@ -240,9 +240,14 @@ STATE = ("query long, vector array<double>, seen binary, beam binary, score bina
 def search_graph(points: DataFrame, graph: DataFrame, queries: DataFrame, buckets: int) -> DataFrame:
     """``query``, ``node`` and ``score`` of the best vectors that greedy search finds from each ``query`` (a node)."""
     links = _both_ways(graph, NEIGHBOURS).groupBy("hub").agg(F.collect_list("node").alias("links"))
-    index = stored(points.select("node", "vector").join(links, points.node == links.hub, "left").select(
+    entries = points.select("node", "vector").join(links, points.node == links.hub, "left").select(
         _bucket("node", buckets).alias("bucket"), "node", "vector",
-        F.coalesce("links", F.array().cast("array<long>")).alias("links")), "search-index")
+        F.coalesce("links", F.array().cast("array<long>")).alias("links"))
+    with stored_by(entries, "bucket", buckets, "search-index") as index:
+        return _greedy_search(index, queries, buckets)
+
+
+def _greedy_search(index: DataFrame, queries: DataFrame, buckets: int) -> DataFrame:
     empty = F.lit(pack(np.zeros(0)))
     state = queries.join(index, index.node == queries.query).select(
         "query", "vector", empty.alias("seen"), empty.alias("beam"), empty.alias("score"),

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,6 +23,23 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def stored_by(df: DataFrame, column: str, buckets: int, label: str) -> Iterator[DataFrame]:
+    """Like ``stored``, hashed by ``column`` into ``buckets`` files, for steps that group by it again and again.
+
+    Spark then moves only what meets these rows, never the rows. It knows the
+    layout from the session's catalog, where the table has an entry of its own
+    until the block ends. The files stay.
+    """
+    path = fresh_dir(df.sparkSession, label)
+    name = path.rsplit("/", 1)[1].replace("-", "_")
+    df.repartition(buckets, column).write.bucketBy(buckets, column).option("path", path).saveAsTable(name, format="parquet")
+    try:
+        yield df.sparkSession.table(name)
+    finally:
+        df.sparkSession.sql(f"DROP TABLE {name}")
+
+
 def shuffle_width(df: DataFrame) -> int:
     """The session's number of shuffle partitions, which the user sizes to the data."""
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
