@@ -3,8 +3,13 @@
 A Bradley-Terry model gives every document a score; the chance that one is
 preferred to another is the logistic function of the score difference. The
 score is a weighted sum of features of the text, and the weights minimise the
-logistic loss on feature differences of (good, bad) pairs. A quantile of the
-labelled documents' scores then separates good from bad.
+logistic loss on feature differences of (good, bad) pairs. The score that puts
+most labelled documents on their side then separates good from bad.
+
+Every labelled document is learned from. They are dealt out to blocks, and each
+is compared with all documents of the other kind in its block, so the work
+grows with the documents and not with all their pairs. Tasks sum over blocks;
+only these sums reach the driver.
 
 Features describe how a text is written, not what it is about: which kinds of
 characters follow each other, how long words and lines are and how much repeats.
@@ -12,7 +17,7 @@ characters follow each other, how long words and lines are and how much repeats.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from operator import eq
 
@@ -20,11 +25,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
-#: Labelled documents that the model is fitted on, at most about.
-SAMPLE = 20_000
-#: Preference pairs drawn from them.
-PAIRS = 200_000
-PAIRS_AT_ONCE = 10_000
+from storelens.llm.storage import stored
+
+#: Labelled documents in a block, about.
+BLOCK = 1_000
+#: Steps between the lowest and the highest score at which good and bad may be parted.
+LEVELS = 10_000
 #: Score at which a document counts as good.
 THRESHOLD = 0.3
 
@@ -72,31 +78,74 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(scores + np.log(THRESHOLD / (1 - THRESHOLD)), -500, 500)))
 
 
-def fit_preferences(table: np.ndarray, good: np.ndarray, pairs: int = PAIRS, penalty: float = 1e-3) -> QualityModel:
-    """Fit a model to rows of features and whether each is good. Without both kinds all documents score the threshold."""
+def _over_blocks(blocks: DataFrame, measure: Callable[[np.ndarray, np.ndarray], np.ndarray], merge: np.ufunc = np.add) -> np.ndarray:
+    """``measure`` of every block's rows of features and which of them are good, merged over all blocks."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = None
+        for batch in batches:
+            for good, rows in zip(*batch.columns):
+                found = measure(rows.values.flatten().to_numpy().reshape(-1, FEATURES), np.array(good.as_py(), bool))
+                total = found if total is None else merge(total, found)
+        if total is not None:
+            yield pa.RecordBatch.from_arrays([pa.array([total], pa.list_(pa.float64()))], names=["total"])
+    parts = blocks.select("good", "features").mapInArrow(run, "total array<double>").toArrow().column("total")
+    return merge.reduce([part.values.to_numpy() for part in parts])
+
+
+def fit_preferences(blocks: DataFrame, penalty: float = 1e-3) -> QualityModel:
+    """Fit a model to ``blocks`` of documents: their ``features`` and whether each is ``good``.
+
+    Without both kinds all documents score the threshold.
+    """
     weights = np.zeros(FEATURES - 1)
-    if good.all() or not good.any():
-        return QualityModel(weights, weights + 1, weights, 0.0)
-    start = QualityModel(table[:, :-1].mean(axis=0), table[:, :-1].std(axis=0) + 1e-3, weights, 0.0)
-    rows = start.standard(table)
-    rng = np.random.default_rng(0)
-    better, worse = (rng.choice(np.flatnonzero(kind), pairs) for kind in (good, ~good))
-    for _ in range(25):  # Newton's method on the logistic loss, a few pairs at a time
-        slope, curve = penalty * weights, penalty * np.eye(len(weights))
-        for a in range(0, pairs, PAIRS_AT_ONCE):
-            differ = rows[better[a:a + PAIRS_AT_ONCE]] - rows[worse[a:a + PAIRS_AT_ONCE]]
-            wrong = 1 / (1 + np.exp(np.clip(differ @ weights, -500, 500)))
-            slope -= differ.T @ wrong / pairs
-            curve += (differ * (wrong * (1 - wrong))[:, None]).T @ differ / pairs
-        step = np.linalg.solve(curve, slope)
+    blank = QualityModel(weights, weights + 1, weights, 0.0)
+    if blocks.isEmpty():
+        return blank
+
+    def moments(table: np.ndarray, good: np.ndarray) -> np.ndarray:
+        values = table[:, :-1]
+        return np.concatenate([[len(good), good.sum(), good.sum() * (~good).sum()], values.sum(axis=0), (values ** 2).sum(axis=0)])
+
+    (count, _, pairs), sums, squares = np.split(_over_blocks(blocks, moments), [3, 2 + FEATURES])
+    if not pairs:
+        return blank
+    mean = sums / count
+    start = replace(blank, mean=mean, spread=np.sqrt(np.maximum(squares / count - mean ** 2, 0)) + 1e-3)
+
+    def descent(table: np.ndarray, good: np.ndarray) -> np.ndarray:
+        """Slope and curvature of the loss, summed over all pairs of a block."""
+        rows = start.standard(table)
+        better, worse = rows[good], rows[~good]
+        wrong = 1 / (1 + np.exp(np.clip((better @ weights)[:, None] - worse @ weights, -500, 500)))
+        bend = wrong * (1 - wrong)
+        mixed = better.T @ bend @ worse
+        curve = (better.T * bend.sum(axis=1)) @ better + (worse.T * bend.sum(axis=0)) @ worse - mixed - mixed.T
+        return np.concatenate([wrong.sum(axis=0) @ worse - wrong.sum(axis=1) @ better, curve.ravel()])
+
+    for _ in range(25):  # Newton's method on the logistic loss
+        slope, curve = np.split(_over_blocks(blocks, descent) / pairs, [len(weights)])
+        step = np.linalg.solve(curve.reshape(len(weights), -1) + penalty * np.eye(len(weights)), slope + penalty * weights)
         weights = weights - step
         if np.abs(step).max() < 1e-6:
             break
-    scores = rows @ weights
-    # The quantile that puts most labelled documents on their side; the middle one, if several do.
-    levels = np.quantile(scores, np.linspace(0, 1, 1_001))
-    right = np.searchsorted(np.sort(scores[~good]), levels) - np.searchsorted(np.sort(scores[good]), levels)
-    return replace(start, weights=weights, cut=float(levels[right == right.max()].mean()))
+    return replace(start, weights=weights, cut=_best_cut(blocks, replace(start, weights=weights)))
+
+
+def _best_cut(blocks: DataFrame, model: QualityModel) -> float:
+    """The score that puts most documents on their side; the middle one, if several do."""
+    def ends(table: np.ndarray, good: np.ndarray) -> np.ndarray:
+        scores = model.standard(table) @ model.weights
+        return np.array([-scores.min(), scores.max()])
+
+    low, high = _over_blocks(blocks, ends, np.maximum) * (-1, 1)
+    levels = np.linspace(low, high, LEVELS + 1)
+
+    def right(table: np.ndarray, good: np.ndarray) -> np.ndarray:
+        scores = model.standard(table) @ model.weights
+        return (np.searchsorted(np.sort(scores[~good]), levels) - np.searchsorted(np.sort(scores[good]), levels)).astype(float)
+
+    found = _over_blocks(blocks, right)
+    return float(levels[found == found.max()].mean())
 
 
 def _features_of(docs: DataFrame, text_col: str, keep: list[str]) -> DataFrame:
@@ -109,25 +158,21 @@ def _features_of(docs: DataFrame, text_col: str, keep: list[str]) -> DataFrame:
     return source.mapInArrow(run, ", ".join(["features array<double>", *(f"`{c}` {source.schema[c].dataType.simpleString()}" for c in keep)]))
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, learn_from: Column, id_col: str = "doc_id", text_col: str = "text",
-                sample: int = SAMPLE) -> QualityModel:
-    """Fit a model on labelled documents; ``learn_from`` selects rows of ``labels`` (``doc_id``, ``quality`` 0 or 1).
+def fit_quality(docs: DataFrame, labels: DataFrame, learn_from: Column, id_col: str = "doc_id", text_col: str = "text") -> QualityModel:
+    """Fit a model on all labelled documents; ``learn_from`` selects rows of ``labels`` (``doc_id``, ``quality`` 0 or 1).
 
-    At most about ``sample`` labelled rows are used, chosen by a hash of their
-    id. Labels that are null or neither 0 nor 1 are ignored, and of documents that
+    Labels that are null or neither 0 nor 1 are ignored, and of documents that
     share an id one is learned from.
     """
     labels = labels.where(learn_from & F.col("quality").isin(0, 1)).select(
         F.col("doc_id").cast("long").alias("_labelled"), (F.col("quality") == 1).alias("good")).dropna()
-    share = sample / max(sample, labels.count())
-    chosen = labels.where(F.pmod(F.xxhash64("_labelled"), F.lit(1 << 30)) <= int(share * (1 << 30)))
-    # The sample is bounded, so it can go to the documents instead of shuffling their texts.
-    texts = docs.select(F.col(id_col).cast("long").alias("_labelled"), F.col(text_col)).join(F.broadcast(chosen), "_labelled")
-    # Of documents that share an id one counts, so no more rows come back than were chosen.
-    first = _features_of(texts, text_col, ["_labelled", "good"]).groupBy("_labelled").agg(F.min(F.struct("features", "good")).alias("row"))
-    rows = first.select("_labelled", "row.*").toArrow().sort_by("_labelled")
-    flat = rows.column("features").combine_chunks().flatten().to_numpy()
-    return fit_preferences(flat.reshape(-1, FEATURES), rows.column("good").to_numpy().astype(bool))
+    # The features are much smaller than the texts, so they are what meets the labels.
+    known = _features_of(docs.select(F.col(id_col).cast("long").alias("_labelled"), F.col(text_col)), text_col, ["_labelled"])
+    first = known.join(labels, "_labelled").groupBy("_labelled").agg(F.min(F.struct("features", "good")).alias("row"))
+    block = F.pmod(F.xxhash64("_labelled"), F.lit(max(1, -(-labels.count() // BLOCK))))
+    blocks = first.groupBy(block.alias("block")).agg(
+        F.sort_array(F.collect_list(F.struct("_labelled", "row.good", "row.features"))).alias("rows"))
+    return fit_preferences(stored(blocks.select("rows.good", "rows.features"), "labelled-features"))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text") -> DataFrame:

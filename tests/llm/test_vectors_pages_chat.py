@@ -176,6 +176,13 @@ def test_quality_on_held_out_labels(spark):
     assert unlabelled.where("predicted = 1").count() == 202
 
 
+def test_quality_learns_from_every_label(spark):
+    # Every 210th text, made up like the others, is in capitals.
+    docs = spark.range(21_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 210 == 0, "AB").otherwise("a b c").alias("text"))
+    model = fit_quality(docs, docs.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("quality")), F.lit(True))
+    assert model.mean[2 * 9 + 2] == pytest.approx(1 / 210, rel=1e-9)
+
+
 def brute_perspectives(rows, part_turns):
     whole = {}
     for conv_id, turn, role, text in rows:
