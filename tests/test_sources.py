@@ -122,3 +122,15 @@ def test_sizing_scales_partitions_with_the_shuffle():
     huge = sizing(40 * 1024 ** 4, cores=4000)
     assert huge["spark.sql.shuffle.partitions"] == "163840"
     assert sizing(2 * 1024 ** 4, cores=4000)["spark.sql.shuffle.partitions"] == "12000"
+
+
+def test_reports_bound_the_data_of_a_task(spark, tmp_path):
+    from storelens import jobs
+
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    plain, tuned = spark.newSession(), spark.newSession()
+    tuned.conf.set(size, "1234567")
+    for session in (plain, tuned):
+        jobs.warehouse(session, str(tmp_path))
+    assert int(plain.conf.get(size)) == 16 * 1024 ** 2
+    assert tuned.conf.get(size) == "1234567"
