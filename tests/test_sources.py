@@ -131,6 +131,6 @@ def test_reports_bound_the_data_of_a_task(spark, tmp_path):
     plain, tuned = spark.newSession(), spark.newSession()
     tuned.conf.set(size, "1234567")
     for session in (plain, tuned):
-        jobs.warehouse(session, str(tmp_path))
+        jobs.warehouse(session, "", warehouse_dir=str(tmp_path))
     assert int(plain.conf.get(size)) == 16 * 1024 ** 2
     assert tuned.conf.get(size) == "1234567"
