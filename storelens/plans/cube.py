@@ -20,17 +20,18 @@ def sales_cube(wh: Warehouse) -> DataFrame:
     Distinct buyers cannot be added up from finer levels. So the lines are
     first summed per buyer, month and genre, then per buyer at every level;
     counting those rows gives the distinct buyers, and each step combines
-    within tasks before it shuffles. NULL dates, countries and genres are
+    within tasks before it shuffles. Invoices meet their customers before the
+    lines, which are four times as many. NULL dates, countries and genres are
     groups of their own, told apart from totals by ``time_level``,
     ``all_countries`` and ``all_genres``.
     """
     invoices = wh.fact_invoice.select("invoiceid", "customerid", F.year("invoicedate").cast("int").alias("year"),
-                                      F.month("invoicedate").cast("int").alias("month"))
+                                      F.month("invoicedate").cast("int").alias("month")) \
+        .join(wh.dim_customer.select("customerid", "country"), "customerid")
     tracks = wh.dim_track.select(F.col("track_id").alias("trackid"), "genre_name")
     amount = F.coalesce(F.col("unitprice") * F.col("quantity"), F.lit(0))
     per_buyer = (wh.fact_invoiceline.select("invoiceid", "trackid", amount.alias("amount"))
-                 .join(invoices, "invoiceid").join(wh.dim_customer.select("customerid", "country"), "customerid")
-                 .join(tracks, "trackid")
+                 .join(invoices, "invoiceid").join(tracks, "trackid")
                  .groupBy("customerid", "country", "year", "month", "genre_name")
                  .agg(F.sum("amount").alias("revenue"), F.count(F.lit(1)).alias("lines")))
     levels = [[F.col(c) for c in ("customerid", *time, *country, *genre)]
