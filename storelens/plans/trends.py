@@ -17,10 +17,13 @@ from storelens.plans.warehouse import Warehouse
 
 
 def _customer_lines(wh: Warehouse) -> DataFrame:
-    """Invoice lines with invoice date and customer, all matches inner."""
-    inv = wh.fact_invoice.select("invoiceid", "customerid", "invoicedate")
-    return wh.fact_invoiceline.select("invoiceid", "trackid", "unitprice", "quantity") \
-        .join(inv, "invoiceid", "inner").join(wh.dim_customer.select("customerid"), "customerid", "inner")
+    """Invoice lines with invoice date and customer, all matches inner.
+
+    Invoices meet their customers first: they are a quarter of the lines, so the lines are shuffled once.
+    """
+    inv = wh.fact_invoice.select("invoiceid", "customerid", "invoicedate") \
+        .join(wh.dim_customer.select("customerid"), "customerid", "inner")
+    return wh.fact_invoiceline.select("invoiceid", "trackid", "unitprice", "quantity").join(inv, "invoiceid", "inner")
 
 
 def _with_name(sales: DataFrame, wh: Warehouse, name: str) -> DataFrame:
