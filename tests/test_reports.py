@@ -1,11 +1,13 @@
 """Reports on small warehouses built here, with hand-worked results."""
 
 import datetime as dt
+import itertools
+import re
 from decimal import Decimal as D
 
 import pytest
 
-from storelens.plans import recommend, reports, trends
+from storelens.plans import cube, recommend, reports, trends
 from storelens.plans.warehouse import Warehouse
 
 CUSTOMER = ("customerid bigint, firstname string, lastname string, email string, domain string, company string, "
@@ -169,3 +171,29 @@ def test_artist_trend_fills_missing_months_across_years(spark):
                    ("Y", 2024, 1, D("7.00"), 7.0, None, False, False)]
     skipped = trends.artist_monthly_trend(w).where("artist_name = 'X'").count()
     assert skipped == 2
+
+
+def test_lines_are_not_shuffled_again_for_their_customers(spark, tmp_path):
+    made = {
+        "fact_invoice": "invoiceid bigint, customerid bigint, invoicedate timestamp_ntz, total decimal(18,2)",
+        "fact_invoiceline": "invoicelineid bigint, invoiceid bigint, trackid bigint, unitprice decimal(18,2), quantity int",
+        "dim_customer": "customerid bigint, country string",
+        "dim_track": "track_id bigint, artist_name string, genre_name string"}
+    # Read from files: Spark drops joins with tables that it knows to be empty.
+    for name, columns in made.items():
+        spark.createDataFrame([], columns).write.parquet(f"{tmp_path}/{name}")
+    w = Warehouse.from_path(spark, str(tmp_path))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for report in (cube.sales_cube(w), trends.artist_monthly_trend(w), trends.artist_growth_potential(w),
+                       reports.country_genre_sales(w)):
+            plan = report._jdf.queryExecution().executedPlan().toString().splitlines()
+            depth = [len(line) - len(line.lstrip(" :+-")) for line in plan]
+            shuffles = [i for i, line in enumerate(plan) if re.search(r"hashpartitioning\(customerid#\d+L, \d+\)", line)]
+            assert shuffles
+            for i in shuffles:
+                below = itertools.takewhile(lambda j: depth[j] > depth[i], range(i + 1, len(plan)))
+                assert not any("trackid" in plan[j] for j in below)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
