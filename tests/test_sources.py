@@ -134,3 +134,19 @@ def test_reports_bound_the_data_of_a_task(spark, tmp_path):
         jobs.warehouse(session, "", warehouse_dir=str(tmp_path))
     assert int(plain.conf.get(size)) == 16 * 1024 ** 2
     assert tuned.conf.get(size) == "1234567"
+
+
+def test_tasks_do_not_grow_where_a_session_has_few_partitions(spark, tmp_path):
+    from storelens import jobs
+
+    first, usual = "spark.sql.adaptive.coalescePartitions.initialPartitionNum", "spark.sql.shuffle.partitions"
+    few, tuned = spark.newSession(), spark.newSession()
+    few.conf.set(usual, "24")
+    tuned.conf.set(first, "50")
+    for session in (few, tuned):
+        jobs.warehouse(session, "", warehouse_dir=str(tmp_path))
+    assert (few.conf.get(first), few.conf.get(usual)) == ("200", "24")
+    assert tuned.conf.get(first) == "50"
+    few.conf.set(usual, "1000")
+    jobs.warehouse(few, "", warehouse_dir=str(tmp_path))
+    assert few.conf.get(first, None) in (None, "1000")
