@@ -4,6 +4,8 @@ Every other column of an approximate job is exact and must equal the exact
 statement's value.
 """
 
+import re
+
 import duckdb
 import pytest
 
@@ -52,3 +54,18 @@ def test_estimates_within_five_percent(spark, dataset, name, stored):
         for c in cols:
             if c != "approx_customers":
                 assert norm(row[c]) == norm(want[c]), (k, c)
+
+
+def test_reach_starts_with_many_partitions_in_a_session_with_few(spark, tmp_path):
+    made = {
+        "fact_invoice": "invoiceid bigint, customerid bigint, invoicedate timestamp_ntz, total decimal(18,2)",
+        "fact_invoiceline": "invoicelineid bigint, invoiceid bigint, trackid bigint, unitprice decimal(18,2), quantity int",
+        "dim_customer": "customerid bigint", "dim_track": "track_id bigint, artist_name string, genre_name string"}
+    for name, columns in made.items():
+        spark.createDataFrame([], columns).write.parquet(f"{tmp_path}/{name}")
+    few = spark.newSession()
+    few.conf.set("spark.sql.shuffle.partitions", "4")
+    few.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    report = jobs.seasonal_genre_reach_approx(few, "", warehouse_dir=str(tmp_path))
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert set(re.findall(r"hashpartitioning\(.*, (\d+)\)", plan)) == {"200"}
