@@ -11,6 +11,30 @@ from storelens.plans.recommend import owned_tracks, popularity_key
 from storelens.plans.warehouse import Warehouse
 
 
+#: Most bought tracks that are offered to customers without a shuffle.
+HEAD = 1000
+
+
+def unowned_best_sellers(owned: DataFrame, buyers: DataFrame, k: int) -> DataFrame:
+    """``customer_id, track_id``: the ``k`` most bought tracks that each customer does not own, ties to the smaller id.
+
+    Nearly all customers want the same few tracks, so these are sent to them, not joined by a shuffle that would
+    put all customers into a few tasks. Who owns nearly all of the ``HEAD`` first tracks is given later ones
+    too, as many as the customer owns plus ``k`` in all; some of these may be owned.
+    """
+    ranked = ordered_position(buyers.withColumn("store", F.lit(1)), "store", popularity_key("buyers")).select("position", "track_id")
+    head = F.broadcast(ranked.where(F.col("position") <= HEAD))
+    wanted = (F.col("owned") + k).alias("wanted")
+    free = F.array_except(F.sequence(F.lit(1).cast("bigint"), F.least("wanted", F.lit(HEAD))), "taken")
+    offers = owned.join(head, "track_id", "left").groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("owned"), F.collect_list("position").alias("taken")).select("customer_id", wanted, "taken") \
+        .select("customer_id", "wanted", F.slice(free, 1, k).alias("free"))
+    early = offers.select("customer_id", F.explode("free").alias("position")).join(head, "position")
+    late = offers.where((F.size("free") < k) & (F.col("wanted") > HEAD)).select(
+        "customer_id", F.explode(F.sequence(F.lit(HEAD + 1).cast("bigint"), "wanted")).alias("position")).join(ranked, "position")
+    return early.unionByName(late).select("customer_id", "track_id")
+
+
 def recommend_learned_tracks(wh: Warehouse, k: int = 6, partners: int = 20) -> DataFrame:
     """Each buyer's ``k`` unbought tracks with the highest learned score.
 
@@ -18,18 +42,15 @@ def recommend_learned_tracks(wh: Warehouse, k: int = 6, partners: int = 20) -> D
     each of its ``partners`` most frequent partners on the same invoice. A
     track's score for a customer is the mean of that share over the tracks the
     customer owns, plus the share of all buyers who own the track. Scored are
-    the partners of owned tracks and the store's most bought tracks, as many as
-    the customer owns plus ``k``, so nobody runs short while unbought tracks
+    the partners of owned tracks and the store's ``k`` most bought tracks that
+    the customer does not own, so nobody runs short while unbought tracks
     remain. The work grows with purchases, not with customers times tracks.
     """
     owned = owned_tracks(wh).join(wh.dim_track.select("track_id"), "track_id", "left_semi")
     buyers = owned.groupBy("track_id").agg(F.count(F.lit(1)).alias("buyers"))
     customers = owned.groupBy("customer_id").agg(F.count(F.lit(1)).alias("owned"))
 
-    ranked = ordered_position(buyers.withColumn("store", F.lit(1)), "store", popularity_key("buyers"))
-    wanted = customers.select("customer_id", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("owned") + k))
-                              .alias("position"))
-    popular = wanted.join(ranked, "position").select("customer_id", "track_id", F.lit(0.0).alias("share"))
+    popular = unowned_best_sellers(owned, buyers, k).withColumn("share", F.lit(0.0))
     rules = tracks_bought_together(wh, partners).select("track_id", "partner_id", "confidence")
     related = owned.join(rules, "track_id").select(
         "customer_id", F.col("partner_id").alias("track_id"), F.col("confidence").alias("share"))

@@ -138,6 +138,20 @@ def test_learned_tracks_cover_every_buyer_without_owned_or_unsold_tracks(spark):
     assert got == {(1, 1): 3, (1, 2): 4, (2, 1): 2, (2, 2): 3, (2, 3): 4, (3, 1): 1, (3, 2): 2}
 
 
+def test_each_buyer_gets_only_the_best_sellers_that_they_lack(spark, monkeypatch):
+    owned = {c: {t for t in range(1, 13) if t <= 10 - c or t % 5 == c % 5} for c in range(1, 10)}
+    pairs = spark.createDataFrame([(c, t) for c, ts in owned.items() for t in ts], "customer_id bigint, track_id bigint")
+    buyers = pairs.groupBy("track_id").agg(F.count(F.lit(1)).alias("buyers"))
+    sold = [r.track_id for r in buyers.orderBy(F.desc("buyers"), "track_id").collect()]
+    best = {(c, t) for c, have in owned.items() for t in [t for t in sold if t not in have][:2]}
+
+    assert sorted(map(tuple, taste.unowned_best_sellers(pairs, buyers, 2).collect())) == sorted(best)
+    # Past a short list of best sellers, owned tracks may come along, but none of the best is missing.
+    monkeypatch.setattr(taste, "HEAD", 3)
+    got = [tuple(r) for r in taste.unowned_best_sellers(pairs, buyers, 2).collect()]
+    assert best <= set(got) and len(got) == len(set(got))
+
+
 def test_learned_tracks_hit_at_least_half_as_often_as_the_best_sellers(spark, data_root):
     w = jobs.warehouse(spark, f"{data_root}/sf0.01")
     hidden = evaluation.latest_invoices(w).cache()
