@@ -9,7 +9,7 @@ import re
 import duckdb
 import pytest
 
-from storelens import jobs
+from storelens import jobs, session
 from storelens.oracle import exact_statement
 from storelens.sources.staging import STAGING_TABLES
 from tests.conftest import norm
@@ -69,3 +69,23 @@ def test_reach_starts_with_many_partitions_in_a_session_with_few(spark, tmp_path
     report = jobs.seasonal_genre_reach_approx(few, "", warehouse_dir=str(tmp_path))
     plan = report._jdf.queryExecution().executedPlan().toString()
     assert set(re.findall(r"hashpartitioning\(.*, (\d+)\)", plan)) == {"200"}
+
+
+def test_lines_of_a_hit_track_are_split_once_they_exceed_a_task(spark, tmp_path, monkeypatch):
+    # The hit's lines take about 300 KB in a shuffle: more than one task's share, less than four.
+    monkeypatch.setattr(session, "TASK_BYTES", 128 * 1024)
+    made = {
+        "fact_invoice": "id AS invoiceid, xxhash64(id) AS customerid, timestamp_ntz'2024-07-01' AS invoicedate, 1.00BD AS total",
+        "fact_invoiceline": "id AS invoicelineid, id AS invoiceid, if(id < 30000, 1, id) AS trackid, 0.99BD AS unitprice, 1 AS quantity",
+        "dim_customer": "id AS customerid",
+        "dim_track": "id AS track_id, 'Artist' AS artist_name, 'Rock' AS genre_name"}
+    for name, columns in made.items():
+        spark.sql(f"SELECT {columns} FROM range(30100)").write.parquet(f"{tmp_path}/{name}")
+    own = spark.newSession()
+    own.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    own.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1KB")
+    report = jobs.seasonal_genre_reach_approx(own, "", warehouse_dir=str(tmp_path))
+    (row,) = report.collect()
+    assert (row.season, row.genre_name, float(row.total_revenue)) == ("summer", "Rock", 29799.0)
+    assert abs(row.approx_customers - 30100) <= 0.05 * 30100
+    assert "skew=true" in report._jdf.queryExecution().executedPlan().toString()
