recommend_popular_tracks: sum each customer's purchases once

Symptom: the query shuffled three times as many bytes as its tables hold.
Evidence: the invoice lines were joined twice to count the sales that order the catalog. Favourite genres and owned tracks then shuffled the purchases by track separately, and owned tracks were shuffled again to check the later offers.
Fix: the sales per track are kept while the catalog is numbered. Purchases are summed per customer and track, and that one shuffle now gives favourite genres, owned tracks and the check of later offers.
Effect: at 1 GB of input CPU 1069 -> 833 s, shuffle 3.22 -> 2.05 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.55 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 340 -> 285 MB; at 6 GB of input CPU 4397 -> 2843 s, shuffle 21.36 -> 13.48 GB, spill 0.00 -> 0.00 GB, read 4.80 -> 3.29 GB, longest task 101 -> 103 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 1058 -> 811 s, shuffle 2.84 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.54 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 473 -> 338 MB.

@@ -33,32 +33,42 @@ _ID_SPAN = Decimal(10) ** 20
 HEAD = 32
 
 
-def customer_genre_lines(wh: Warehouse) -> DataFrame:
-    """Each customer's purchased lines with the track's genre; all matches inner."""
-    cust = wh.dim_customer.select("customerid")
-    inv = wh.fact_invoice.select("invoiceid", "customerid")
-    lines = wh.fact_invoiceline.select("invoiceid", "trackid")
-    tracks = wh.dim_track.select(F.col("track_id").alias("trackid"), "genre_name")
-    return cust.join(inv, "customerid", "inner").join(lines, "invoiceid", "inner").join(tracks, "trackid", "inner")
+def customer_genre_lines(wh: Warehouse, purchases: DataFrame | None = None, tracks: DataFrame | None = None) -> DataFrame:
+    """Each customer's purchased lines with the track's genre; all matches inner.
 
+    ``purchases`` summed from the lines and ``tracks`` with more columns can take the place of the lines and the catalog.
+    They meet on ``track_id``.
+    """
+    if purchases is None:
+        cust = wh.dim_customer.select("customerid")
+        inv = wh.fact_invoice.select("invoiceid", "customerid")
+        lines = wh.fact_invoiceline.select("invoiceid", F.col("trackid").alias("track_id"))
+        purchases = cust.join(inv, "customerid", "inner").join(lines, "invoiceid", "inner") \
+            .withColumnRenamed("customerid", "customer_id")
+    if tracks is None:
+        tracks = wh.dim_track.select("track_id", F.col("genre_name").alias("genre"))
+    return purchases.join(tracks, "track_id", "inner")
 
-def favorite_genres(wh: Warehouse, k: int = 2) -> DataFrame:
-    """Each customer's k genres with the most purchased lines, ties by genre name."""
-    counts = customer_genre_lines(wh).where(F.col("genre_name").isNotNull()) \
-        .groupBy("customerid", "genre_name").agg(F.count(F.lit(1)).alias("purchase_count"))
-    top = first_k_per_group(counts, "customerid", [F.desc("purchase_count"), F.asc("genre_name")], k,
-                            out="genre_rank")
-    return top.select(F.col("customerid").alias("customer_id"), F.col("genre_name").alias("genre"),
-                      "purchase_count", F.col("genre_rank").cast("int"))
+
+def favorite_genres(wh: Warehouse, k: int = 2, counts: DataFrame | None = None) -> DataFrame:
+    """Each customer's k genres with the most purchased lines, ties by genre name.
+
+    A caller that has ``customer_id, genre, purchase_count`` already passes them as ``counts``; their other columns are kept.
+    """
+    if counts is None:
+        counts = customer_genre_lines(wh).where(F.col("genre").isNotNull()) \
+            .groupBy("customer_id", "genre").agg(F.count(F.lit(1)).alias("purchase_count"))
+    top = first_k_per_group(counts, "customer_id", [F.desc("purchase_count"), F.asc("genre")], k, out="genre_rank")
+    return top.withColumn("genre_rank", F.col("genre_rank").cast("int"))
 
 
 def owned_tracks(wh: Warehouse) -> DataFrame:
-    """Distinct ``(customer_id, track_id)`` pairs the customer has bought."""
+    """Distinct ``(customer_id, track_id)`` pairs the customer has bought, and on how many ``lines``."""
     cust = wh.dim_customer.select("customerid")
     inv = wh.fact_invoice.select("invoiceid", "customerid")
     lines = wh.fact_invoiceline.select("invoiceid", "trackid").where(F.col("trackid").isNotNull())
     return cust.join(inv, "customerid", "inner").join(lines, "invoiceid", "inner") \
-        .select(F.col("customerid").alias("customer_id"), F.col("trackid").alias("track_id")).distinct()
+        .groupBy(F.col("customerid").alias("customer_id"), F.col("trackid").alias("track_id")).agg(F.count(F.lit(1)).alias("lines"))
 
 
 def popularity_key(count: str) -> Column:
@@ -74,7 +84,9 @@ def numbered_catalog(wh: Warehouse, order: str = "catalog") -> DataFrame:
     if order == "catalog":
         key = F.col("track_id").cast("decimal(38,0)")
     elif order == "popularity":
-        sold = track_sales(wh).select(F.col("trackid").alias("track_id"), "total_sales")
+        # One row per track, kept because numbering reads its input more than once.
+        shared_dir(wh.spark)
+        sold = track_sales(wh).select(F.col("trackid").alias("track_id"), "total_sales").checkpoint()
         tracks = tracks.join(sold, "track_id", "left")
         key = popularity_key("total_sales")
     else:
@@ -91,24 +103,28 @@ def recommend_tracks(wh: Warehouse, genres: int = 2, per_genre: int = 3, order:
     """
     shared_dir(wh.spark)
     catalog = numbered_catalog(wh, order).checkpoint()
-    owned = owned_tracks(wh).join(catalog.select("track_id", "genre", "position"), "track_id").select("customer_id", "genre", "position")
-    held = owned.groupBy("customer_id", "genre").agg(
-        F.count("*").alias("owned"), F.collect_list(F.when(F.col("position") <= HEAD, F.col("position"))).alias("taken"))
+    owned = owned_tracks(wh)
+    bought = customer_genre_lines(wh, owned, catalog.select("track_id", "genre", "position"))
+    held = bought.groupBy("customer_id", "genre").agg(
+        F.sum("lines").alias("purchase_count"), F.count(F.lit(1)).alias("owned"),
+        F.collect_list(F.when(F.col("position") <= HEAD, F.col("position"))).alias("taken"))
 
     track = F.struct("position", "track_id", "track_name")
     heads = catalog.where(F.col("position") <= HEAD).groupBy("genre").agg(F.sort_array(F.collect_list(track)).alias("head"))
     head_of = heads.agg(F.map_from_entries(F.collect_list(F.struct("genre", "head")))).scalar()
-    offer = favorite_genres(wh, genres).select("customer_id", "genre").join(held, ["customer_id", "genre"], "left").withColumn(
-        "head", F.try_element_at(head_of, F.col("genre")))
-    taken = F.coalesce("taken", F.array().cast("array<bigint>"))
-    offer = offer.withColumn("free", F.filter("head", lambda t: ~F.array_contains(taken, t["position"])))
-    early = offer.select("customer_id", "genre", F.explode(F.slice("free", 1, per_genre)).alias("track")).select(
-        "customer_id", "genre", "track.track_id", "track.track_name")
-
+    head = F.try_element_at(head_of, F.col("genre"))
+    offer = favorite_genres(wh, genres, held).withColumn("free", F.array_except(head["position"], "taken"))
+    lacking = per_genre - F.size("free")
     # A list shorter than HEAD holds the whole genre.
-    short = offer.where((F.size("free") < per_genre) & (F.size("head") == HEAD)).select(
-        "customer_id", "genre", (per_genre - F.size("free")).alias("lacking"),
-        F.explode(F.sequence(F.lit(HEAD + 1).cast("bigint"), F.greatest(F.col("owned") + per_genre, F.lit(HEAD + 1)))).alias("position"))
-    later = short.join(catalog, ["genre", "position"]).join(owned, ["customer_id", "genre", "position"], "left_anti")
-    picked = first_k_per_group(later, ["customer_id", "genre"], ["position"], per_genre).where("row_number <= lacking")
-    return early.union(picked.select("customer_id", "genre", "track_id", "track_name"))
+    later = F.when((lacking > 0) & (F.size(head) == HEAD),
+                   F.sequence(F.lit(HEAD + 1).cast("bigint"), F.greatest(F.col("owned") + per_genre, F.lit(HEAD + 1))))
+    # Everyone's positions are listed the same way, so that Spark works out the offers once for both kinds of customers.
+    wanted = offer.select("customer_id", "genre", lacking.alias("lacking"), F.explode(
+        F.concat(F.slice("free", 1, per_genre), F.coalesce(later, F.array().cast("array<bigint>")))).alias("position"))
+    early = wanted.where("lacking <= 0").withColumn("track", F.get(head, F.col("position") - 1)).select(
+        "customer_id", "genre", "track.track_id", "track.track_name")
+    # Not an anti-join, which would leave out ``lines`` and so make Spark group the purchases a second time.
+    unowned = wanted.where("lacking > 0").join(catalog, ["genre", "position"]) \
+        .join(owned, ["customer_id", "track_id"], "left").where("lines IS NULL")
+    late = first_k_per_group(unowned, ["customer_id", "genre"], ["position"], per_genre)
+    return early.union(late.select("customer_id", "genre", "track_id", "track_name"))

@@ -103,6 +103,38 @@ def test_recommendations_equal_brute_force(spark, data_root, monkeypatch, head):
     assert sorted(map(tuple, fast.collect())) == sorted(map(tuple, brute.collect()))
 
 
+def test_recommendations_pass_over_incomplete_and_repeated_rows(spark):
+    d = dt.datetime(2024, 1, 1)
+    sold = [(1, t) for t in (1, 1, 6, None, 99, 10, 10, 10)] + [(2, 4), (None, 5), (3, 5)]
+    w = wh(spark, customers=[customer(1), customer(1), customer(2), customer(None)], invoices=[(1, 1, d, D(1)), (2, None, d, D(1))],
+           lines=[(i, invoice, t, D(1), 1) for i, (invoice, t) in enumerate(sold)],
+           tracks=[*_catalog(), (10, "t10", 1, 1, "X", 1, None, D(1)), (None, "t", 1, 1, "X", 1, None, D(1))])
+    got = [(r.genre, r.track_id) for r in recommend.recommend_tracks(w, order="popularity").collect() if r.customer_id == 1]
+    # Track 4 was sold, if to nobody known. Lines without an invoice do not count for track 5.
+    assert sorted(got) == [("Jazz", 7), ("Jazz", 8), ("Rock", 2), ("Rock", 3), ("Rock", 4)]
+
+
+def test_recommendations_look_up_purchases_once(spark, tmp_path):
+    for name, columns in {"fact_invoice": INVOICE, "fact_invoiceline": LINE, "dim_customer": CUSTOMER, "dim_track": TRACK}.items():
+        spark.createDataFrame([], columns).write.parquet(f"{tmp_path}/{name}")
+    w = Warehouse.from_path(spark, str(tmp_path))
+    # Without adaptive execution the plan shows which shuffles are used again.
+    plain = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in plain}
+    for key, value in plain.items():
+        spark.conf.set(key, value)
+    try:
+        catalog = recommend.numbered_catalog(w, "popularity")._jdf.queryExecution().executedPlan().toString()
+        plan = recommend.recommend_tracks(w, order="popularity")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    # Numbering reads the sales of the tracks, not the lines.
+    assert "invoiceid" not in catalog
+    # Customers, invoices and lines are read once, and lines are summed before they meet the catalog.
+    assert plan.count("FileScan") == 3 and not re.search(r"Exchange hashpartitioning\(trackid#\d+L, \d+\)", plan)
+
+
 def test_artist_trend_and_growth(spark):
     revenue = [10, 40, 40, 35, 50]
     inv = [(m, 1, dt.datetime(2024, m, 1), D(r)) for m, r in zip(range(1, 6), revenue)]
