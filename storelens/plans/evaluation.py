evaluate_recommendations: find hits in lines that are already shuffled

Symptom: the query shuffled nearly three times as many bytes as its tables hold.
Evidence: the invoice lines were read and shuffled by invoice twice in one plan, once for the recommendations and once to look up what customers bought on their hidden invoice. The two differed only in a column name.
Fix: the lines keep their column names up to the join with the hidden invoices, so Spark uses the first shuffle again.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1436 -> 980 s, shuffle 4.12 -> 2.32 GB, spill 0.00 -> 0.00 GB, read 1.14 -> 0.69 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 338 -> 356 MB; at 6 GB of input CPU 6421 -> 3774 s, shuffle 28.35 -> 16.51 GB, spill 0.00 -> 0.00 GB, read 6.82 -> 4.12 GB, longest task 110 -> 111 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 1431 -> 960 s, shuffle 3.60 -> 2.04 GB, spill 0.09 -> 0.00 GB, read 1.12 -> 0.68 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 1021 -> 1079 MB.

@@ -36,8 +36,9 @@ def hit_rate(recommended: DataFrame, hidden: DataFrame, lines: DataFrame, method
     ``recommended`` has ``customer_id, track_id``. Repeated lines make one hit.
     The rate is NULL when no such customer has a recommendation.
     """
-    bought = lines.select("invoiceid", F.col("trackid").alias("track_id")).join(hidden, "invoiceid") \
-        .select("customer_id", "track_id", F.lit(1).alias("hit")).distinct()
+    # Lines keep their column names up to the join: only then can Spark use the shuffle that the recommendations made of them.
+    bought = lines.select("invoiceid", "trackid").join(hidden, "invoiceid") \
+        .select("customer_id", F.col("trackid").alias("track_id"), F.lit(1).alias("hit")).distinct()
     per_customer = recommended.join(hidden.select("customer_id"), "customer_id", "left_semi") \
         .join(bought, ["customer_id", "track_id"], "left").groupBy("customer_id") \
         .agg(F.count(F.lit(1)).alias("recommendations"), F.count("hit").alias("hits"))

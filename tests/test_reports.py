@@ -7,7 +7,7 @@ from decimal import Decimal as D
 
 import pytest
 
-from storelens.plans import cube, recommend, reports, trends
+from storelens.plans import cube, evaluation, recommend, reports, trends
 from storelens.plans.warehouse import Warehouse
 
 CUSTOMER = ("customerid bigint, firstname string, lastname string, email string, domain string, company string, "
@@ -114,27 +114,38 @@ def test_recommendations_pass_over_incomplete_and_repeated_rows(spark):
     assert sorted(got) == [("Jazz", 7), ("Jazz", 8), ("Rock", 2), ("Rock", 3), ("Rock", 4)]
 
 
-def test_recommendations_look_up_purchases_once(spark, tmp_path):
+@pytest.fixture
+def empty_store(spark, tmp_path):
+    """A stored warehouse in a session whose plans show which shuffles are used again."""
     for name, columns in {"fact_invoice": INVOICE, "fact_invoiceline": LINE, "dim_customer": CUSTOMER, "dim_track": TRACK}.items():
         spark.createDataFrame([], columns).write.parquet(f"{tmp_path}/{name}")
-    w = Warehouse.from_path(spark, str(tmp_path))
-    # Without adaptive execution the plan shows which shuffles are used again.
-    plain = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
-    before = {key: spark.conf.get(key) for key in plain}
-    for key, value in plain.items():
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
         spark.conf.set(key, value)
-    try:
-        catalog = recommend.numbered_catalog(w, "popularity")._jdf.queryExecution().executedPlan().toString()
-        plan = recommend.recommend_tracks(w, order="popularity")._jdf.queryExecution().executedPlan().toString()
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
+    yield Warehouse.from_path(spark, str(tmp_path))
+    for key, value in before.items():
+        spark.conf.set(key, value)
+
+
+def _plan(frame):
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def test_recommendations_look_up_purchases_once(empty_store):
     # Numbering reads the sales of the tracks, not the lines.
-    assert "invoiceid" not in catalog
+    assert "invoiceid" not in _plan(recommend.numbered_catalog(empty_store, "popularity"))
     # Customers, invoices and lines are read once, and lines are summed before they meet the catalog.
+    plan = _plan(recommend.recommend_tracks(empty_store, order="popularity"))
     assert plan.count("FileScan") == 3 and not re.search(r"Exchange hashpartitioning\(trackid#\d+L, \d+\)", plan)
 
 
+def test_hits_are_found_in_the_lines_that_recommendations_read(empty_store):
+    hidden = evaluation.latest_invoices(empty_store).checkpoint()
+    plan = _plan(evaluation.evaluate_recommendations(empty_store, hidden))
+    assert len(re.findall(r"FileScan parquet \[invoiceid#\d+L,trackid#\d+L\]", plan)) == 1
+
+
 def test_artist_trend_and_growth(spark):
     revenue = [10, 40, 40, 35, 50]
     inv = [(m, 1, dt.datetime(2024, m, 1), D(r)) for m, r in zip(range(1, 6), revenue)]
